@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ids import assign_dense_ids
@@ -152,12 +152,17 @@ def _running_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         before = []
         status = []
-        for cart_ts, cart_id, line_no, qty, pre, initial in zip(
-                pdf["_cart_ts"], pdf["cart_id"], pdf["line_no"], pdf["quantity"], pdf["_pre"], pdf["stock"]):
+        for cart_ts, cart_id, line_no, qty, pre, initial, known in zip(
+                pdf["_cart_ts"], pdf["cart_id"], pdf["line_no"], pdf["quantity"], pdf["_pre"], pdf["stock"],
+                pdf["_known"]):
             key = (cart_ts, cart_id, line_no)
             if last_key is not None and key < last_key:
                 raise RuntimeError("lines of a product arrived out of checkout order")
             last_key = key
+            if not known:
+                before.append(None)
+                status.append("no_product")
+                continue
             if stock is None:
                 stock = float(initial)
             if (cart_ts, cart_id) != current:
@@ -173,7 +178,7 @@ def _running_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 stock -= qty
         yield pd.DataFrame({
             "cart_id": pdf["cart_id"], "line_no": pdf["line_no"], "id_product": pdf["id_product"],
-            "quantity": pdf["quantity"], "stock_before": before, "status": status,
+            "quantity": pdf["quantity"], "stock_before": pd.Series(before, dtype="float64"), "status": status,
         })
 
 
@@ -183,23 +188,16 @@ def checkout_in_time_order(lines: DataFrame, products: DataFrame) -> DataFrame:
     Carts are ordered by their latest net-line ts, then cart id. A line is checked against
     the stock at the start of its cart: stored stock minus the accepted quantities of all
     earlier carts (lines of one cart do not see each other). The dependency only runs
-    within a product, so the work is partitioned by product and each product's lines are
-    folded in order; unknown products need no fold.
+    within a product, so the lines are partitioned by product and each product's lines
+    are folded in order by an Arrow-batched pandas function.
     """
-    order = lines.groupBy("cart_id").agg(F.max("ts").alias("_cart_ts"))
     p = products.select("id_product", "stock", F.lit(True).alias("_known"))
     qty = parse_decimal_text(F.col("quantity"))
-    base = (lines.join(order, "cart_id")
+    base = (lines.withColumn("_cart_ts", F.max("ts").over(Window.partitionBy("cart_id")))
             .join(p, "id_product", "left")
             .select("cart_id", "line_no", "id_product", qty.alias("quantity"), "stock", "_cart_ts",
-                    "_known"))
-    known = base.filter(F.col("_known").isNotNull()).withColumn(
-        "_pre", _pre_status(F.lit(True), F.col("quantity")))
-    unknown = base.filter(F.col("_known").isNull()).select(
-        "cart_id", "line_no", "id_product", "quantity", F.lit(None).cast("double").alias("stock_before"),
-        F.lit("no_product").alias("status"))
-    ordered = (known.select("cart_id", "line_no", "id_product", "quantity", "stock", "_cart_ts", "_pre")
-               .repartition("id_product")
+                    F.coalesce("_known", F.lit(False)).alias("_known")))
+    base = base.withColumn("_pre", _pre_status(F.lit(True), F.col("quantity")))
+    ordered = (base.repartition("id_product")
                .sortWithinPartitions("id_product", "_cart_ts", "cart_id", "line_no"))
-    folded = ordered.groupBy("id_product").applyInPandas(_running_stock, _SEQ_SCHEMA)
-    return folded.unionByName(unknown)
+    return ordered.groupBy("id_product").applyInPandas(_running_stock, _SEQ_SCHEMA)

@@ -1,0 +1,87 @@
+"""A folder of versioned table snapshots that are published together or not at all.
+
+Each publish writes its tables under fresh folders, then appends one commit record that
+names them. Readers only follow commit records, so a job that dies half-way leaves
+unreferenced folders behind but never a half-updated store. Everything goes through
+Spark readers and writers, so the store works on any file system Spark can write.
+Concurrent publishers are not coordinated: run one writer per store.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+
+_COMMIT_SCHEMA = "version long, table string, path string, committed_at timestamp_ntz"
+
+
+class SnapshotStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path)
+        except AnalysisException:
+            return None
+
+    def current(self) -> dict[str, str]:
+        """Latest committed folder of every table (a handful of rows)."""
+        commits = self._commits()
+        if commits is None:
+            return {}
+        latest = (commits.groupBy("table").agg(F.max(F.struct("version", "path")).alias("_l"))
+                  .select("table", "_l.path").collect())
+        return {r["table"]: r["path"] for r in latest}
+
+    def version(self) -> int:
+        commits = self._commits()
+        if commits is None:
+            return 0
+        row = commits.agg(F.max("version").alias("v")).first()
+        return int(row["v"]) if row and row["v"] is not None else 0
+
+    def exists(self, table: str) -> bool:
+        return table in self.current()
+
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        path = self.current().get(table)
+        if path is None:
+            if schema is None:
+                raise KeyError(f"table {table!r} is not in the store {self.root}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
+
+    def publish(self, tables: dict[str, DataFrame]) -> int:
+        """Write ``tables`` and commit them as the next version; returns that version."""
+        version = self.version() + 1
+        token = uuid.uuid4().hex[:8]
+        records = []
+        for name, df in tables.items():
+            path = f"{self.root}/v{version:06d}-{token}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            records.append((version, name, path, dt.datetime.now().replace(microsecond=0)))
+        if records:
+            self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self._commits_path)
+        return version
+
+    def ensure(self, schemas: dict[str, StructType]) -> None:
+        """Create each missing table as an empty typed table (one commit for all)."""
+        have = self.current()
+        missing = {n: self.spark.createDataFrame([], s) for n, s in schemas.items() if n not in have}
+        if missing:
+            self.publish(missing)
