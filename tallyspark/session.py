@@ -39,21 +39,21 @@ def local_session(cores: int = 8, app: str = "tallyspark", shuffle_partitions: i
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder where jobs keep stores, checkpoints and quarantine tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session without one
-    gets a fresh folder of its own; on a cluster an unset setting is an error, because a
-    machine-local folder would not be seen by the executors.
+    It is the cluster's ``spark.checkpoint.dir`` (a static setting, given when the session
+    is built). Only a local-mode session without one gets a fresh folder of its own; on a
+    cluster an unset setting is an error, because a machine-local folder would not be
+    seen by the executors.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = sc.getCheckpointDir()
     if not configured:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
         configured = tempfile.mkdtemp(prefix="tallyspark-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

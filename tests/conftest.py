@@ -20,9 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = local_session(cores=8, shuffle_partitions=8, extra={"spark.checkpoint.dir": folder})
     yield session
 
 
