@@ -102,11 +102,16 @@ def attempt_progress(logs: DataFrame, answers: DataFrame, questions: DataFrame)
     Columns: ``log_id, emp_id, test_id, date_passed, test_name, n_questions, answered,
     percent, complete, total_points`` (points only count the answered positions).
     """
+    return progress_from_counted(logs, counted_answers(answers), questions)
+
+
+def progress_from_counted(logs: DataFrame, counted: DataFrame, questions: DataFrame) -> DataFrame:
+    """Attempt progress from already counted answers (one ``value`` per log and position)."""
     tests = test_catalog(questions)
     attempts = (logs.join(F.broadcast(tests), "test_id")
                 .select(F.col("id_log").alias("log_id"), "emp_id", "test_id", "date_passed", "test_name",
                         "n_questions"))
-    counted = (counted_answers(answers)
+    counted = (counted
                .join(attempts.select("log_id", "n_questions"), "log_id")
                .filter((F.col("position") >= 1) & (F.col("position") <= F.col("n_questions"))))
     per_log = counted.groupBy("log_id").agg(F.count(F.lit(1)).alias("answered"), F.sum("value").alias("total_points"))

@@ -65,6 +65,13 @@ class SnapshotStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def read_all(self, prefix: str, schema: StructType) -> DataFrame:
+        """Union of the latest version of every table whose name starts with ``prefix``."""
+        paths = [path for name, path in sorted(self.current().items()) if name.startswith(prefix)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def publish(self, tables: dict[str, DataFrame]) -> int:
         """Write ``tables`` and commit them as the next version; returns that version."""
         version = self.version() + 1
