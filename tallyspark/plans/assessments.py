@@ -125,3 +125,14 @@ def assessment_scoring_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = Q.score_attempts(progress(spark, base_dir))
     return Q.advice_for_scores(scores, Q.advice_bands(spark)).select("log_id", "total_points", "status",
                                                                       "advice_text")
+
+
+def stress_risk_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted risk level of every unfinished attempt, trained on the complete ones."""
+    from tallyspark.operators import risk_model as M
+
+    answers = _t(spark, base_dir, "answers")
+    counted = Q.counted_answers(answers)
+    prog = Q.progress_from_counted(_t(spark, base_dir, "test_logs"), counted, _t(spark, base_dir, "questions"))
+    model = M.train(M.prefix_examples(prog, counted))
+    return M.predict(M.unfinished_attempts(prog), model)

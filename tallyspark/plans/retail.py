@@ -138,3 +138,12 @@ def receipt_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def checkout_carts_in_time_order(spark: SparkSession, base_dir: str) -> DataFrame:
     net = C.net_cart(_t(spark, base_dir, "cart_events"))
     return C.checkout_in_time_order(net, _t(spark, base_dir, "products"))
+
+
+def demand_forecast_by_product(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Next-week quantity per product from the daily sales up to ``as_of`` (default: last sale day)."""
+    from tallyspark.operators import forecast as Fc
+
+    all_lines = lines(spark, base_dir)
+    as_of = as_of or Fc.last_sale_day(all_lines)
+    return Fc.forecast_next_week(Fc.daily_quantities(all_lines), _t(spark, base_dir, "products"), as_of)
