@@ -138,11 +138,13 @@ _SEQ_SCHEMA = ("cart_id long, line_no long, id_product long, quantity double, "
 
 
 def _running_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk one product's lines in checkout order, carrying its stock between carts.
+    """Walk a partition's lines in (product, cart order, cart_id, line_no) order.
 
-    Batches arrive sorted by (cart order, cart_id, line_no); state is a few numbers, so
-    a product on a large share of all lines streams through without being held whole.
+    The stock of the current product is carried from cart to cart and reset when the
+    product changes; the state is a few numbers, so a product holding a large share of
+    all lines streams through in Arrow batches without being held whole.
     """
+    product = None
     stock = None
     cart_start = None
     current = None
@@ -152,19 +154,19 @@ def _running_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         before = []
         status = []
-        for cart_ts, cart_id, line_no, qty, pre, initial, known in zip(
-                pdf["_cart_ts"], pdf["cart_id"], pdf["line_no"], pdf["quantity"], pdf["_pre"], pdf["stock"],
-                pdf["_known"]):
-            key = (cart_ts, cart_id, line_no)
+        for pid, cart_ts, cart_id, line_no, qty, pre, initial, known in zip(
+                pdf["id_product"], pdf["_cart_ts"], pdf["cart_id"], pdf["line_no"], pdf["quantity"],
+                pdf["_pre"], pdf["stock"], pdf["_known"]):
+            key = (pid, cart_ts, cart_id, line_no)
             if last_key is not None and key < last_key:
-                raise RuntimeError("lines of a product arrived out of checkout order")
+                raise RuntimeError("cart lines arrived out of checkout order")
             last_key = key
+            if pid != product:
+                product, stock, current = pid, (float(initial) if known else None), None
             if not known:
                 before.append(None)
                 status.append("no_product")
                 continue
-            if stock is None:
-                stock = float(initial)
             if (cart_ts, cart_id) != current:
                 current = (cart_ts, cart_id)
                 cart_start = stock
@@ -188,8 +190,9 @@ def checkout_in_time_order(lines: DataFrame, products: DataFrame) -> DataFrame:
     Carts are ordered by their latest net-line ts, then cart id. A line is checked against
     the stock at the start of its cart: stored stock minus the accepted quantities of all
     earlier carts (lines of one cart do not see each other). The dependency only runs
-    within a product, so the lines are partitioned by product and each product's lines
-    are folded in order by an Arrow-batched pandas function.
+    within a product, so lines are hash-partitioned by product, sorted by (product, cart
+    order) inside each partition, and every partition is folded in one Arrow-batched
+    pass that carries each product's stock.
     """
     p = products.select("id_product", "stock", F.lit(True).alias("_known"))
     qty = parse_decimal_text(F.col("quantity"))
@@ -200,4 +203,4 @@ def checkout_in_time_order(lines: DataFrame, products: DataFrame) -> DataFrame:
     base = base.withColumn("_pre", _pre_status(F.lit(True), F.col("quantity")))
     ordered = (base.repartition("id_product")
                .sortWithinPartitions("id_product", "_cart_ts", "cart_id", "line_no"))
-    return ordered.groupBy("id_product").applyInPandas(_running_stock, _SEQ_SCHEMA)
+    return ordered.mapInPandas(_running_stock, _SEQ_SCHEMA)

@@ -16,6 +16,7 @@ from tallyspark.plans import assessments as PA
 from tallyspark.plans.retail import REPORT_DAY, lines
 from tallyspark.plans.store import SnapshotStore
 from tallyspark.session import job_dir
+from tallyspark.sources.tables import read_table
 
 
 def write_text(lines_df: DataFrame, order: list[str], path: str) -> None:
@@ -100,15 +101,35 @@ def report_lines(df: DataFrame, section: int, title: str, width: int = 24) -> Da
                      F.concat(*cells).alias("text"))
     spark = df.sparkSession
     header = "".join(f"{name:<{width}}" for name in df.columns)
-    top = spark.createDataFrame([(section, -2, title), (section, -1, header)], "section int, _k long, text string")
+    top = spark.range(2).select(F.lit(section).alias("section"), (F.col("id") - 2).alias("_k"),
+                                F.when(F.col("id") == 0, F.lit(title)).otherwise(F.lit(header)).alias("text"))
     return top.unionByName(body.select(F.col("section").cast("int"), "_k", "text"))
 
 
-def academic_report_book(spark: SparkSession, base_dir: str) -> DataFrame:
+def academic_report_book(students: DataFrame, direction: DataFrame, levels: DataFrame,
+                         forms: DataFrame) -> DataFrame:
     """All fourteen academic reports as fixed-width lines: ``section, line_key, text``."""
+    from tallyspark.operators import academic as A
+
+    reports = {
+        "student_count": A.student_count(students),
+        "students_by_direction": A.students_by_direction(students, direction),
+        "students_by_form": A.students_by_form(students, forms),
+        "score_stats_by_direction": A.score_stats_by_direction(students, direction),
+        "avg_score_by_direction_level_form": A.avg_score_by_direction_level_form(students, direction, levels, forms),
+        "scholarship_top_k": A.scholarship_top_k(students, direction, forms),
+        "shared_surname_count": A.shared_surname_count(students),
+        "full_namesakes": A.full_namesakes(students),
+        "grade_category_counts": A.grade_category_counts(students),
+        "stipend_tiers": A.stipend_tiers(students),
+        "best_student_per_direction": A.best_student_per_direction(students, direction),
+        "best_students_per_form": A.best_students_per_form(students, forms),
+        "students_by_level": A.students_by_level(students, levels),
+        "avg_score_by_level": A.avg_score_by_level(students, levels),
+    }
     parts = None
-    for i, (name, fn) in enumerate(academic.REPORTS.items()):
-        part = report_lines(fn(spark, base_dir), i, SECTION_TITLES[name])
+    for i, (name, df) in enumerate(reports.items()):
+        part = report_lines(df, i, SECTION_TITLES[name])
         parts = part if parts is None else parts.unionByName(part)
     return parts.withColumnRenamed("_k", "line_key")
 
@@ -117,7 +138,10 @@ def academic_report_export(spark: SparkSession, base_dir: str, out_dir: str | No
     """Run the fourteen academic reports and write them as one fixed-width text report."""
     import uuid
 
-    book = academic_report_book(spark, base_dir).checkpoint(eager=True)
+    # The loaded table feeds fourteen reports: materialise it once in the shared folder.
+    students = academic.students(spark, base_dir).checkpoint(eager=True)
+    dims = [read_table(spark, base_dir, n) for n in ("direction", "level_of_education", "types_of_training")]
+    book = academic_report_book(students, *dims).checkpoint(eager=True)
     out = out_dir or job_dir(spark, "academic_report", base_dir)
     store = SnapshotStore(spark, out)
     if not store.exists("report"):
