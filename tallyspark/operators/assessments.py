@@ -181,22 +181,24 @@ def follow_up_list(results: DataFrame, talk: int = 31) -> DataFrame:
 def score_histogram(scores: DataFrame, bins: int = 5) -> DataFrame:
     """``bins`` equal-width bins of scores over their observed range; empty bins kept.
 
-    Scores are first counted per distinct value (bounded by the score range), so the
-    range and binning run over a handful of rows. Equal minimum and maximum widen to
-    +-0.5; the maximum falls in the last bin; no scores give no rows.
+    Scores are first counted per distinct value (bounded by the score range); the range
+    is a one-row aggregate read through scalar subqueries. Equal minimum and maximum
+    widen to +-0.5; the maximum falls in the last bin; no scores give no rows.
     """
     per_value = scores.groupBy("total_points").agg(F.count(F.lit(1)).alias("n"))
-    everything = Window.partitionBy()
-    ranged = (per_value.withColumn("_lo", F.min("total_points").over(everything).cast("double"))
-              .withColumn("_hi", F.max("total_points").over(everything).cast("double")))
-    widened = (ranged.withColumn("lo", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5).otherwise(F.col("_lo")))
-               .withColumn("hi", F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")))
-               .withColumn("width", (F.col("hi") - F.col("lo")) / bins))
-    binned = widened.withColumn(
-        "bin", F.least(F.floor((F.col("total_points") - F.col("lo")) / F.col("width")), F.lit(bins - 1)).cast("int"))
+    lo_raw, hi_raw = F.col("_lo"), F.col("_hi")
+    same = lo_raw == hi_raw
+    stats = (per_value.agg(F.min("total_points").cast("double").alias("_lo"),
+                           F.max("total_points").cast("double").alias("_hi"))
+             .select(F.when(same, lo_raw - 0.5).otherwise(lo_raw).alias("lo"),
+                     ((F.when(same, hi_raw + 0.5).otherwise(hi_raw) - F.when(same, lo_raw - 0.5).otherwise(lo_raw))
+                      / bins).alias("width")))
+    lo, width = stats.select("lo").scalar(), stats.select("width").scalar()
+    binned = per_value.withColumn(
+        "bin", F.least(F.floor((F.col("total_points") - lo) / width), F.lit(bins - 1)).cast("int"))
     counts = binned.groupBy("bin").agg(F.sum("n").alias("count"))
-    frame = (widened.select("lo", "width").limit(1)
-             .select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "lo", "width"))
+    frame = stats.filter(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), "lo", "width")
     return (frame.join(counts, "bin", "left")
             .select("bin", (F.col("lo") + F.col("bin") * F.col("width")).alias("low"),
                     (F.col("lo") + F.col("bin") * F.col("width") + F.col("width")).alias("high"),

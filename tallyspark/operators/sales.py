@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -62,9 +62,8 @@ def daily_sales_report(lines: DataFrame) -> DataFrame:
     """Per product name lines of one day with the day's total repeated on every row."""
     per_name = lines.groupBy("name_product").agg(F.sum("quantity").alias("total_qty"),
                                                  F.sum("amount").alias("total_sum"))
-    # The window spans the per-name rows of a single day (bounded by the catalogue).
-    return (per_name.withColumn("day_total", F.sum("total_sum").over(Window.partitionBy()))
-            .orderBy(F.desc("total_sum"), "name_product"))
+    day_total = lines.agg(F.coalesce(F.sum("amount"), F.lit(0.0))).scalar()
+    return per_name.withColumn("day_total", day_total).orderBy(F.desc("total_sum"), "name_product")
 
 
 def receipt_summary(lines: DataFrame) -> DataFrame:
