@@ -46,7 +46,6 @@ def load_academic_sheets(spark: SparkSession, sheets: dict[str, DataFrame], stor
     published when nothing is new.
     """
     store = SnapshotStore(spark, store_root)
-    store.ensure(ACADEMIC_TABLES)
     updates: dict[str, DataFrame] = {}
     added: dict[str, int] = {}
     sheet = sheets["student"]
@@ -54,18 +53,24 @@ def load_academic_sheets(spark: SparkSession, sheets: dict[str, DataFrame], stor
     for name, key in LOOKUP_KEYS.items():
         cols = tuple(ACADEMIC_TABLES[name].fieldNames())
         incoming[name] = L.first_valid_per_key(sheets[name], key, key, cols, cols)
+    fresh = {}
     for name, rows in incoming.items():
-        stored = store.read(name, ACADEMIC_TABLES[name])
         key = "id_student" if name == "student" else LOOKUP_KEYS[name]
-        fresh = rows.join(stored.select(key), key, "left_anti").cache()
-        count = fresh.count()
-        if count:
-            updates[name] = stored.unionByName(fresh.select(*stored.columns))
-            added[name] = count
-        fresh.unpersist()
+        fresh[name] = rows.join(store.read(name, ACADEMIC_TABLES[name]).select(key), key, "left_anti")
+    # One job counts the new rows of all four tables.
+    tagged = None
+    for name, rows in fresh.items():
+        part = rows.select(F.lit(name).alias("table"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {r["table"]: r["n"] for r in tagged.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for name, count in counts.items():
+        stored = store.read(name, ACADEMIC_TABLES[name])
+        updates[name] = stored.unionByName(fresh[name].select(*stored.columns))
+        added[name] = count
     if updates:
         updates["student_rejects"] = L.rejected_rows(sheet)
-        store.publish(updates)
+    # The typed tables are created in the same commit when they do not exist yet.
+    store.publish(updates, ensure=ACADEMIC_TABLES)
     return added
 
 
@@ -120,9 +125,8 @@ def checkout(spark: SparkSession, cart_events: DataFrame, products: DataFrame, r
     """
     shared_dir(spark)
     store = SnapshotStore(spark, store_root)
-    store.ensure(CHECKOUT_TABLES)
     if not store.exists("products"):
-        store.publish({"products": products})
+        store.publish({"products": products}, ensure=CHECKOUT_TABLES)
     current_products = store.read("products", T.PRODUCTS)
     done = store.read("checked_out_carts", T.CHECKED_OUT_CARTS)
     added_receipts = store.read("receipts_added", T.RECEIPTS)
@@ -223,13 +227,13 @@ def scoring_run(spark: SparkSession, logs: DataFrame, answers: DataFrame, questi
     """
     shared_dir(spark)
     store = SnapshotStore(spark, store_root)
-    store.ensure(SCORING_TABLES)
     stored = store.read("mental_scores", T.MENTAL_SCORES)
     progress = Q.attempt_progress(Q.open_attempts(logs, questions), answers, questions).checkpoint(eager=True)
     fresh = Q.score_attempts(progress).join(stored.select("log_id"), "log_id", "left_anti")
     fresh = assign_dense_ids(fresh, ["log_id"], "id_score", start=next_id(stored, "id_score"))
     count = fresh.count()
     if count == 0:
+        store.ensure(SCORING_TABLES)
         return 0
     store.publish({
         "mental_scores": stored.unionByName(fresh.select(*T.MENTAL_SCORES.fieldNames())),

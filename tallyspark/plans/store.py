@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest: dict[str, tuple[int, str]] | None = None
 
     @property
     def _commits_path(self) -> str:
@@ -35,21 +37,28 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
+    def _load(self) -> dict[str, tuple[int, str]]:
+        """Latest (version, folder) of every table, read once per store object.
+
+        The commit log is metadata (one row per table version), read with a single small
+        job and refreshed after this object publishes.
+        """
+        if self._latest is None:
+            commits = self._commits()
+            latest: dict[str, tuple[int, str]] = {}
+            if commits is not None:
+                for row in commits.select("version", "table", "path").collect():
+                    if row["table"] not in latest or row["version"] > latest[row["table"]][0]:
+                        latest[row["table"]] = (row["version"], row["path"])
+            self._latest = latest
+        return self._latest
+
     def current(self) -> dict[str, str]:
-        """Latest committed folder of every table (a handful of rows)."""
-        commits = self._commits()
-        if commits is None:
-            return {}
-        latest = (commits.groupBy("table").agg(F.max(F.struct("version", "path")).alias("_l"))
-                  .select("table", "_l.path").collect())
-        return {r["table"]: r["path"] for r in latest}
+        """Latest committed folder of every table."""
+        return {name: path for name, (_, path) in self._load().items()}
 
     def version(self) -> int:
-        commits = self._commits()
-        if commits is None:
-            return 0
-        row = commits.agg(F.max("version").alias("v")).first()
-        return int(row["v"]) if row and row["v"] is not None else 0
+        return max((v for v, _ in self._load().values()), default=0)
 
     def exists(self, table: str) -> bool:
         return table in self.current()
@@ -72,23 +81,36 @@ class SnapshotStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def publish(self, tables: dict[str, DataFrame]) -> int:
-        """Write ``tables`` and commit them as the next version; returns that version."""
+    def publish(self, tables: dict[str, DataFrame], ensure: dict[str, StructType] | None = None) -> int:
+        """Write ``tables`` and commit them as the next version; returns that version.
+
+        ``ensure`` names typed tables that must exist afterwards: those missing from the
+        store and from ``tables`` are created empty in the same commit. The tables of one
+        commit are written concurrently (one Spark job each).
+        """
+        have = self.current()
+        tables = dict(tables)
+        for name, schema in (ensure or {}).items():
+            if name not in have and name not in tables:
+                tables[name] = self.spark.createDataFrame([], schema)
+        if not tables:
+            return self.version()
         version = self.version() + 1
         token = uuid.uuid4().hex[:8]
-        records = []
-        for name, df in tables.items():
-            path = f"{self.root}/v{version:06d}-{token}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            records.append((version, name, path, dt.datetime.now().replace(microsecond=0)))
-        if records:
-            self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self._commits_path)
+        paths = {name: f"{self.root}/v{version:06d}-{token}/{name}" for name in tables}
+
+        def write(name: str) -> None:
+            tables[name].write.mode("errorifexists").parquet(paths[name])
+
+        with ThreadPoolExecutor(max_workers=min(4, len(tables))) as pool:
+            list(pool.map(write, tables))
+        stamp = dt.datetime.now().replace(microsecond=0)
+        records = [(version, name, paths[name], stamp) for name in tables]
+        self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self._commits_path)
+        self._latest = None
         return version
 
     def ensure(self, schemas: dict[str, StructType]) -> None:
         """Create each missing table as an empty typed table (one commit for all)."""
-        have = self.current()
-        missing = {n: self.spark.createDataFrame([], s) for n, s in schemas.items() if n not in have}
-        if missing:
-            self.publish(missing)
+        self.publish({}, ensure=schemas)
