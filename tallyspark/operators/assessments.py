@@ -23,11 +23,17 @@ DONE = "Done"
 
 # Roster -------------------------------------------------------------------------------
 
-def build_departments(staff: DataFrame) -> DataFrame:
-    """Distinct non-null department texts (exact), numbered 1, 2, ... by first appearance."""
-    firsts = (staff.filter(F.col("department").isNotNull())
-              .groupBy(F.col("department").alias("title")).agg(F.min("id_emp").alias("_first")))
-    return assign_dense_ids(firsts, ["_first"], "id_dept").select("id_dept", "title")
+def build_departments(staff: DataFrame, departments: DataFrame | None = None, first_id: int = 1) -> DataFrame:
+    """Distinct non-null department texts (exact), numbered by first appearance (by id_emp).
+
+    With a stored ``departments`` table, only unseen titles are added, from ``first_id``.
+    """
+    from tallyspark.operators.loading import get_or_create_dimension
+
+    if departments is None:
+        departments = staff.sparkSession.createDataFrame([], "id_dept long, title string")
+    grown, _ = get_or_create_dimension(departments, staff, "department", "id_dept", "title", "id_emp", first_id)
+    return grown
 
 
 def import_staff_roster(staff: DataFrame, departments: DataFrame) -> DataFrame:
@@ -81,6 +87,44 @@ def add_questions(questions: DataFrame, new: DataFrame, first_id: int) -> tuple[
     return added, rejected
 
 
+def add_tests(tests: DataFrame, names: DataFrame, first_id: int) -> DataFrame:
+    """Add non-empty test names (``row_no, test_name``) not yet in ``tests`` (``id_test, test_name``).
+
+    New tests get dense ids from ``first_id`` in order of first appearance.
+    """
+    from tallyspark.operators.loading import get_or_create_dimension
+
+    clean = names.filter(F.regexp_replace("test_name", r"^\s+|\s+$", "") != "")
+    grown, _ = get_or_create_dimension(tests, clean, "test_name", "id_test", "test_name", "row_no", first_id)
+    return grown
+
+
+def resolve_attempts(requests: DataFrame, staff: DataFrame, questions: DataFrame) -> DataFrame:
+    """Turn attempt requests (``row_no, full_name, test_name, ts``) into ``emp_id, test_id``.
+
+    A full name resolves to the smallest employee id holding it (the first namesake), a
+    test name to its test id. Requests naming an unknown person or test get nulls.
+    """
+    people = resolve_staff_names(staff).select("full_name", F.col("id_emp").alias("emp_id"))
+    tests = test_catalog(questions).select("test_name", "test_id")
+    return (requests.join(people, "full_name", "left").join(F.broadcast(tests), "test_name", "left")
+            .select("row_no", "full_name", "test_name", "ts", "emp_id", "test_id"))
+
+
+def log_attempts(resolved: DataFrame, questions: DataFrame, first_id: int) -> DataFrame:
+    """New attempt log rows for resolved requests whose test has questions.
+
+    Each attempt is stamped at its start (the request time) and gets a dense ``id_log``
+    from ``first_id`` in request order. Requests that did not resolve, or name a test
+    without questions, open nothing.
+    """
+    tests = questions.select("test_id").distinct()
+    ok = (resolved.filter(F.col("emp_id").isNotNull() & F.col("test_id").isNotNull())
+          .join(F.broadcast(tests), "test_id", "left_semi"))
+    return (assign_dense_ids(ok, ["row_no"], "id_log", start=first_id)
+            .select("id_log", "emp_id", "test_id", F.col("ts").alias("date_passed")))
+
+
 def open_attempts(logs: DataFrame, questions: DataFrame) -> DataFrame:
     """Attempts whose test has at least one question (others could not be opened)."""
     tests = questions.select("test_id").distinct()
@@ -169,7 +213,19 @@ def classify_risk(results: DataFrame) -> DataFrame:
 
 def results_for_manager(results: DataFrame) -> DataFrame:
     """The manager's view: name, test and date only. A projection, not access control."""
-    return results.select("id_log", "full_name", "test_name", "date_passed")
+    return results_for_role(results, "manager")
+
+
+# Columns each role sees in the results table. A projection for display, not access control.
+ROLE_COLUMNS = {
+    "psychologist": ("id_log", "full_name", "department", "position", "test_name", "total_points", "date_passed"),
+    "manager": ("id_log", "full_name", "test_name", "date_passed"),
+}
+
+
+def results_for_role(results: DataFrame, role: str) -> DataFrame:
+    """The results columns shown to ``role`` (psychologist: all; manager: name, test, date)."""
+    return results.select(*ROLE_COLUMNS[role])
 
 
 def follow_up_list(results: DataFrame, talk: int = 31) -> DataFrame:

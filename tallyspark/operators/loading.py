@@ -70,3 +70,22 @@ def rejected_rows(sheet: DataFrame, key: str = STUDENT_KEY, order: str = "sheet_
               .when(F.col(order) != F.col("_first"), "duplicate_key"))
     return (tagged.select(F.col(order), F.col(key), reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+def get_or_create_dimension(dim: DataFrame, rows: DataFrame, name_col: str, dim_id: str, dim_name: str,
+                            order: str, first_id: int) -> tuple[DataFrame, DataFrame]:
+    """Add the unseen names of ``rows`` to dimension ``dim`` and swap names for ids.
+
+    New names (non-null, exact text) get dense ids from ``first_id`` in order of their first
+    appearance (smallest ``order``). Returns (the grown dimension, ``rows`` with ``dim_id``;
+    null where the name is null).
+    """
+    from tallyspark.functions.ids import assign_dense_ids
+
+    firsts = (rows.filter(F.col(name_col).isNotNull()).groupBy(F.col(name_col).alias(dim_name))
+              .agg(F.min(order).alias("_first")))
+    unseen = firsts.join(dim.select(dim_name), dim_name, "left_anti")
+    added = assign_dense_ids(unseen, ["_first", dim_name], dim_id, start=first_id).select(dim_id, dim_name)
+    grown = dim.select(dim_id, dim_name).unionByName(added)
+    keyed = rows.join(grown.withColumnRenamed(dim_name, name_col), name_col, "left")
+    return grown, keyed
