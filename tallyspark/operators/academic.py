@@ -141,3 +141,20 @@ def avg_score_by_level(students: DataFrame, levels: DataFrame) -> DataFrame:
     return (means.join(F.broadcast(levels), "id_level")
             .select("id_level", "name_level", "avg_score")
             .orderBy(F.desc("avg_score"), "id_level"))
+
+
+def students_with_missing_lookups(students: DataFrame, direction: DataFrame, levels: DataFrame,
+                                  forms: DataFrame) -> DataFrame:
+    """Loaded students whose field, level or form id is null or names no lookup row.
+
+    Flags say which lookups are missing; these students are absent from the joined reports.
+    """
+    d = direction.select("id_direction", F.lit(True).alias("_d"))
+    lv = levels.select("id_level", F.lit(True).alias("_l"))
+    f = forms.select("id_type", F.lit(True).alias("_f"))
+    joined = (students.join(F.broadcast(d), "id_direction", "left").join(F.broadcast(lv), "id_level", "left")
+              .join(F.broadcast(f), "id_type", "left"))
+    return (joined.select("id_student", "surname", "name", "id_direction", "id_level", "id_type",
+                          F.col("_d").isNull().alias("missing_direction"), F.col("_l").isNull().alias("missing_level"),
+                          F.col("_f").isNull().alias("missing_form"))
+            .filter("missing_direction OR missing_level OR missing_form"))

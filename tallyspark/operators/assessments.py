@@ -325,3 +325,13 @@ def approx_score_percentiles_by_department(results: DataFrame, accuracy: int = 1
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("department", "n", F.col("_q")[0].cast("double").alias("p50"),
                     F.col("_q")[1].cast("double").alias("p90")))
+
+
+def test_completion_rates(progress: DataFrame) -> DataFrame:
+    """Per test: attempts opened, attempts completed, completion share and mean percent."""
+    return (progress.groupBy("test_id", "test_name")
+            .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("complete"), 1)).alias("completed"),
+                 F.avg("percent").alias("avg_percent"))
+            .withColumn("completion_rate", F.col("completed") / F.col("attempts"))
+            .select("test_id", "test_name", "attempts", "completed", "completion_rate", "avg_percent")
+            .orderBy("test_id"))

@@ -204,3 +204,10 @@ def checkout_in_time_order(lines: DataFrame, products: DataFrame) -> DataFrame:
     ordered = (base.repartition("id_product")
                .sortWithinPartitions("id_product", "_cart_ts", "cart_id", "line_no"))
     return ordered.mapInPandas(_running_stock, _SEQ_SCHEMA)
+
+
+def rejects_by_status(checked: DataFrame) -> DataFrame:
+    """Rejected net cart lines per day of the line's add and status, for till input quality."""
+    return (checked.filter(F.col("status") != "ok")
+            .groupBy(F.to_date("ts").alias("day"), "status").agg(F.count(F.lit(1)).alias("lines"))
+            .orderBy("day", "status"))

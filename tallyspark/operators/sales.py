@@ -191,3 +191,21 @@ def top_products_by_lines(sale_items: DataFrame, k: int = 20) -> DataFrame:
     unique = sale_items.select("id_sale", "id_product").dropDuplicates(["id_sale"])
     return (unique.groupBy("id_product").agg(F.count(F.lit(1)).alias("lines"))
             .orderBy(F.desc("lines"), F.asc("id_product")).limit(k))
+
+
+def returns_by_product(lines: DataFrame) -> DataFrame:
+    """Returned lines (negative quantities) per product: count, quantity and value refunded."""
+    returned = lines.filter(F.col("quantity") < 0)
+    return (returned.groupBy("id_product", "name_product")
+            .agg(F.count(F.lit(1)).alias("return_lines"), (-F.sum("quantity")).alias("returned_qty"),
+                 (-F.sum("amount")).alias("refunded"))
+            .orderBy(F.desc("refunded"), "id_product"))
+
+
+def hourly_sales_profile(lines: DataFrame) -> DataFrame:
+    """Receipts, lines and revenue per hour of the day over all days, for till staffing."""
+    per_receipt = (lines.groupBy("id_check", "created_at")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total")))
+    return (per_receipt.groupBy(F.hour("created_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("receipts"), F.sum("n").alias("lines"), F.sum("total").alias("revenue"))
+            .orderBy("hour"))

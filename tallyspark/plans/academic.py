@@ -103,3 +103,8 @@ REPORTS = {
     "students_by_level": students_by_level,
     "avg_score_by_level": avg_score_by_level,
 }
+
+
+def students_with_missing_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
+    d, lv, f = _dims(spark, base_dir)
+    return A.students_with_missing_lookups(students(spark, base_dir), d, lv, f)

@@ -136,3 +136,7 @@ def stress_risk_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     prog = Q.progress_from_counted(_t(spark, base_dir, "test_logs"), counted, _t(spark, base_dir, "questions"))
     model = M.train(M.prefix_examples(prog, counted))
     return M.predict(M.unfinished_attempts(prog), model)
+
+
+def test_completion_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.test_completion_rates(progress(spark, base_dir))

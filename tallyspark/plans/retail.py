@@ -147,3 +147,15 @@ def demand_forecast_by_product(spark: SparkSession, base_dir: str, as_of: dt.dat
     all_lines = lines(spark, base_dir)
     as_of = as_of or Fc.last_sale_day(all_lines)
     return Fc.forecast_next_week(Fc.daily_quantities(all_lines), _t(spark, base_dir, "products"), as_of)
+
+
+def returns_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.returns_by_product(lines(spark, base_dir))
+
+
+def hourly_sales_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return S.hourly_sales_profile(lines(spark, base_dir))
+
+
+def cart_rejects_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.rejects_by_status(checked_cart_lines(spark, base_dir))
