@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.functions.joins import broadcast_if_small
 from tallyspark.operators import checkout as C
 from tallyspark.operators import sales as S
 from tallyspark.sources.tables import read_table
@@ -21,7 +22,9 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def lines(spark: SparkSession, base_dir: str, day: dt.date | str | None = None) -> DataFrame:
     receipts = _t(spark, base_dir, "receipts")
     if day is not None:
-        receipts = S.receipts_on(receipts, day)
+        # One day of receipts is broadcast when a bounded count shows it is small, so the
+        # sale lines are filtered in place instead of shuffled.
+        receipts = broadcast_if_small(S.receipts_on(receipts, day))
     return S.sale_lines(_t(spark, base_dir, "sale_items"), receipts, _t(spark, base_dir, "products"))
 
 
