@@ -20,11 +20,13 @@ from tallyspark.sources.tables import read_table
 
 
 def write_text(lines_df: DataFrame, order: list[str], path: str) -> None:
-    """Write a ``text`` column as one text file in ``order``.
+    """Write a ``text`` column as a text report in ``order``.
 
-    A report is one file, so its (already aggregated) lines are gathered into one task.
+    The lines are range-partitioned and sorted, so the part files, read in name order,
+    are the report in order; no task holds a whole report (the stipend section alone
+    has a line per student).
     """
-    lines_df.coalesce(1).sortWithinPartitions(*order).select("text").write.mode("errorifexists").text(path)
+    lines_df.orderBy(*order).select("text").write.mode("errorifexists").text(path)
 
 
 def _cell(col: Column, width: int, left: bool = False) -> Column:

@@ -108,7 +108,10 @@ class SnapshotStore:
         records = [(version, name, paths[name], stamp) for name in tables]
         self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._commits_path)
-        self._latest = None
+        # Keep the cached commit list current instead of re-reading the growing log.
+        latest = self._load()
+        for name in tables:
+            latest[name] = (version, paths[name])
         return version
 
     def ensure(self, schemas: dict[str, StructType]) -> None:
