@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from oracle import data_root
 from tallyspark import schemas as T
 from tallyspark.operators import checkout as C
 from tallyspark.sources.tables import read_table

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from oracle import rows_of
 from tallyspark import schemas as T
 from tallyspark.operators import checkout as C
 from tallyspark.operators.loading import loaded_students

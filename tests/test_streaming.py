@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of
+from oracle import assert_same_rows, rows_of
 from tallyspark.operators import assessments as Q
 from tallyspark.operators import checkout as C
 from tallyspark.operators import sales as S
