@@ -43,6 +43,12 @@ def _run(stream: DataFrame, store: SnapshotStore, checkpoint: str, output_mode:
     query.awaitTermination()
 
 
+def _publish_result(store: SnapshotStore, name: str, result: DataFrame) -> DataFrame:
+    """Store the merged result of the batches read so far as table ``name`` and return it."""
+    store.publish({name: result})
+    return store.read(name)
+
+
 # Daily revenue -------------------------------------------------------------------------
 
 def daily_revenue_stream(spark: SparkSession, sale_items_path: str, receipts: DataFrame, products: DataFrame,
@@ -64,8 +70,8 @@ def daily_revenue_stream(spark: SparkSession, sale_items_path: str, receipts: Da
 
     _run(feed, store, f"{root}/checkpoint", "append", per_day)
     parts = store.read_all(BATCH_PREFIX, DAILY_SCHEMA)
-    return (parts.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
-            .orderBy("day"))
+    daily = parts.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+    return _publish_result(store, "daily_revenue", daily).orderBy("day")
 
 
 def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,8 +110,9 @@ def cart_validation_stream(spark: SparkSession, cart_events_path: str, products:
     versions = store.read_all(BATCH_PREFIX, CART_STATE_SCHEMA)
     latest = versions.groupBy("cart_id", "line_no").agg(
         F.max(F.struct("batch", "id_product", "quantity", "status", "has_add", "removed")).alias("_l"))
-    return (latest.filter(F.col("_l.has_add") & ~F.col("_l.removed"))
-            .select("cart_id", "line_no", "_l.id_product", "_l.quantity", "_l.status"))
+    current = (latest.filter(F.col("_l.has_add") & ~F.col("_l.removed"))
+               .select("cart_id", "line_no", "_l.id_product", "_l.quantity", "_l.status"))
+    return _publish_result(store, "line_status", current)
 
 
 def stream_cart_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +144,7 @@ def attempt_scoring_stream(spark: SparkSession, answers_path: str, logs: DataFra
     counted = (versions.groupBy("log_id", "position").agg(F.max(F.struct("batch", "value")).alias("_l"))
                .select("log_id", "position", F.col("_l.value").alias("value")))
     progress = Q.progress_from_counted(logs, counted, questions)
-    return Q.score_attempts(progress)
+    return _publish_result(store, "scores", Q.score_attempts(progress))
 
 
 def stream_attempt_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
