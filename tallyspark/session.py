@@ -60,8 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input folder, under the shared folder."""
+    """A stable folder for one job over one input folder, under the shared folder.
+
+    The folder is tagged with the library version, so stores written under other rules
+    are never picked up again.
+    """
     import hashlib
 
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    from tallyspark import __version__
+
+    tag = hashlib.sha1(f"{os.path.abspath(source)}|{__version__}".encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/{job}/{tag}"
