@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.bands import ADVICE_BANDS, department_colour, risk_level
 from tallyspark.functions.ids import assign_dense_ids
+from tallyspark.functions.joins import broadcast_if_small
 
 DONE = "Done"
 
@@ -37,9 +38,13 @@ def build_departments(staff: DataFrame, departments: DataFrame | None = None, fi
 
 
 def import_staff_roster(staff: DataFrame, departments: DataFrame) -> DataFrame:
-    """Employees pointing at their department id; duplicate people stay separate rows."""
-    return (staff.join(departments.select(F.col("title").alias("department"), F.col("id_dept").alias("dept_id")),
-                       "department", "left")
+    """Employees pointing at their department id; duplicate people stay separate rows.
+
+    The department table is broadcast after a bounded size check, so a department holding
+    a large share of the staff does not pile up in one join partition.
+    """
+    dims = departments.select(F.col("title").alias("department"), F.col("id_dept").alias("dept_id"))
+    return (staff.join(broadcast_if_small(dims), "department", "left")
             .select("id_emp", "full_name", "position", "dept_id"))
 
 

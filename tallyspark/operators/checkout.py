@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ids import assign_dense_ids
@@ -196,7 +196,10 @@ def checkout_in_time_order(lines: DataFrame, products: DataFrame) -> DataFrame:
     """
     p = products.select("id_product", "stock", F.lit(True).alias("_known"))
     qty = parse_decimal_text(F.col("quantity"))
-    base = (lines.withColumn("_cart_ts", F.max("ts").over(Window.partitionBy("cart_id")))
+    # Cart order is an aggregate joined back (map-side partials), not a window, so a cart
+    # with a huge number of lines is never gathered into one task.
+    order = lines.groupBy("cart_id").agg(F.max("ts").alias("_cart_ts"))
+    base = (lines.join(order, "cart_id")
             .join(p, "id_product", "left")
             .select("cart_id", "line_no", "id_product", qty.alias("quantity"), "stock", "_cart_ts",
                     F.coalesce("_known", F.lit(False)).alias("_known")))
