@@ -125,3 +125,24 @@ def _read_text(folder):
         with open(path, encoding="utf-8") as fh:
             lines.extend(fh.read().splitlines())
     return lines
+
+
+def test_assessment_report_writes_nothing_without_scores(spark, sf0001, scratch):
+    import shutil
+
+    folder = os.path.join(scratch, "data")
+    os.makedirs(folder)
+    for name in ["test_logs", "questions", "staff"]:
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), folder)
+    spark.createDataFrame([], T.ANSWERS).write.parquet(os.path.join(folder, "answers.parquet"))
+    out = os.path.join(scratch, "report")
+    named = exports.assessment_report_export(spark, folder, out_dir=out)
+    assert named.count() == 0
+    assert SnapshotStore(spark, out).current() == {}
+
+
+def test_assessment_report_writes_histogram_and_departments(spark, sf0001, scratch):
+    named = exports.assessment_report_export(spark, sf0001, out_dir=scratch)
+    store = SnapshotStore(spark, scratch)
+    assert set(store.current()) == {"named_scores", "score_histogram", "department_stress"}
+    assert store.read("score_histogram").agg(F.sum("count")).first()[0] >= named.count()
