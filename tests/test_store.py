@@ -1,0 +1,37 @@
+"""The snapshot store publishes all tables of a commit or none of them."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallyspark.plans.store import SnapshotStore
+
+
+def test_failed_publish_leaves_the_previous_version(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    store.publish({"a": spark.range(3), "b": spark.range(2)})
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("write failed"))).alias("id"))
+    with pytest.raises(Exception):
+        store.publish({"a": spark.range(10), "b": broken})
+    fresh = SnapshotStore(spark, scratch)
+    assert fresh.version() == 1
+    assert fresh.read("a").count() == 3 and fresh.read("b").count() == 2
+
+
+def test_versions_advance_and_tables_keep_their_latest_folder(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    store.publish({"a": spark.range(1)})
+    store.publish({"b": spark.range(4)})
+    store.publish({"a": spark.range(7)})
+    fresh = SnapshotStore(spark, scratch)
+    assert fresh.version() == 3
+    assert fresh.read("a").count() == 7 and fresh.read("b").count() == 4
+
+
+def test_missing_tables_are_created_empty_and_typed(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    store.ensure({"t": spark.range(1).schema})
+    assert store.read("t").count() == 0 and store.read("t").columns == ["id"]
+    store.ensure({"t": spark.range(1).schema})
+    assert store.version() == 1
