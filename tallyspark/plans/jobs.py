@@ -134,12 +134,12 @@ def checkout(spark: SparkSession, cart_events: DataFrame, products: DataFrame, r
 
     pending = cart_events.join(done.select("cart_id"), "cart_id", "left_anti")
     checked = C.validate_cart_lines(C.net_cart(pending), current_products).checkpoint(eager=True)
-    first_check = max(next_id(receipts, "id_check"), next_id(added_receipts, "id_check"))
+    first_check = next_id(receipts.select("id_check").unionByName(added_receipts.select("id_check")), "id_check")
     carts = C.create_receipts(checked, first_check, cashier).checkpoint(eager=True)
     n_carts = carts.count()
     if n_carts == 0:
         return 0
-    first_sale = max(next_id(sale_items, "id_sale"), next_id(added_items, "id_sale"))
+    first_sale = next_id(sale_items.select("id_sale").unionByName(added_items.select("id_sale")), "id_sale")
     new_items = C.append_sale_items(checked, carts, first_sale)
     rejected = checked.filter(F.col("status") != "ok").select(*T.CART_LINE_STATUS.fieldNames())
     store.publish({
