@@ -189,18 +189,32 @@ def advice_bands(spark: SparkSession, bands=ADVICE_BANDS) -> DataFrame:
     return spark.createDataFrame(list(bands), "id_rec long, min_score long, max_score long, advice_text string")
 
 
+# Largest number of integer scores the bands may cover for the point lookup.
+BAND_POINTS_MAX = 100_000
+
+
 def advice_for_scores(scores: DataFrame, bands: DataFrame) -> DataFrame:
     """Scores with the advice of the inclusive band holding them; null outside all bands.
 
-    The bands are expanded to one row per integer score they cover (lowest ``id_rec``
-    wins where bands overlap), a lookup bounded by the band ranges, and joined by
-    broadcast equality instead of a nested-loop range join.
+    The band table is a small parameter table. When its bands cover at most
+    :data:`BAND_POINTS_MAX` integer scores they are expanded to one row per score (lowest
+    ``id_rec`` wins where bands overlap) and joined by broadcast equality; wider bands
+    fall back to a broadcast range join resolved per (keyed) score row.
     """
-    points = (bands.select("id_rec", "advice_text",
-                           F.explode(F.sequence("min_score", "max_score")).alias("total_points"))
-              .groupBy("total_points").agg(F.min(F.struct("id_rec", "advice_text")).alias("_b"))
-              .select("total_points", F.col("_b.advice_text").alias("advice_text")))
-    return scores.join(F.broadcast(points), "total_points", "left")
+    width = bands.agg(F.sum(F.col("max_score") - F.col("min_score") + 1).alias("w")).first()["w"] or 0
+    if width <= BAND_POINTS_MAX:
+        points = (bands.select("id_rec", "advice_text",
+                               F.explode(F.sequence("min_score", "max_score")).alias("total_points"))
+                  .groupBy("total_points").agg(F.min(F.struct("id_rec", "advice_text")).alias("_b"))
+                  .select("total_points", F.col("_b.advice_text").alias("advice_text")))
+        return scores.join(F.broadcast(points), "total_points", "left")
+    b = bands.select("id_rec", "min_score", "max_score", "advice_text")
+    cond = (F.col("total_points") >= F.col("min_score")) & (F.col("total_points") <= F.col("max_score"))
+    matched = scores.join(F.broadcast(b), cond, "left")
+    keys = [c for c in scores.columns]
+    return (matched.groupBy(*keys)
+            .agg(F.min(F.when(F.col("id_rec").isNotNull(), F.struct("id_rec", "advice_text"))).alias("_b"))
+            .select(*keys, F.col("_b.advice_text").alias("advice_text")))
 
 
 def assessment_results(scored: DataFrame, staff: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def load_academic_sheets(spark: SparkSession, sheets: dict[str, DataFrame], stor
         tagged = part if tagged is None else tagged.unionByName(part)
     counts = {r["table"]: r["n"] for r in tagged.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
     for name, count in counts.items():
-        stored = store.read(name, ACADEMIC_TABLES[name])
-        updates[name] = stored.unionByName(fresh[name].select(*stored.columns))
+        key = "id_student" if name == "student" else LOOKUP_KEYS[name]
+        updates[name] = L.insert_or_ignore(store.read(name, ACADEMIC_TABLES[name]), incoming[name], key)
         added[name] = count
     if updates:
         updates["student_rejects"] = L.rejected_rows(sheet)

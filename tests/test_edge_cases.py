@@ -153,3 +153,11 @@ def test_department_mean_of_30_5_is_red_while_a_person_at_30_is_at_risk(spark):
     assert (row["avg_score"], row["colour"]) == (30.5, "red")
     risks = {r["total_points"]: r["colour"] for r in Q.classify_risk(results).collect()}
     assert risks == {30: "yellow", 31: "red"}
+
+
+def test_wide_bands_use_the_range_join_with_the_same_answers(spark):
+    scores = spark.createDataFrame([(1, 5), (2, 500_000), (3, -1)], "log_id long, total_points long")
+    bands = spark.createDataFrame([(2, 0, 1_000_000, "широкая"), (1, 0, 10, "узкая")],
+                                  "id_rec long, min_score long, max_score long, advice_text string")
+    got = {r["log_id"]: r["advice_text"] for r in Q.advice_for_scores(scores, bands).collect()}
+    assert got == {1: "узкая", 2: "широкая", 3: None}
