@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,7 +143,9 @@ def _running_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     The stock of the current product is carried from cart to cart and reset when the
     product changes; the state is a few numbers, so a product holding a large share of
-    all lines streams through in Arrow batches without being held whole.
+    all lines streams through in Arrow batches without being held whole. Once a
+    product's stock is used up (at or below zero) no later line can be accepted, so the
+    rest of its lines in the batch are decided at once, without the per-line loop.
     """
     product = None
     stock = None
@@ -150,37 +153,57 @@ def _running_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     current = None
     last_key = None
     for pdf in batches:
-        if pdf.empty:
+        n = len(pdf)
+        if n == 0:
             continue
-        before = []
-        status = []
-        for pid, cart_ts, cart_id, line_no, qty, pre, initial, known in zip(
-                pdf["id_product"], pdf["_cart_ts"], pdf["cart_id"], pdf["line_no"], pdf["quantity"],
-                pdf["_pre"], pdf["stock"], pdf["_known"]):
-            key = (pid, cart_ts, cart_id, line_no)
+        pids = pdf["id_product"].to_numpy()
+        cart_ts = pdf["_cart_ts"].tolist()
+        cart_ids = pdf["cart_id"].tolist()
+        line_nos = pdf["line_no"].tolist()
+        qtys = pdf["quantity"].tolist()
+        pres = pdf["_pre"].tolist()
+        initials = pdf["stock"].tolist()
+        knowns = pdf["_known"].tolist()
+        before = np.full(n, np.nan)
+        status = np.empty(n, dtype=object)
+        i = 0
+        while i < n:
+            key = (pids[i], cart_ts[i], cart_ids[i], line_nos[i])
             if last_key is not None and key < last_key:
                 raise RuntimeError("cart lines arrived out of checkout order")
             last_key = key
-            if pid != product:
-                product, stock, current = pid, (float(initial) if known else None), None
-            if not known:
-                before.append(None)
-                status.append("no_product")
+            if pids[i] != product:
+                product, current = pids[i], None
+                stock = float(initials[i]) if knowns[i] else None
+            if not knowns[i]:
+                status[i] = "no_product"
+                i += 1
                 continue
-            if (cart_ts, cart_id) != current:
-                current = (cart_ts, cart_id)
+            if stock <= 0:
+                # Used up: every remaining line of this product in the batch is rejected
+                # (or keeps its own earlier status) against the same stock.
+                end = int(np.searchsorted(pids, product, side="right"))
+                before[i:end] = stock
+                pre = pdf["_pre"].iloc[i:end]
+                status[i:end] = pre.where(pre.notna(), "over_stock").to_numpy()
+                last_key = (pids[end - 1], cart_ts[end - 1], cart_ids[end - 1], line_nos[end - 1])
+                i = end
+                continue
+            if (cart_ts[i], cart_ids[i]) != current:
+                current = (cart_ts[i], cart_ids[i])
                 cart_start = stock
-            before.append(cart_start)
-            if isinstance(pre, str):
-                status.append(pre)
-            elif qty > cart_start:
-                status.append("over_stock")
+            before[i] = cart_start
+            if isinstance(pres[i], str):
+                status[i] = pres[i]
+            elif qtys[i] > cart_start:
+                status[i] = "over_stock"
             else:
-                status.append("ok")
-                stock -= qty
+                status[i] = "ok"
+                stock -= qtys[i]
+            i += 1
         yield pd.DataFrame({
             "cart_id": pdf["cart_id"], "line_no": pdf["line_no"], "id_product": pdf["id_product"],
-            "quantity": pdf["quantity"], "stock_before": pd.Series(before, dtype="float64"), "status": status,
+            "quantity": pdf["quantity"], "stock_before": before, "status": status,
         })
 
 

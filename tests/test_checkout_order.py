@@ -77,3 +77,28 @@ def test_later_cart_sees_stock_left_by_earlier_cart(spark):
     rows = {(r["cart_id"], r["line_no"]): (r["stock_before"], r["status"])
             for r in C.checkout_in_time_order(C.net_cart(events), products).collect()}
     assert rows == {(1, 1): (5.0, "ok"), (1, 2): (5.0, "ok"), (2, 1): (0.0, "over_stock"), (3, 1): (None, "no_product")}
+
+
+def test_hot_product_across_small_batches_matches_sequential_walk(spark):
+    ts = dt.datetime(2025, 3, 1, 8, 0, 0)
+    products = spark.createDataFrame([(1, "Пакет", 5.0, 1, 7.5), (2, "Хлеб", 40.0, 2, -1.0)], T.PRODUCTS)
+    typed = ["1", "2", "x", "0.5", "3", "-1", "2", "1", "4", "0.25"]
+    rows = []
+    for cart in range(60):
+        for line in range(1 + cart % 3):
+            q = typed[(cart + line) % len(typed)]
+            rows.append((cart, line + 1, "add", 1 if (cart + line) % 4 else 2, q,
+                         ts + dt.timedelta(minutes=cart, seconds=line)))
+    events = spark.createDataFrame(rows, T.CART_EVENTS)
+    net = C.net_cart(events)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        got = {(r["cart_id"], r["line_no"]): (r["stock_before"], r["status"])
+               for r in C.checkout_in_time_order(net, products).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = brute_force(net.collect(), products.collect())
+    assert got.keys() == want.keys()
+    for k, (before, status) in want.items():
+        assert got[k][1] == status, (k, got[k], want[k])
+        assert (before is None and got[k][0] is None) or abs(before - got[k][0]) < 1e-9
