@@ -48,5 +48,13 @@ def format_2dp(value: Column) -> Column:
 
 
 def shortest_text(value: Column) -> Column:
-    """Shortest decimal text of a double that reads back to it (``2.0``, ``1.25``)."""
-    return value.cast("string")
+    """Shortest decimal text of a double that reads back to it (``2.0``, ``1.25``).
+
+    Plain notation from 1e-4 up to 1e16 (``0.0005``, ``10000000.0``), where Spark's own
+    cast would switch to ``5.0E-4`` and ``1.0E7``; scientific notation outside that range.
+    """
+    digits = value.try_cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(digits, "0+$", ""), r"\.$", ".0")
+    magnitude = F.abs(value)
+    in_range = ((magnitude >= 1e-4) & (magnitude < 1e16)) | (value == 0)
+    return F.when(in_range & plain.isNotNull(), plain).otherwise(value.cast("string"))

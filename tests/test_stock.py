@@ -57,3 +57,15 @@ def test_add_questions_needs_a_known_test_and_text(spark):
     added, rejected = Q.add_questions(questions, new, 3)
     assert [(r["id_quest"], r["test_id"], r["quest_text"]) for r in added.collect()] == [(3, 1, "Новый")]
     assert sorted((r["row_no"], r["reason"]) for r in rejected.collect()) == [(2, "unknown_test"), (3, "empty_text")]
+
+
+def test_quantities_print_as_shortest_plain_decimals(spark):
+    from pyspark.sql import functions as F
+
+    from tallyspark.functions.numbers import shortest_text
+
+    values = [2.0, 1.25, 0.1, 10.0, 0.0005, 12345678.0, 1e-5, 3.0000000000000004, -1.5, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "q double")
+    got = [r[0] for r in df.select(shortest_text(F.col("q"))).collect()]
+    assert got[:7] == [repr(v) for v in values[:6]] + ["1.0E-5"]
+    assert got[7:] == ["3.0000000000000004", "-1.5", "0.0"]
