@@ -39,13 +39,15 @@ def _cell(col: Column, width: int, left: bool = False) -> Column:
 def daily_sales_text(rows: DataFrame, day: dt.date | str) -> DataFrame:
     """Report lines: a header with the day, one line per product name, then the total."""
     day = str(day)
-    head = rows.sparkSession.createDataFrame([(0, 0.0, f"Отчет о продажах за {day}")], "part int, k double, text string")
-    body = rows.select(F.lit(1).alias("part"), (-F.col("total_sum")).alias("k"),
+    head = rows.sparkSession.createDataFrame([(0, 0.0, "", f"Отчет о продажах за {day}")],
+                                             "part int, k double, name string, text string")
+    body = rows.select(F.lit(1).alias("part"), (-F.col("total_sum")).alias("k"), F.col("name_product").alias("name"),
                        F.concat(_cell(F.col("name_product"), 40, left=True), F.lit(" "),
                                 _cell(format_2dp(F.col("total_qty")), 12), F.lit(" "),
                                 _cell(format_2dp(F.col("total_sum")), 14)).alias("text"))
     total = rows.agg(F.coalesce(F.sum("total_sum"), F.lit(0.0)).alias("t")).select(
-        F.lit(2).alias("part"), F.lit(0.0).alias("k"), F.concat(F.lit("Итого: "), format_2dp(F.col("t"))).alias("text"))
+        F.lit(2).alias("part"), F.lit(0.0).alias("k"), F.lit("").alias("name"),
+        F.concat(F.lit("Итого: "), format_2dp(F.col("t"))).alias("text"))
     return head.unionByName(body).unionByName(total)
 
 
@@ -63,7 +65,7 @@ def daily_sales_report(spark: SparkSession, base_dir: str, day: dt.date | str =
         import uuid
 
         path = f"{out}/text-{day}-{uuid.uuid4().hex[:8]}"
-        write_text(daily_sales_text(rows, day), ["part", "k"], path)
+        write_text(daily_sales_text(rows, day), ["part", "k", "name"], path)
         store.publish({name: spark.createDataFrame([(path,)], "path string")})
     return rows
 
