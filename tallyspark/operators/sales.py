@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 def _day_bounds(day: dt.date | str) -> tuple[Column, Column]:
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
+    # Wall-clock bounds built from text, so neither the session nor the machine time zone
+    # can shift the day.
     start = dt.datetime.combine(day, dt.time())
-    return F.lit(start).cast("timestamp_ntz"), F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")
+    end = start + dt.timedelta(days=1)
+    return (F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"),
+            F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def receipts_on(receipts: DataFrame, day: dt.date | str) -> DataFrame:

@@ -115,8 +115,9 @@ def _decode(sheet: str, width: int, first_row: int, header: list[str] | None, fa
 def _typed(text: Column, dtype: DataType) -> Column:
     if isinstance(dtype, (TimestampNTZType, TimestampType, DateType)):
         serial = text.try_cast("double")
-        # Spreadsheet date serials count days from 1899-12-30.
-        stamp = F.timestamp_seconds(F.round((serial - 25569) * 86400).cast("long")).cast("timestamp_ntz")
+        # Spreadsheet date serials count days from 1899-12-30, as wall-clock time.
+        epoch = F.lit("1899-12-30 00:00:00").cast("timestamp_ntz")
+        stamp = F.timestamp_add("SECOND", F.round(serial * 86400).cast("long"), epoch)
         value = F.coalesce(stamp, F.try_to_timestamp(text).cast("timestamp_ntz"))
         return value.cast(dtype)
     if isinstance(dtype, (LongType, IntegerType, ShortType)):

@@ -161,3 +161,16 @@ def test_wide_bands_use_the_range_join_with_the_same_answers(spark):
                                   "id_rec long, min_score long, max_score long, advice_text string")
     got = {r["log_id"]: r["advice_text"] for r in Q.advice_for_scores(scores, bands).collect()}
     assert got == {1: "узкая", 2: "широкая", 3: None}
+
+
+def test_day_filter_does_not_depend_on_the_session_time_zone(spark):
+    receipts = spark.createDataFrame([(1, dt.datetime(2025, 3, 14, 0, 0, 0), 1), (2, dt.datetime(2025, 3, 14, 23, 59, 59), 1),
+                                      (3, dt.datetime(2025, 3, 15, 0, 0, 0), 1), (4, dt.datetime(2025, 3, 13, 23, 59, 59), 1)],
+                                     T.RECEIPTS)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ["UTC", "Asia/Vladivostok", "America/Los_Angeles"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert sorted(r[0] for r in S.receipts_on(receipts, "2025-03-14").select("id_check").collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

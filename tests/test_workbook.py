@@ -58,5 +58,11 @@ def test_date_serials_become_timestamps(spark, scratch):
     schema = StructType([StructField("id", LongType()), StructField("at", TimestampNTZType()),
                          StructField("v", DoubleType())])
     write_workbook(os.path.join(scratch, "t.xlsx"), {"s": [["id", "at", "v"], [1, 45730.5, 1.5], [2, "2025-03-14 10:00:00", "n/a"]]})
-    got = sorted((r["id"], r["at"], r["v"]) for r in read_sheet_positional(spark, scratch, "s", schema).collect())
-    assert got == [(1, dt.datetime(2025, 3, 14, 12, 0), 1.5), (2, dt.datetime(2025, 3, 14, 10, 0), None)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ["UTC", "Europe/Moscow"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got = sorted((r["id"], r["at"], r["v"]) for r in read_sheet_positional(spark, scratch, "s", schema).collect())
+            assert got == [(1, dt.datetime(2025, 3, 14, 12, 0), 1.5), (2, dt.datetime(2025, 3, 14, 10, 0), None)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
