@@ -1,9 +1,10 @@
 """Academic reports over the loaded student table and its three lookups.
 
 ``students`` is the loaded table (see :func:`tallyspark.operators.loading.loaded_students`).
-Lookups (fields of study, levels, study forms) are fixed-size dimension tables and are
-broadcast; every report therefore aggregates the student table without shuffling it
-again for a join. Names are compared exactly as stored.
+Lookups (fields of study, levels, study forms) are small dimension tables read straight
+from their files; the planner broadcasts them by their file size (and would fall back to
+a sort-merge join for a large one), so the reports aggregate the student table without
+shuffling it again for a join. Names are compared exactly as stored.
 """
 
 from __future__ import annotations
@@ -34,21 +35,21 @@ def student_count(students: DataFrame) -> DataFrame:
 
 def students_by_direction(students: DataFrame, direction: DataFrame) -> DataFrame:
     """Headcount per field-of-study name; ids sharing a name merge."""
-    return (students.join(F.broadcast(direction), "id_direction")
+    return (students.join(direction, "id_direction")
             .groupBy("name_direction").agg(F.count(F.lit(1)).alias("count_students"))
             .orderBy(F.desc("count_students"), "name_direction"))
 
 
 def students_by_form(students: DataFrame, forms: DataFrame) -> DataFrame:
     """Headcount per study-form id, shown with its name; equal names stay separate."""
-    return (students.join(F.broadcast(forms), "id_type")
+    return (students.join(forms, "id_type")
             .groupBy("id_type", "name_type").agg(F.count(F.lit(1)).alias("count_students"))
             .orderBy("id_type"))
 
 
 def score_stats_by_direction(students: DataFrame, direction: DataFrame) -> DataFrame:
     """Highest, lowest and mean (half-up, two places) score per field-of-study name."""
-    agg = (students.join(F.broadcast(direction), "id_direction").groupBy("name_direction")
+    agg = (students.join(direction, "id_direction").groupBy("name_direction")
            .agg(F.max("average_score").alias("max_score"), F.min("average_score").alias("min_score"),
                 *_mean_2dp()))
     return _finish_mean(agg).orderBy("name_direction")
@@ -57,9 +58,9 @@ def score_stats_by_direction(students: DataFrame, direction: DataFrame) -> DataF
 def avg_score_by_direction_level_form(students: DataFrame, direction: DataFrame, levels: DataFrame,
                                       forms: DataFrame) -> DataFrame:
     """Mean score per observed (field, level, form) name triple; no subtotals."""
-    joined = (students.join(F.broadcast(direction), "id_direction")
-              .join(F.broadcast(levels), "id_level")
-              .join(F.broadcast(forms), "id_type"))
+    joined = (students.join(direction, "id_direction")
+              .join(levels, "id_level")
+              .join(forms, "id_type"))
     agg = joined.groupBy("name_direction", "name_level", "name_type").agg(*_mean_2dp())
     return _finish_mean(agg).orderBy("name_direction", "name_level", "name_type")
 
@@ -70,7 +71,7 @@ def scholarship_top_k(students: DataFrame, direction: DataFrame, forms: DataFram
     """The best ``k`` students of one field and form by score, then id, numbered from 1."""
     dirs = direction.filter(F.col("name_direction") == direction_name)
     frms = forms.filter(F.col("name_type") == form_name)
-    top = (students.join(F.broadcast(dirs), "id_direction").join(F.broadcast(frms), "id_type")
+    top = (students.join(dirs, "id_direction").join(frms, "id_type")
            .orderBy(F.desc("average_score"), F.asc("id_student")).limit(k))
     # The window runs over at most k rows left by the limit.
     place = F.row_number().over(Window.orderBy(F.desc("average_score"), F.asc("id_student")))
@@ -109,7 +110,7 @@ def best_student_per_direction(students: DataFrame, direction: DataFrame) -> Dat
     """Per field-of-study name, the student with the top score; ties go to the lowest id."""
     best = F.min(F.struct((-F.col("average_score")).alias("_neg"), F.col("id_student"),
                           F.col("surname"), F.col("name"), F.col("average_score"))).alias("_b")
-    return (students.join(F.broadcast(direction), "id_direction").groupBy("name_direction").agg(best)
+    return (students.join(direction, "id_direction").groupBy("name_direction").agg(best)
             .select("name_direction", "_b.id_student", "_b.surname", "_b.name", "_b.average_score")
             .orderBy("name_direction"))
 
@@ -120,8 +121,9 @@ def best_students_per_form(students: DataFrame, forms: DataFrame) -> DataFrame:
     The per-form maximum is a tiny aggregate joined back by broadcast, instead of a rank
     window that would funnel each form (a handful of keys) into a single task.
     """
-    matched = students.join(F.broadcast(forms), "id_type")
+    matched = students.join(forms, "id_type")
     top = matched.groupBy("id_type").agg(F.max("average_score").alias("average_score"))
+    # One row per matched study form: bounded by the study-form table.
     return (matched.join(F.broadcast(top), ["id_type", "average_score"])
             .select("id_type", "name_type", "id_student", "surname", "name", "average_score")
             .orderBy("name_type", "id_type", "id_student"))
@@ -130,7 +132,7 @@ def best_students_per_form(students: DataFrame, forms: DataFrame) -> DataFrame:
 def students_by_level(students: DataFrame, levels: DataFrame) -> DataFrame:
     """Headcount per education level id with its name, largest first."""
     counts = students.groupBy("id_level").agg(F.count(F.lit(1)).alias("count_students"))
-    return (counts.join(F.broadcast(levels), "id_level")
+    return (counts.join(levels, "id_level")
             .select("id_level", "name_level", "count_students")
             .orderBy(F.desc("count_students"), "id_level"))
 
@@ -138,7 +140,7 @@ def students_by_level(students: DataFrame, levels: DataFrame) -> DataFrame:
 def avg_score_by_level(students: DataFrame, levels: DataFrame) -> DataFrame:
     """Mean score (half-up, two places) per education level id, ordered by that mean."""
     means = _finish_mean(students.groupBy("id_level").agg(*_mean_2dp()))
-    return (means.join(F.broadcast(levels), "id_level")
+    return (means.join(levels, "id_level")
             .select("id_level", "name_level", "avg_score")
             .orderBy(F.desc("avg_score"), "id_level"))
 
@@ -152,8 +154,8 @@ def students_with_missing_lookups(students: DataFrame, direction: DataFrame, lev
     d = direction.select("id_direction", F.lit(True).alias("_d"))
     lv = levels.select("id_level", F.lit(True).alias("_l"))
     f = forms.select("id_type", F.lit(True).alias("_f"))
-    joined = (students.join(F.broadcast(d), "id_direction", "left").join(F.broadcast(lv), "id_level", "left")
-              .join(F.broadcast(f), "id_type", "left"))
+    joined = (students.join(d, "id_direction", "left").join(lv, "id_level", "left")
+              .join(f, "id_type", "left"))
     return (joined.select("id_student", "surname", "name", "id_direction", "id_level", "id_type",
                           F.col("_d").isNull().alias("missing_direction"), F.col("_l").isNull().alias("missing_level"),
                           F.col("_f").isNull().alias("missing_form"))
