@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.session import shared_dir
+from tallyspark.session import materialize, shared_dir
 
 _PID_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
@@ -26,10 +26,9 @@ def assign_dense_ids(df: DataFrame, order: list[str | Column], id_col: str, star
     # Range bounds come from a sample of the input, and a shuffled input has no fixed row
     # order, so the numbered rows are materialised once (reliably, in the shared
     # checkpoint folder) and both the counts and the numbering read that one copy.
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_pid", F.shiftright("_mid", _PID_SHIFT))
               .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid"), _PID_SHIFT)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))

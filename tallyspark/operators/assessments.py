@@ -6,8 +6,9 @@ value) counts; other clicks are ignored. An attempt is *complete* when every pos
 has a counted answer, and its score is the sum of the counted values. Only complete
 attempts are scored.
 
-The question bank is a fixed-size lookup and is broadcast; answer clicks (the largest
-table) are reduced per ``(log_id, position)`` map-side before their only shuffle.
+The question bank is a small lookup: tables derived from it (tests and their question
+counts) are broadcast by the planner from the bank's file size. Answer clicks (the
+largest table) are reduced per ``(log_id, position)`` map-side before their shuffle.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def add_questions(questions: DataFrame, new: DataFrame, first_id: int) -> tuple[
     """
     names = (test_catalog(questions).select("test_id", "test_name"))
     text = F.regexp_replace(F.col("quest_text"), r"^\s+|\s+$", "")
-    tagged = (new.join(F.broadcast(names), "test_name", "left")
+    tagged = (new.join(names, "test_name", "left")
               .withColumn("reason", F.when(text.isNull() | (text == ""), "empty_text")
                           .when(F.col("test_id").isNull(), "unknown_test")))
     accepted = tagged.filter(F.col("reason").isNull())
@@ -112,7 +113,7 @@ def resolve_attempts(requests: DataFrame, staff: DataFrame, questions: DataFrame
     """
     people = resolve_staff_names(staff).select("full_name", F.col("id_emp").alias("emp_id"))
     tests = test_catalog(questions).select("test_name", "test_id")
-    return (requests.join(people, "full_name", "left").join(F.broadcast(tests), "test_name", "left")
+    return (requests.join(people, "full_name", "left").join(tests, "test_name", "left")
             .select("row_no", "full_name", "test_name", "ts", "emp_id", "test_id"))
 
 
@@ -125,7 +126,7 @@ def log_attempts(resolved: DataFrame, questions: DataFrame, first_id: int) -> Da
     """
     tests = questions.select("test_id").distinct()
     ok = (resolved.filter(F.col("emp_id").isNotNull() & F.col("test_id").isNotNull())
-          .join(F.broadcast(tests), "test_id", "left_semi"))
+          .join(tests, "test_id", "left_semi"))
     return (assign_dense_ids(ok, ["row_no"], "id_log", start=first_id)
             .select("id_log", "emp_id", "test_id", F.col("ts").alias("date_passed")))
 
@@ -133,7 +134,7 @@ def log_attempts(resolved: DataFrame, questions: DataFrame, first_id: int) -> Da
 def open_attempts(logs: DataFrame, questions: DataFrame) -> DataFrame:
     """Attempts whose test has at least one question (others could not be opened)."""
     tests = questions.select("test_id").distinct()
-    return logs.join(F.broadcast(tests), "test_id", "left_semi").select("id_log", "emp_id", "test_id", "date_passed")
+    return logs.join(tests, "test_id", "left_semi").select("id_log", "emp_id", "test_id", "date_passed")
 
 
 # Scoring ------------------------------------------------------------------------------
@@ -157,7 +158,7 @@ def attempt_progress(logs: DataFrame, answers: DataFrame, questions: DataFrame)
 def progress_from_counted(logs: DataFrame, counted: DataFrame, questions: DataFrame) -> DataFrame:
     """Attempt progress from already counted answers (one ``value`` per log and position)."""
     tests = test_catalog(questions)
-    attempts = (logs.join(F.broadcast(tests), "test_id")
+    attempts = (logs.join(tests, "test_id")
                 .select(F.col("id_log").alias("log_id"), "emp_id", "test_id", "date_passed", "test_name",
                         "n_questions"))
     counted = (counted
@@ -210,7 +211,7 @@ def advice_for_scores(scores: DataFrame, bands: DataFrame) -> DataFrame:
         return scores.join(F.broadcast(points), "total_points", "left")
     b = bands.select("id_rec", "min_score", "max_score", "advice_text")
     cond = (F.col("total_points") >= F.col("min_score")) & (F.col("total_points") <= F.col("max_score"))
-    matched = scores.join(F.broadcast(b), cond, "left")
+    matched = scores.join(broadcast_if_small(b), cond, "left")
     keys = [c for c in scores.columns]
     return (matched.groupBy(*keys)
             .agg(F.min(F.when(F.col("id_rec").isNotNull(), F.struct("id_rec", "advice_text"))).alias("_b"))

@@ -82,12 +82,13 @@ def get_or_create_dimension(dim: DataFrame, rows: DataFrame, name_col: str, dim_
     """
     from tallyspark.functions.ids import assign_dense_ids
     from tallyspark.functions.joins import broadcast_if_small
+    from tallyspark.session import materialize
 
     firsts = (rows.filter(F.col(name_col).isNotNull()).groupBy(F.col(name_col).alias(dim_name))
               .agg(F.min(order).alias("_first")))
     unseen = firsts.join(dim.select(dim_name), dim_name, "left_anti")
     added = assign_dense_ids(unseen, ["_first", dim_name], dim_id, start=first_id).select(dim_id, dim_name)
-    grown = dim.select(dim_id, dim_name).unionByName(added).checkpoint(eager=True)
+    grown = materialize(dim.select(dim_id, dim_name).unionByName(added))
     # A dimension is usually small: broadcast it after a bounded count, so a name held by
     # a third of all rows does not land in one join partition.
     keyed = rows.join(broadcast_if_small(grown.withColumnRenamed(dim_name, name_col)), name_col, "left")

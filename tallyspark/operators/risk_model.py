@@ -3,7 +3,7 @@
 Training data are the complete attempts: for every prefix length ``a`` of an attempt
 (positions ``1..a``) the prefix sum is paired with the attempt's final risk level. The
 model is the empirical distribution of final levels per ``(test, a, prefix sum)`` - a
-table bounded by tests x questions x attainable sums, so it is broadcast. An unfinished
+table bounded by tests x questions x attainable sums, broadcast after a size check. An unfinished
 attempt takes the most frequent level of its ``(test, answered, partial sum)`` cell;
 where no complete attempt had that cell, its partial sum is scaled to the full test
 (``sum * n / answered``) and banded.
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.bands import risk_level
+from tallyspark.functions.joins import broadcast_if_small
 
 
 def prefix_examples(progress: DataFrame, counted: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def train(examples: DataFrame) -> DataFrame:
 
 def predict(unfinished: DataFrame, model: DataFrame) -> DataFrame:
     """Predicted level of each attempt (``log_id, test_id, answered, n_questions, partial``)."""
-    hit = unfinished.join(F.broadcast(model), ["test_id", "answered", "partial"], "left")
+    hit = unfinished.join(broadcast_if_small(model), ["test_id", "answered", "partial"], "left")
     scaled = F.when(F.col("answered") > 0,
                     F.round(F.col("partial") * F.col("n_questions") / F.col("answered")))
     fallback, _ = risk_level(scaled)

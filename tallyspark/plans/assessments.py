@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import assessments as Q
 from tallyspark.operators import risk_model as M
+from tallyspark.session import materialize
 from tallyspark.sources.tables import read_table
 
 
@@ -133,7 +134,8 @@ def stress_risk_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     answers = _t(spark, base_dir, "answers")
     counted = Q.counted_answers(answers)
     prog = Q.progress_from_counted(_t(spark, base_dir, "test_logs"), counted, _t(spark, base_dir, "questions"))
-    model = M.train(M.prefix_examples(prog, counted))
+    # The model is small; materialise it once so its size check and the join read one copy.
+    model = materialize(M.train(M.prefix_examples(prog, counted)))
     return M.predict(M.unfinished_attempts(prog), model)
 
 

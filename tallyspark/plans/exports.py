@@ -15,7 +15,7 @@ from tallyspark.plans import academic
 from tallyspark.plans import assessments as PA
 from tallyspark.plans.retail import REPORT_DAY, lines
 from tallyspark.plans.store import SnapshotStore
-from tallyspark.session import job_dir
+from tallyspark.session import job_dir, materialize
 from tallyspark.sources.tables import read_table
 
 
@@ -143,9 +143,9 @@ def academic_report_export(spark: SparkSession, base_dir: str, out_dir: str | No
     import uuid
 
     # The loaded table feeds fourteen reports: materialise it once in the shared folder.
-    students = academic.students(spark, base_dir).checkpoint(eager=True)
+    students = materialize(academic.students(spark, base_dir))
     dims = [read_table(spark, base_dir, n) for n in ("direction", "level_of_education", "types_of_training")]
-    book = academic_report_book(students, *dims).checkpoint(eager=True)
+    book = materialize(academic_report_book(students, *dims))
     out = out_dir or job_dir(spark, "academic_report", base_dir)
     store = SnapshotStore(spark, out)
     if not store.exists("report"):
@@ -162,7 +162,7 @@ def assessment_report_export(spark: SparkSession, base_dir: str, out_dir: str |
 
     Nothing is written when no attempt is scored.
     """
-    results = PA.results(spark, base_dir).checkpoint(eager=True)
+    results = materialize(PA.results(spark, base_dir))
     named = results.select("id_log", "full_name", "total_points")
     out = out_dir or job_dir(spark, "assessment_report", base_dir)
     store = SnapshotStore(spark, out)

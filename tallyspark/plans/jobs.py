@@ -19,7 +19,7 @@ from tallyspark.operators import checkout as C
 from tallyspark.operators import loading as L
 from tallyspark.operators import sales as S
 from tallyspark.plans.store import SnapshotStore
-from tallyspark.session import job_dir, shared_dir
+from tallyspark.session import job_dir, materialize, shared_dir
 from tallyspark.sources.tables import read_table
 
 ACADEMIC_TABLES = {
@@ -133,9 +133,9 @@ def checkout(spark: SparkSession, cart_events: DataFrame, products: DataFrame, r
     added_items = store.read("sale_items_added", T.SALE_ITEMS)
 
     pending = cart_events.join(done.select("cart_id"), "cart_id", "left_anti")
-    checked = C.validate_cart_lines(C.net_cart(pending), current_products).checkpoint(eager=True)
+    checked = materialize(C.validate_cart_lines(C.net_cart(pending), current_products))
     first_check = next_id(receipts.select("id_check").unionByName(added_receipts.select("id_check")), "id_check")
-    carts = C.create_receipts(checked, first_check, cashier).checkpoint(eager=True)
+    carts = materialize(C.create_receipts(checked, first_check, cashier))
     n_carts = carts.count()
     if n_carts == 0:
         return 0
@@ -201,7 +201,7 @@ def import_roster(spark: SparkSession, staff: DataFrame, store_root: str) -> boo
     store = SnapshotStore(spark, store_root)
     if store.exists("departments") or store.exists("employees"):
         return False
-    departments = Q.build_departments(staff).checkpoint(eager=True)
+    departments = materialize(Q.build_departments(staff))
     employees = Q.import_staff_roster(staff, departments)
     store.publish({"departments": departments, "employees": employees})
     return True
@@ -228,7 +228,7 @@ def scoring_run(spark: SparkSession, logs: DataFrame, answers: DataFrame, questi
     shared_dir(spark)
     store = SnapshotStore(spark, store_root)
     stored = store.read("mental_scores", T.MENTAL_SCORES)
-    progress = Q.attempt_progress(Q.open_attempts(logs, questions), answers, questions).checkpoint(eager=True)
+    progress = materialize(Q.attempt_progress(Q.open_attempts(logs, questions), answers, questions))
     fresh = Q.score_attempts(progress).join(stored.select("log_id"), "log_id", "left_anti")
     fresh = assign_dense_ids(fresh, ["log_id"], "id_score", start=next_id(stored, "id_score"))
     count = fresh.count()

@@ -71,3 +71,14 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 
     tag = hashlib.sha1(f"{os.path.abspath(source)}|{__version__}".encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/{job}/{tag}"
+
+
+def materialize(df):
+    """Cut ``df``'s lineage: write it once to the shared folder and read that copy.
+
+    Used where one result feeds several steps, or where a recomputation could differ (a
+    re-sampled range partitioning), and where losing an executor should not redo the
+    work before it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
