@@ -237,3 +237,13 @@ def rejects_by_status(checked: DataFrame) -> DataFrame:
     return (checked.filter(F.col("status") != "ok")
             .groupBy(F.to_date("ts").alias("day"), "status").agg(F.count(F.lit(1)).alias("lines"))
             .orderBy("day", "status"))
+
+
+def stock_after_time_order(products: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Products with stock after the carts taken in time order (accepted lines subtracted)."""
+    sold = (statuses.filter(F.col("status") == "ok").groupBy("id_product")
+            .agg(F.sum("quantity").alias("_sold"), F.count(F.lit(1)).alias("ok_lines")))
+    return (products.join(sold, "id_product", "left")
+            .select("id_product", "name_product", F.col("stock").alias("stock_before"),
+                    F.coalesce("ok_lines", F.lit(0)).cast("bigint").alias("ok_lines"),
+                    (F.col("stock") - F.coalesce("_sold", F.lit(0.0))).alias("stock_after")))

@@ -47,6 +47,7 @@ CATALOG: dict[str, Job] = {
     "append_sale_items": jobs.append_sale_items,
     "decrement_stock": jobs.decrement_stock,
     "checkout_carts_in_time_order": retail.checkout_carts_in_time_order,
+    "stock_after_checkout_in_time_order": retail.stock_after_checkout_in_time_order,
     "stream_daily_revenue": feeds.stream_daily_revenue,
     "stream_cart_validation": feeds.stream_cart_validation,
     "import_staff_roster": jobs.import_staff_roster,

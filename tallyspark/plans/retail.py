@@ -160,3 +160,9 @@ def hourly_sales_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cart_rejects_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.rejects_by_status(checked_cart_lines(spark, base_dir))
+
+
+def stock_after_checkout_in_time_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product stock once every cart is checked out in time order."""
+    products = _t(spark, base_dir, "products")
+    return C.stock_after_time_order(products, checkout_carts_in_time_order(spark, base_dir))

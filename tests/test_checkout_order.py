@@ -102,3 +102,20 @@ def test_hot_product_across_small_batches_matches_sequential_walk(spark):
     for k, (before, status) in want.items():
         assert got[k][1] == status, (k, got[k], want[k])
         assert (before is None and got[k][0] is None) or abs(before - got[k][0]) < 1e-9
+
+
+def test_stock_after_time_order_matches_the_walk(spark, sf001):
+    net = C.net_cart(read_table(spark, sf001, "cart_events"))
+    products = read_table(spark, sf001, "products")
+    want = {p["id_product"]: p["stock"] for p in products.collect()}
+    sold = {}
+    lines = {(r["cart_id"], r["line_no"]): r for r in net.collect()}
+    for key, (_, status) in brute_force(net.collect(), products.collect()).items():
+        if status == "ok":
+            r = lines[key]
+            sold[r["id_product"]] = sold.get(r["id_product"], 0.0) + _parse(r["quantity"])
+    statuses = C.checkout_in_time_order(net, products)
+    got = {r["id_product"]: r["stock_after"] for r in C.stock_after_time_order(products, statuses).collect()}
+    assert got.keys() == want.keys()
+    for pid, stock in want.items():
+        assert abs(got[pid] - (stock - sold.get(pid, 0.0))) < 1e-6
