@@ -56,3 +56,12 @@ def test_reports_survive_repartitioning(spark, sf001):
     got = {r["day"]: (r["receipts"], r["lines"], round(r["revenue"], 6)) for r in one.collect()}
     again = {r["day"]: (r["receipts"], r["lines"], round(r["revenue"], 6)) for r in other.collect()}
     assert got == again
+
+
+def test_dense_ids_for_empty_and_lopsided_inputs(spark):
+    empty = spark.createDataFrame([], "k long")
+    assert assign_dense_ids(empty, ["k"], "n", start=5).count() == 0
+    lopsided = spark.range(0, 1000).union(spark.range(10_000, 10_003)).withColumnRenamed("id", "k")
+    got = sorted((r["k"], r["n"]) for r in assign_dense_ids(lopsided, ["k"], "n", start=1, partitions=6).collect())
+    assert [n for _, n in got] == list(range(1, 1004))
+    assert [k for k, _ in got] == sorted(k for k, _ in got)
