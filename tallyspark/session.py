@@ -41,14 +41,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder where jobs keep stores, checkpoints and quarantine tables.
 
     It is the cluster's ``spark.checkpoint.dir`` (a static setting, given when the session
-    is built). Only a local-mode session without one gets a fresh folder of its own; on a
-    cluster an unset setting is an error, because a machine-local folder would not be
-    seen by the executors.
+    is built), read through the session so Spark Connect sessions work too. Only a
+    local-mode session without one gets a fresh folder of its own; on a cluster an unset
+    setting is an error, because a machine-local folder would not be seen by executors.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get(CHECKPOINT_CONF, None)
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a Spark Connect session: the server owns the checkpoint folder
+    if sc is None:
+        if not configured:
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
+        return configured.rstrip("/")
     if not configured:
-        configured = sc.getCheckpointDir()
+        configured = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
