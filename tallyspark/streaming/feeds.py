@@ -32,11 +32,18 @@ COUNTED_SCHEMA = StructType([
 
 
 def _run(stream: DataFrame, store: SnapshotStore, checkpoint: str, output_mode: str,
-         build: Callable[[DataFrame], DataFrame]) -> None:
-    """Drain everything available, writing ``build(batch)`` per micro-batch."""
+         build: Callable[[DataFrame], DataFrame], on_batch: Callable[[int], None] | None = None) -> None:
+    """Drain everything available, writing ``build(batch)`` per micro-batch.
+
+    ``on_batch(batch_id)`` is called after a batch is stored (for progress reporting);
+    an error raised there stops the stream before the batch is marked done, so a restart
+    replays and replaces it.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         store.publish({f"{BATCH_PREFIX}{batch_id:012d}": build(batch).withColumn("batch", F.lit(batch_id))})
+        if on_batch is not None:
+            on_batch(batch_id)
 
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -52,7 +59,8 @@ def _publish_result(store: SnapshotStore, name: str, result: DataFrame) -> DataF
 # Daily revenue -------------------------------------------------------------------------
 
 def daily_revenue_stream(spark: SparkSession, sale_items_path: str, receipts: DataFrame, products: DataFrame,
-                         root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                         root: str, max_files_per_trigger: int | None = None,
+                         on_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Keep per-day lines and revenue current while sale lines arrive.
 
     Re-sent copies are dropped with streaming de-duplication on ``id_sale`` (state kept
@@ -68,7 +76,7 @@ def daily_revenue_stream(spark: SparkSession, sale_items_path: str, receipts: Da
         return (S.sale_lines(batch, receipts, products).groupBy("day")
                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")))
 
-    _run(feed, store, f"{root}/checkpoint", "append", per_day)
+    _run(feed, store, f"{root}/checkpoint", "append", per_day, on_batch)
     parts = store.read_all(BATCH_PREFIX, DAILY_SCHEMA)
     daily = parts.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
     return _publish_result(store, "daily_revenue", daily).orderBy("day")
@@ -83,7 +91,8 @@ def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 # Cart validation ---------------------------------------------------------------------------
 
 def cart_validation_stream(spark: SparkSession, cart_events_path: str, products: DataFrame, root: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           on_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Validate net cart lines continuously; removes cancel a line whenever they arrive.
 
     A streaming aggregate per ``(cart_id, line_no)`` keeps the winning add and whether a
@@ -106,7 +115,7 @@ def cart_validation_stream(spark: SparkSession, cart_events_path: str, products:
         checked = C.validate_cart_lines(lines, products)
         return checked.select("cart_id", "line_no", "id_product", "quantity", "status", "has_add", "removed")
 
-    _run(state, store, f"{root}/checkpoint", "update", revalidate)
+    _run(state, store, f"{root}/checkpoint", "update", revalidate, on_batch)
     versions = store.read_all(BATCH_PREFIX, CART_STATE_SCHEMA)
     latest = versions.groupBy("cart_id", "line_no").agg(
         F.max(F.struct("batch", "id_product", "quantity", "status", "has_add", "removed")).alias("_l"))
@@ -124,7 +133,8 @@ def stream_cart_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 # Attempt scoring ---------------------------------------------------------------------------
 
 def attempt_scoring_stream(spark: SparkSession, answers_path: str, logs: DataFrame, questions: DataFrame,
-                           root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                           root: str, max_files_per_trigger: int | None = None,
+                           on_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Keep the counted answer of every (attempt, position) current and score from it.
 
     A streaming aggregate keeps the earliest click (then smaller value) per position,
@@ -139,7 +149,7 @@ def attempt_scoring_stream(spark: SparkSession, answers_path: str, logs: DataFra
     def changed(batch: DataFrame) -> DataFrame:
         return batch.select("log_id", "position", F.col("_first.value").alias("value"))
 
-    _run(state, store, f"{root}/checkpoint", "update", changed)
+    _run(state, store, f"{root}/checkpoint", "update", changed, on_batch)
     versions = store.read_all(BATCH_PREFIX, COUNTED_SCHEMA)
     counted = (versions.groupBy("log_id", "position").agg(F.max(F.struct("batch", "value")).alias("_l"))
                .select("log_id", "position", F.col("_l.value").alias("value")))

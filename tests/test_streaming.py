@@ -81,3 +81,24 @@ def test_attempt_scoring_stream_matches_batch(spark, sf001, scratch):
     got = feeds.attempt_scoring_stream(spark, feed, logs, questions, root, max_files_per_trigger=1)
     want = Q.score_attempts(Q.attempt_progress(logs, read_table(spark, sf001, "answers"), questions))
     assert_same_rows(rows_of(got), rows_of(want))
+
+
+def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, sf001, scratch):
+    import pytest
+
+    paths = _split(spark, sf001, "sale_items", os.path.join(scratch, "parts"))
+    feed = _feed_folder(scratch, "feed")
+    receipts, products = read_table(spark, sf001, "receipts"), read_table(spark, sf001, "products")
+    root = os.path.join(scratch, "job")
+    _publish(paths, feed, 3)
+
+    def crash_after_second_batch(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("simulated executor loss after the batch was written")
+
+    with pytest.raises(Exception):
+        feeds.daily_revenue_stream(spark, feed, receipts, products, root, max_files_per_trigger=1,
+                                   on_batch=crash_after_second_batch)
+    got = feeds.daily_revenue_stream(spark, feed, receipts, products, root, max_files_per_trigger=1)
+    want = S.daily_revenue_all_days(S.sale_lines(read_table(spark, sf001, "sale_items"), receipts, products))
+    assert_same_rows(rows_of(got), rows_of(want.select("day", "lines", "revenue")))
