@@ -10,15 +10,15 @@ sale lines and new stock levels.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ids import assign_dense_ids
 from tallyspark.functions.numbers import format_2dp, parse_decimal_text, shortest_text
+# Checkout in time order, where each cart sees the stock left by the earlier ones.
+from tallyspark.operators.ordered_checkout import checkout_in_time_order
+
+__all__ = ["checkout_in_time_order"]
 
 STATUS_ORDER = ("no_product", "bad_quantity", "non_positive", "over_stock", "ok")
 DEFAULT_CASHIER = 1
@@ -131,107 +131,6 @@ def receipt_totals(checked: DataFrame) -> DataFrame:
                           "total")
 
 
-# ---------------------------------------------------------------------------------------
-# Checkout in time order: each cart sees the stock left by all earlier carts.
-
-_SEQ_SCHEMA = ("cart_id long, line_no long, id_product long, quantity double, "
-               "stock_before double, status string")
-
-
-def _running_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk a partition's lines in (product, cart order, cart_id, line_no) order.
-
-    The stock of the current product is carried from cart to cart and reset when the
-    product changes; the state is a few numbers, so a product holding a large share of
-    all lines streams through in Arrow batches without being held whole. Once a
-    product's stock is used up (at or below zero) no later line can be accepted, so the
-    rest of its lines in the batch are decided at once, without the per-line loop.
-    """
-    product = None
-    stock = None
-    cart_start = None
-    current = None
-    last_key = None
-    for pdf in batches:
-        n = len(pdf)
-        if n == 0:
-            continue
-        pids = pdf["id_product"].to_numpy()
-        cart_ts = pdf["_cart_ts"].tolist()
-        cart_ids = pdf["cart_id"].tolist()
-        line_nos = pdf["line_no"].tolist()
-        qtys = pdf["quantity"].tolist()
-        pres = pdf["_pre"].tolist()
-        initials = pdf["stock"].tolist()
-        knowns = pdf["_known"].tolist()
-        before = np.full(n, np.nan)
-        status = np.empty(n, dtype=object)
-        i = 0
-        while i < n:
-            key = (pids[i], cart_ts[i], cart_ids[i], line_nos[i])
-            if last_key is not None and key < last_key:
-                raise RuntimeError("cart lines arrived out of checkout order")
-            last_key = key
-            if pids[i] != product:
-                product, current = pids[i], None
-                stock = float(initials[i]) if knowns[i] else None
-            if not knowns[i]:
-                status[i] = "no_product"
-                i += 1
-                continue
-            if stock <= 0:
-                # Used up: every remaining line of this product in the batch is rejected
-                # (or keeps its own earlier status) against the same stock.
-                end = int(np.searchsorted(pids, product, side="right"))
-                before[i:end] = stock
-                pre = pdf["_pre"].iloc[i:end]
-                status[i:end] = pre.where(pre.notna(), "over_stock").to_numpy()
-                last_key = (pids[end - 1], cart_ts[end - 1], cart_ids[end - 1], line_nos[end - 1])
-                i = end
-                continue
-            if (cart_ts[i], cart_ids[i]) != current:
-                current = (cart_ts[i], cart_ids[i])
-                cart_start = stock
-            before[i] = cart_start
-            if isinstance(pres[i], str):
-                status[i] = pres[i]
-            elif qtys[i] > cart_start:
-                status[i] = "over_stock"
-            else:
-                status[i] = "ok"
-                stock -= qtys[i]
-            i += 1
-        yield pd.DataFrame({
-            "cart_id": pdf["cart_id"], "line_no": pdf["line_no"], "id_product": pdf["id_product"],
-            "quantity": pdf["quantity"], "stock_before": before, "status": status,
-        })
-
-
-def checkout_in_time_order(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Statuses when carts are taken one after another in checkout order.
-
-    Carts are ordered by their latest net-line ts, then cart id. A line is checked against
-    the stock at the start of its cart: stored stock minus the accepted quantities of all
-    earlier carts (lines of one cart do not see each other). The dependency only runs
-    within a product, so lines are hash-partitioned by product, sorted by (product, cart
-    order) inside each partition, and every partition is folded in one Arrow-batched
-    pass that carries each product's stock.
-    """
-    p = products.select("id_product", "stock", F.lit(True).alias("_known"))
-    qty = parse_decimal_text(F.col("quantity"))
-    # Cart order is an aggregate joined back (map-side partials), not a window, so a cart
-    # with a huge number of lines is never gathered into one task.
-    order = lines.groupBy("cart_id").agg(F.max("ts").alias("_cart_ts"))
-    base = (lines.join(order, "cart_id")
-            .join(p, "id_product", "left")
-            .select("cart_id", "line_no", "id_product", qty.alias("quantity"), "stock", "_cart_ts",
-                    F.coalesce("_known", F.lit(False)).alias("_known")))
-    base = base.withColumn("_pre", _pre_status(F.lit(True), F.col("quantity")))
-    ordered = (base.repartition("id_product")
-               .sortWithinPartitions("id_product", "_cart_ts", "cart_id", "line_no"))
-    return ordered.mapInPandas(_running_stock, _SEQ_SCHEMA)
-
-
 def rejects_by_status(checked: DataFrame) -> DataFrame:
     """Rejected net cart lines per day of the line's add and status, for till input quality."""
     return (checked.filter(F.col("status") != "ok")

@@ -119,3 +119,42 @@ def test_stock_after_time_order_matches_the_walk(spark, sf001):
     assert got.keys() == want.keys()
     for pid, stock in want.items():
         assert abs(got[pid] - (stock - sold.get(pid, 0.0))) < 1e-6
+
+
+@pytest.mark.parametrize("chunk_lines,max_rounds", [(5, 50), (3, 2), (40, 1)])
+def test_chunked_walk_matches_sequential_walk(spark, sf001, chunk_lines, max_rounds):
+    from tallyspark.operators.ordered_checkout import checkout_in_time_order
+
+    net = C.net_cart(read_table(spark, sf001, "cart_events"))
+    products = read_table(spark, sf001, "products")
+    got = {(r["cart_id"], r["line_no"]): (r["stock_before"], r["status"])
+           for r in checkout_in_time_order(net, products, chunk_lines=chunk_lines, max_rounds=max_rounds).collect()}
+    want = brute_force(net.collect(), products.collect())
+    assert got.keys() == want.keys()
+    for k, (before, status) in want.items():
+        assert got[k][1] == status, (k, got[k], want[k])
+        assert (before is None and got[k][0] is None) or abs(before - got[k][0]) < 1e-6
+
+
+def test_hot_product_split_into_chunks_matches_sequential_walk(spark):
+    from tallyspark.operators.ordered_checkout import checkout_in_time_order
+
+    ts = dt.datetime(2025, 3, 1, 8, 0, 0)
+    products = spark.createDataFrame([(1, "Пакет", 5.0, 1, 40.0), (2, "Хлеб", 40.0, 2, 3.0)], T.PRODUCTS)
+    typed = ["1", "2", "x", "0.5", "3", "-1", "2", "1", "4", "0.25", "45"]
+    rows = []
+    for cart in range(300):
+        for line in range(1 + cart % 3):
+            q = typed[(cart * 7 + line) % len(typed)]
+            rows.append((cart, line + 1, "add", 1 if (cart + line) % 5 else 2, q,
+                         ts + dt.timedelta(minutes=cart, seconds=line)))
+    net = C.net_cart(spark.createDataFrame(rows, T.CART_EVENTS))
+    want = brute_force(net.collect(), products.collect())
+    for chunk_lines, max_rounds in [(4, 100), (25, 3), (1000, 8)]:
+        got = {(r["cart_id"], r["line_no"]): (r["stock_before"], r["status"])
+               for r in checkout_in_time_order(net, products, chunk_lines=chunk_lines,
+                                               max_rounds=max_rounds).collect()}
+        assert got.keys() == want.keys()
+        for k, (before, status) in want.items():
+            assert got[k][1] == status, (chunk_lines, k, got[k], want[k])
+            assert abs(before - got[k][0]) < 1e-9
