@@ -5,7 +5,10 @@ against the stock at the start of its cart (stored stock minus the accepted quan
 all earlier carts; lines of one cart do not see each other). The rule is a sequence, but
 only within a product, and most of a long sequence needs no line-by-line walk:
 
-1. Lines of known products are numbered globally in (product, cart order, line) order
+Products with at most ``chunk_lines`` lines are walked line by line directly (one pass
+per partition, products hashed across tasks). Larger products are split:
+
+1. Their lines are numbered globally in (product, cart order, line) order
    (range partitioned, so a product holding a third of all lines is spread over many
    tasks) and cut into chunks of whole carts, about ``chunk_lines`` lines each.
 2. Each chunk is summarised: smallest, largest and total candidate quantity (candidates
@@ -35,6 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ids import assign_dense_ids
+from tallyspark.functions.joins import broadcast_if_small
 from tallyspark.functions.numbers import parse_decimal_text
 from tallyspark.session import materialize
 
@@ -124,21 +128,31 @@ def _walk_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def _walk_summaries(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Classify one product's chunks from its current stock until the first mixed one."""
-    pdf = pdf.sort_values("_chunk")
-    stock = pdf["_s"].iloc[0]
-    rows = []
-    for chunk, low, high, total in zip(pdf["_chunk"], pdf["_min"], pdf["_max"], pdf["_tot"]):
-        if stock <= 0 or low is None or pd.isna(low) or stock < low:
-            rows.append((key[0], int(chunk), "reject", stock))
-        elif stock >= total + high:
-            rows.append((key[0], int(chunk), "accept", stock))
-            stock = stock - total
-        else:
-            rows.append((key[0], int(chunk), "mixed", stock))
-            break
-    return pd.DataFrame(rows, columns=["id_product", "_chunk", "_class", "_s_in"])
+def _walk_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Classify each product's chunks, in chunk order, until its first mixed chunk.
+
+    Rows arrive sorted by (product, chunk) with the product's current stock in ``_s``.
+    """
+    product = None
+    stock = None
+    stopped = False
+    for pdf in batches:
+        rows = []
+        for pid, chunk, low, high, total, start in zip(pdf["id_product"], pdf["_chunk"], pdf["_min"], pdf["_max"],
+                                                        pdf["_tot"], pdf["_s"]):
+            if pid != product:
+                product, stock, stopped = pid, start, False
+            if stopped:
+                continue
+            if stock <= 0 or low is None or pd.isna(low) or stock < low:
+                rows.append((pid, chunk, "reject", stock))
+            elif stock >= total + high:
+                rows.append((pid, chunk, "accept", stock))
+                stock = stock - total
+            else:
+                rows.append((pid, chunk, "mixed", stock))
+                stopped = True
+        yield pd.DataFrame(rows, columns=["id_product", "_chunk", "_class", "_s_in"])
 
 
 def checkout_in_time_order(lines: DataFrame, products: DataFrame, chunk_lines: int = CHUNK_LINES,
@@ -157,11 +171,34 @@ def checkout_in_time_order(lines: DataFrame, products: DataFrame, chunk_lines: i
     unknown = base.filter(F.col("_known").isNull()).select(
         "cart_id", "line_no", "id_product", "quantity", F.lit(None).cast("double").alias("stock_before"),
         F.lit("no_product").alias("status"))
-    known = (base.filter(F.col("_known").isNotNull())
-             .withColumn("_pre", _pre_status(F.col("quantity")))
-             .withColumn("_q", _exact(F.col("quantity")))
-             .withColumn("_s0", _exact(F.col("stock"))))
+    known = materialize(base.filter(F.col("_known").isNotNull())
+                        .withColumn("_pre", _pre_status(F.col("quantity")))
+                        .withColumn("_q", _exact(F.col("quantity")))
+                        .withColumn("_s0", _exact(F.col("stock"))))
 
+    # Products with more lines than one chunk are split; at most lines / chunk_lines
+    # products can be that large, so their ids are a small table.
+    sizes = known.groupBy("id_product").agg(F.count(F.lit(1)).alias("_n"))
+    big_ids = materialize(sizes.filter(F.col("_n") > chunk_lines).select("id_product"))
+    big_ids = broadcast_if_small(big_ids)
+    small = known.join(big_ids, "id_product", "left_anti")
+    parts = [unknown, _final(_walk(small.withColumn("_chunk", F.lit(0).cast("long"))
+                                   .withColumn("_start", F.col("_s0"))))]
+    if big_ids.limit(1).count() > 0:
+        parts.extend(_split_walk(known.join(big_ids, "id_product", "left_semi"), chunk_lines, max_rounds))
+    result = parts[0]
+    for more in parts[1:]:
+        result = result.unionByName(more)
+    return result
+
+
+def _final(walked: DataFrame) -> DataFrame:
+    return walked.select("cart_id", "line_no", "id_product", "quantity",
+                         F.col("_before").cast("double").alias("stock_before"), "status")
+
+
+def _split_walk(known: DataFrame, chunk_lines: int, max_rounds: int) -> list[DataFrame]:
+    """Statuses of the lines of products larger than one chunk (steps 1-4 above)."""
     # 1. Global order and chunks of whole carts.
     numbered = assign_dense_ids(known, ["id_product", "_cart_ts", "cart_id", "line_no"], "_g")
     starts = numbered.groupBy("id_product").agg(F.min("_g").alias("_p0"))
@@ -180,63 +217,53 @@ def checkout_in_time_order(lines: DataFrame, products: DataFrame, chunk_lines: i
     # 3. Walk the summaries; walk mixed chunks line by line, round by round.
     state = chunked.groupBy("id_product").agg(F.max("_s0").alias("_s")).withColumn("_from", F.lit(0).cast("long"))
     decided = []
-    walked = []
+    parts = []
     for _ in range(max_rounds):
         classes = materialize(
             summary.join(state, "id_product").filter(F.col("_chunk") >= F.col("_from"))
             .select("id_product", "_chunk", "_min", "_max", "_tot", "_s")
-            .groupBy("id_product").applyInPandas(_walk_summaries, _SUMMARY_SCHEMA))
+            .repartition("id_product").sortWithinPartitions("id_product", "_chunk")
+            .mapInPandas(_walk_summaries, _SUMMARY_SCHEMA))
         decided.append(classes.filter(F.col("_class") != "mixed"))
         mixed = classes.filter(F.col("_class") == "mixed").select("id_product", "_chunk", F.col("_s_in").alias("_start"))
         if mixed.limit(1).count() == 0:
             state = None
             break
         done = materialize(_walk(chunked.join(mixed, ["id_product", "_chunk"])))
-        walked.append(done)
+        parts.append(_final(done))
         used = (done.filter(F.col("status") == "ok").join(chunked.select("cart_id", "line_no", "id_product", "_q"),
                                                           ["cart_id", "line_no", "id_product"])
                 .groupBy("id_product", "_chunk").agg(F.sum("_q").alias("_used")))
-        state = (mixed.join(used, ["id_product", "_chunk"], "left")
-                 .select("id_product", (F.col("_start") - F.coalesce("_used", F.lit(0).cast(DECIMAL))).alias("_s"),
-                         (F.col("_chunk") + 1).alias("_from")))
-        state = materialize(state)
-
-    parts = [unknown]
+        state = materialize(mixed.join(used, ["id_product", "_chunk"], "left").select(
+            "id_product", (F.col("_start") - F.coalesce("_used", F.lit(0).cast(DECIMAL))).alias("_s"),
+            (F.col("_chunk") + 1).alias("_from")))
     if state is not None:
         # Rounds used up: walk each remaining tail as one run from its current stock.
         tail = (chunked.join(state, "id_product").filter(F.col("_chunk") >= F.col("_from"))
                 .withColumn("_start", F.col("_s")).withColumn("_chunk", F.lit(-1).cast("long"))
                 .drop("_s", "_from"))
-        walked.append(_walk(tail))
-    for done in walked:
-        parts.append(done.select("cart_id", "line_no", "id_product", "quantity",
-                                 F.col("_before").cast("double").alias("stock_before"), "status"))
+        parts.append(_final(_walk(tail)))
 
     # 4. Bulk labels for all-reject and all-accept chunks.
-    if decided:
-        labels = decided[0]
-        for more in decided[1:]:
-            labels = labels.unionByName(more)
-        labelled = chunked.join(labels, ["id_product", "_chunk"])
-        rejects = labelled.filter(F.col("_class") == "reject").select(
-            "cart_id", "line_no", "id_product", "quantity", F.col("_s_in").cast("double").alias("stock_before"),
-            F.coalesce("_pre", F.lit("over_stock")).alias("status"))
-        accepts = labelled.filter(F.col("_class") == "accept")
-        carts = (accepts.groupBy("id_product", "_chunk", "_cart_ts", "cart_id", "_s_in")
-                 .agg(F.coalesce(F.sum(F.when(cand, F.col("_q"))), F.lit(0).cast(DECIMAL)).alias("_ct")))
-        earlier = Window.partitionBy("id_product", "_chunk").orderBy("_cart_ts", "cart_id").rowsBetween(
-            Window.unboundedPreceding, -1)
-        carts = carts.withColumn(
-            "_cart_before", F.col("_s_in") - F.coalesce(F.sum("_ct").over(earlier), F.lit(0).cast(DECIMAL)))
-        accepted = accepts.join(carts.select("id_product", "_chunk", "cart_id", "_cart_before"),
-                                ["id_product", "_chunk", "cart_id"]).select(
-            "cart_id", "line_no", "id_product", "quantity", F.col("_cart_before").cast("double").alias("stock_before"),
-            F.coalesce("_pre", F.lit("ok")).alias("status"))
-        parts.extend([rejects, accepted])
-    result = parts[0]
-    for more in parts[1:]:
-        result = result.unionByName(more)
-    return result
+    labels = decided[0]
+    for more in decided[1:]:
+        labels = labels.unionByName(more)
+    labelled = chunked.join(labels, ["id_product", "_chunk"])
+    rejects = labelled.filter(F.col("_class") == "reject").select(
+        "cart_id", "line_no", "id_product", "quantity", F.col("_s_in").cast("double").alias("stock_before"),
+        F.coalesce("_pre", F.lit("over_stock")).alias("status"))
+    accepts = labelled.filter(F.col("_class") == "accept")
+    carts = (accepts.groupBy("id_product", "_chunk", "_cart_ts", "cart_id", "_s_in")
+             .agg(F.coalesce(F.sum(F.when(cand, F.col("_q"))), F.lit(0).cast(DECIMAL)).alias("_ct")))
+    earlier = Window.partitionBy("id_product", "_chunk").orderBy("_cart_ts", "cart_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carts = carts.withColumn(
+        "_cart_before", F.col("_s_in") - F.coalesce(F.sum("_ct").over(earlier), F.lit(0).cast(DECIMAL)))
+    accepted = accepts.join(carts.select("id_product", "_chunk", "cart_id", "_cart_before"),
+                            ["id_product", "_chunk", "cart_id"]).select(
+        "cart_id", "line_no", "id_product", "quantity", F.col("_cart_before").cast("double").alias("stock_before"),
+        F.coalesce("_pre", F.lit("ok")).alias("status"))
+    return parts + [rejects, accepted]
 
 
 def _walk(rows: DataFrame) -> DataFrame:
