@@ -9,4 +9,4 @@ Every report is a plain ``DataFrame -> DataFrame`` function in ``tallyspark.oper
 ``tallyspark.streaming`` keeps some of them current over arriving records.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
