@@ -50,6 +50,36 @@ def _run(stream: DataFrame, store: SnapshotStore, checkpoint: str, output_mode:
     query.awaitTermination()
 
 
+def _merge_batches(store: SnapshotStore, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The merged output of every batch so far, compacted for the next run.
+
+    Reads the compacted table and only the batch tables newer than the batch it covers,
+    merges them with ``merge`` and stores the result as the new compacted table, so a
+    long-running stream never re-reads its whole history.
+    """
+    spark = store.spark
+    current = store.current()
+    upto = store.read("compacted_upto").first()["upto"] if "compacted_upto" in current else -1
+    newer = sorted((int(name[len(BATCH_PREFIX):]), path) for name, path in current.items()
+                   if name.startswith(BATCH_PREFIX) and int(name[len(BATCH_PREFIX):]) > upto)
+    if not newer:
+        return store.read("compacted", schema)
+    parts = spark.read.schema(schema).parquet(*[path for _, path in newer])
+    if "compacted" in current:
+        parts = parts.unionByName(store.read("compacted", schema))
+    store.publish({"compacted": merge(parts).select(*schema.fieldNames()),
+                   "compacted_upto": spark.createDataFrame([(newer[-1][0],)], "upto long")})
+    return store.read("compacted", schema)
+
+
+def _latest(keys: list[str], fields: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge that keeps, per key, the fields of the row from the latest batch."""
+    def merge(df: DataFrame) -> DataFrame:
+        latest = df.groupBy(*keys).agg(F.max(F.struct("batch", *fields)).alias("_l"))
+        return latest.select(*keys, "_l.batch", *[F.col(f"_l.{f}").alias(f) for f in fields])
+    return merge
+
+
 def _publish_result(store: SnapshotStore, name: str, result: DataFrame) -> DataFrame:
     """Store the merged result of the batches read so far as table ``name`` and return it."""
     store.publish({name: result})
@@ -77,8 +107,11 @@ def daily_revenue_stream(spark: SparkSession, sale_items_path: str, receipts: Da
                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")))
 
     _run(feed, store, f"{root}/checkpoint", "append", per_day, on_batch)
-    parts = store.read_all(BATCH_PREFIX, DAILY_SCHEMA)
-    daily = parts.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
+    def add_up(parts: DataFrame) -> DataFrame:
+        return (parts.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
+                                         F.max("batch").alias("batch")))
+
+    daily = _merge_batches(store, DAILY_SCHEMA, add_up).select("day", "lines", "revenue")
     return _publish_result(store, "daily_revenue", daily).orderBy("day")
 
 
@@ -116,11 +149,10 @@ def cart_validation_stream(spark: SparkSession, cart_events_path: str, products:
         return checked.select("cart_id", "line_no", "id_product", "quantity", "status", "has_add", "removed")
 
     _run(state, store, f"{root}/checkpoint", "update", revalidate, on_batch)
-    versions = store.read_all(BATCH_PREFIX, CART_STATE_SCHEMA)
-    latest = versions.groupBy("cart_id", "line_no").agg(
-        F.max(F.struct("batch", "id_product", "quantity", "status", "has_add", "removed")).alias("_l"))
-    current = (latest.filter(F.col("_l.has_add") & ~F.col("_l.removed"))
-               .select("cart_id", "line_no", "_l.id_product", "_l.quantity", "_l.status"))
+    merge = _latest(["cart_id", "line_no"], ["id_product", "quantity", "status", "has_add", "removed"])
+    latest = _merge_batches(store, CART_STATE_SCHEMA, merge)
+    current = (latest.filter(F.col("has_add") & ~F.col("removed"))
+               .select("cart_id", "line_no", "id_product", "quantity", "status"))
     return _publish_result(store, "line_status", current)
 
 
@@ -150,9 +182,8 @@ def attempt_scoring_stream(spark: SparkSession, answers_path: str, logs: DataFra
         return batch.select("log_id", "position", F.col("_first.value").alias("value"))
 
     _run(state, store, f"{root}/checkpoint", "update", changed, on_batch)
-    versions = store.read_all(BATCH_PREFIX, COUNTED_SCHEMA)
-    counted = (versions.groupBy("log_id", "position").agg(F.max(F.struct("batch", "value")).alias("_l"))
-               .select("log_id", "position", F.col("_l.value").alias("value")))
+    counted = _merge_batches(store, COUNTED_SCHEMA, _latest(["log_id", "position"], ["value"])).select(
+        "log_id", "position", "value")
     progress = Q.progress_from_counted(logs, counted, questions)
     return _publish_result(store, "scores", Q.score_attempts(progress))
 
