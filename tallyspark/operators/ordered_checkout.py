@@ -201,7 +201,9 @@ def _split_walk(known: DataFrame, chunk_lines: int, max_rounds: int) -> list[Dat
     """Statuses of the lines of products larger than one chunk (steps 1-4 above)."""
     # 1. Global order and chunks of whole carts.
     numbered = assign_dense_ids(known, ["id_product", "_cart_ts", "cart_id", "line_no"], "_g")
-    starts = numbered.groupBy("id_product").agg(F.min("_g").alias("_p0"))
+    # One row per large product (at most lines / chunk_lines): broadcast, so joining it
+    # never routes a hot product's lines through one task.
+    starts = broadcast_if_small(materialize(numbered.groupBy("id_product").agg(F.min("_g").alias("_p0"))))
     cart_first = numbered.groupBy("id_product", "cart_id").agg(F.min("_g").alias("_c0"))
     chunked = materialize(
         numbered.join(starts, "id_product").join(cart_first, ["id_product", "cart_id"])
@@ -239,7 +241,7 @@ def _split_walk(known: DataFrame, chunk_lines: int, max_rounds: int) -> list[Dat
             (F.col("_chunk") + 1).alias("_from")))
     if state is not None:
         # Rounds used up: walk each remaining tail as one run from its current stock.
-        tail = (chunked.join(state, "id_product").filter(F.col("_chunk") >= F.col("_from"))
+        tail = (chunked.join(broadcast_if_small(state), "id_product").filter(F.col("_chunk") >= F.col("_from"))
                 .withColumn("_start", F.col("_s")).withColumn("_chunk", F.lit(-1).cast("long"))
                 .drop("_s", "_from"))
         parts.append(_final(_walk(tail)))
