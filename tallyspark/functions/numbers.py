@@ -11,9 +11,20 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _whitespace_class() -> str:
+    """A regex class of every character that counts as whitespace when trimming typed text
+    (the characters for which ``str.isspace`` holds: ASCII blanks, separators, no-break
+    and other Unicode spaces), built from that rule."""
+    codes = [c for c in range(0x3001) if chr(c).isspace()]
+    return "[" + "".join(f"\\x{{{c:x}}}" for c in codes) + "]"
+
+
+WHITESPACE = _whitespace_class()
+
+
 def strip_text(text: Column) -> Column:
-    """Text without leading and trailing whitespace (tabs and newlines included)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Text without leading and trailing whitespace (Unicode spaces included)."""
+    return F.regexp_replace(text, f"^{WHITESPACE}+|{WHITESPACE}+$", "")
 
 
 def parse_decimal_text(text: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.bands import ADVICE_BANDS, department_colour, risk_level
 from tallyspark.functions.ids import assign_dense_ids
 from tallyspark.functions.joins import broadcast_if_small
+from tallyspark.functions.numbers import strip_text
 
 DONE = "Done"
 
@@ -82,7 +83,7 @@ def add_questions(questions: DataFrame, new: DataFrame, first_id: int) -> tuple[
     question ids from ``first_id`` in ``row_no`` order. Returns (added, rejected).
     """
     names = (test_catalog(questions).select("test_id", "test_name"))
-    text = F.regexp_replace(F.col("quest_text"), r"^\s+|\s+$", "")
+    text = strip_text(F.col("quest_text"))
     tagged = (new.join(names, "test_name", "left")
               .withColumn("reason", F.when(text.isNull() | (text == ""), "empty_text")
                           .when(F.col("test_id").isNull(), "unknown_test")))
@@ -100,7 +101,7 @@ def add_tests(tests: DataFrame, names: DataFrame, first_id: int) -> DataFrame:
     """
     from tallyspark.operators.loading import get_or_create_dimension
 
-    clean = names.filter(F.regexp_replace("test_name", r"^\s+|\s+$", "") != "")
+    clean = names.filter(strip_text(F.col("test_name")) != "")
     grown, _ = get_or_create_dimension(tests, clean, "test_name", "id_test", "test_name", "row_no", first_id)
     return grown
 
