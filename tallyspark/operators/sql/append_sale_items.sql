@@ -6,9 +6,9 @@ adds AS (SELECT cart_id, line_no, id_product, quantity, ts,
 net AS (SELECT a.cart_id, a.line_no, a.id_product, a.quantity, a.ts FROM adds a
         WHERE a.rn = 1 AND NOT EXISTS (SELECT 1 FROM ev r WHERE r.action = 'remove'
                                        AND r.cart_id = a.cart_id AND r.line_no = a.line_no)),
-parsed AS (SELECT n.*, CASE WHEN regexp_matches(trim(n.quantity, E' \t\n\r\x0B\x0C'),
+parsed AS (SELECT n.*, CASE WHEN regexp_matches(regexp_replace(n.quantity, '^[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'),
                                                 '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
-                            THEN TRY_CAST(trim(n.quantity, E' \t\n\r\x0B\x0C') AS DOUBLE) END AS q
+                            THEN TRY_CAST(regexp_replace(n.quantity, '^[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS DOUBLE) END AS q
            FROM net n),
 checked AS (
     SELECT x.cart_id, x.line_no, x.id_product, x.ts,
