@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.session import materialize
@@ -15,8 +15,9 @@ from tallyspark.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``node``, ``component`` of every node in ``links(a, b)``: the smallest node reachable.
 
-    Each pass lets every node follow its smallest neighbour twice, then keeps only the
-    links between what is left, so the table shrinks quickly; all of it stays in shuffles.
+    Each pass lets every node follow its first neighbour twice, then keeps only the links
+    between what is left. First means smallest in the first, third... pass, which folds stars
+    at once, and first in a random order in the others, which folds chains by a constant share.
     An empty table gives an empty result; links of a node to itself and nulls are ignored.
     """
     def between(frame: DataFrame) -> DataFrame:
@@ -25,15 +26,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     links = between(links)
     members = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    first = True
+    passes = 0
     while not links.isEmpty():
+        def place(node: str) -> Column:
+            order = F.xxhash64(node, F.lit(passes)) if passes % 2 else F.col(node)
+            return F.struct(order.alias("order"), F.col(node).alias("id"))
+
         step = (links.unionAll(links.select("b", "a")).groupBy(F.col("a").alias("node"))
-                .agg(F.min("b").alias("parent"))
-                .select("node", F.least("node", "parent").alias("parent")))
+                .agg(F.min(place("b")).alias("other"))
+                .select("node", F.least(place("node"), "other")["id"].alias("parent")))
         up = step.select(F.col("node").alias("parent"), F.col("parent").alias("top"))
         step = materialize(step.join(up, "parent").select("node", "top"))
-        if first:
-            members, first = step.select("node", F.col("top").alias("component")), False
+        passes += 1
+        if passes == 1:
+            members = step.select("node", F.col("top").alias("component"))
         else:
             moved = step.select(F.col("node").alias("component"), "top")
             members = members.join(moved, "component", "left").select(
@@ -41,6 +47,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = between(links.join(step.select(F.col("node").alias("a"), F.col("top").alias("x")), "a")
                         .join(step.select(F.col("node").alias("b"), F.col("top").alias("y")), "b")
                         .select(F.col("x").alias("a"), F.col("y").alias("b")))
+    if passes > 1:
+        members = materialize(members)
+        smallest = members.groupBy("component").agg(F.min("node").alias("smallest"))
+        members = members.join(smallest, "component").select("node", F.col("smallest").alias("component"))
     return members
 
 
