@@ -12,10 +12,9 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
-    The check is a bounded count (it stops after ``max_rows + 1`` rows) of a side that is
-    usually a selective filter over a pushed-down scan, such as one day of receipts.
+    The check counts a side that is usually a selective filter over a pushed-down scan, such
+    as one day of receipts; each task counts its own rows.
     Beyond the bound the join is left to the planner (sort-merge, with a runtime bloom
     filter pruning the other side).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -109,7 +109,12 @@ def append_sale_items(checked: DataFrame, receipts: DataFrame, first_id: int) ->
 
 def decrement_stock(products: DataFrame, checked: DataFrame) -> DataFrame:
     """Products with the accepted quantities subtracted (no floor at zero)."""
-    sold = ok_lines(checked).groupBy("id_product").agg(F.sum("quantity").alias("_sold"))
+    return stock_after_sales(products, ok_lines(checked))
+
+
+def stock_after_sales(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Products with the quantities of ``lines`` (``id_product``, ``quantity``) subtracted."""
+    sold = lines.groupBy("id_product").agg(F.sum("quantity").alias("_sold"))
     return (products.join(sold, "id_product", "left")
             .select("id_product", "name_product", "price", "id_category",
                     (F.col("stock") - F.coalesce("_sold", F.lit(0.0))).alias("stock")))

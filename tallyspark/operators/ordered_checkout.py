@@ -59,8 +59,9 @@ def _exact(col):
     return clamped.cast(DECIMAL)
 
 
-def _pre_status(qty):
-    return F.when(qty.isNull(), "bad_quantity").when(qty <= 0, "non_positive")
+def _pre_status(qty, stock):
+    """What is decided before any sale: stock never rises, so more than the stored stock never fits."""
+    return F.when(qty.isNull(), "bad_quantity").when(qty <= 0, "non_positive").when(qty > stock, "over_stock")
 
 
 def _walk_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,7 +173,7 @@ def checkout_in_time_order(lines: DataFrame, products: DataFrame, chunk_lines: i
         "cart_id", "line_no", "id_product", "quantity", F.lit(None).cast("double").alias("stock_before"),
         F.lit("no_product").alias("status"))
     known = materialize(base.filter(F.col("_known").isNotNull())
-                        .withColumn("_pre", _pre_status(F.col("quantity")))
+                        .withColumn("_pre", _pre_status(F.col("quantity"), F.col("stock")))
                         .withColumn("_q", _exact(F.col("quantity")))
                         .withColumn("_s0", _exact(F.col("stock"))))
 

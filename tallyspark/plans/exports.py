@@ -4,6 +4,7 @@ data behind the printed assessment report."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,16 +58,12 @@ def daily_sales_report(spark: SparkSession, base_dir: str, day: dt.date | str =
 
     An empty day writes only the header and a 0.00 total.
     """
-    rows = S.daily_sales_report(lines(spark, base_dir, day)).cache()
+    rows = materialize(S.daily_sales_report(lines(spark, base_dir, day)))
     out = out_dir or job_dir(spark, "daily_sales_report", base_dir)
     store = SnapshotStore(spark, out)
-    name = f"report_{day}"
-    if not store.exists(name):
-        import uuid
-
-        path = f"{out}/text-{day}-{uuid.uuid4().hex[:8]}"
-        write_text(daily_sales_text(rows, day), ["part", "k", "name"], path)
-        store.publish({name: spark.createDataFrame([(path,)], "path string")})
+    path = f"{out}/text-{day}-{uuid.uuid4().hex[:8]}"
+    write_text(daily_sales_text(rows, day), ["part", "k", "name"], path)
+    store.publish({f"report_{day}": spark.createDataFrame([(path,)], "path string")})
     return rows
 
 
@@ -90,9 +87,13 @@ SECTION_TITLES = {
 }
 
 
+SEPARATOR = " | "
+
+
 def report_lines(df: DataFrame, section: int, title: str, width: int = 24) -> DataFrame:
     """Fixed-width text lines of one report: title, column header, one line per row.
 
+    Columns are parted by ``SEPARATOR``, which also ends a value longer than its column.
     Doubles print with two decimals; nulls print as empty cells.
     """
     cells = []
@@ -102,9 +103,9 @@ def report_lines(df: DataFrame, section: int, title: str, width: int = 24) -> Da
             col = format_2dp(col)
         cells.append(_cell(col, width, left=True))
     body = df.select(F.lit(section).alias("section"), F.monotonically_increasing_id().alias("_k"),
-                     F.concat(*cells).alias("text"))
+                     F.concat_ws(SEPARATOR, *cells).alias("text"))
     spark = df.sparkSession
-    header = "".join(f"{name:<{width}}" for name in df.columns)
+    header = SEPARATOR.join(f"{name:<{width}}" for name in df.columns)
     top = spark.range(2).select(F.lit(section).alias("section"), (F.col("id") - 2).alias("_k"),
                                 F.when(F.col("id") == 0, F.lit(title)).otherwise(F.lit(header)).alias("text"))
     return top.unionByName(body.select(F.col("section").cast("int"), "_k", "text"))
@@ -140,18 +141,15 @@ def academic_report_book(students: DataFrame, direction: DataFrame, levels: Data
 
 def academic_report_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the fourteen academic reports and write them as one fixed-width text report."""
-    import uuid
-
     # The loaded table feeds fourteen reports: materialise it once in the shared folder.
     students = materialize(academic.students(spark, base_dir))
     dims = [read_table(spark, base_dir, n) for n in ("direction", "level_of_education", "types_of_training")]
     book = materialize(academic_report_book(students, *dims))
     out = out_dir or job_dir(spark, "academic_report", base_dir)
     store = SnapshotStore(spark, out)
-    if not store.exists("report"):
-        path = f"{out}/text-{uuid.uuid4().hex[:8]}"
-        write_text(book, ["section", "line_key"], path)
-        store.publish({"report": spark.createDataFrame([(path,)], "path string")})
+    path = f"{out}/text-{uuid.uuid4().hex[:8]}"
+    write_text(book, ["section", "line_key"], path)
+    store.publish({"report": spark.createDataFrame([(path,)], "path string")})
     return book
 
 
@@ -166,8 +164,8 @@ def assessment_report_export(spark: SparkSession, base_dir: str, out_dir: str |
     named = results.select("id_log", "full_name", "total_points")
     out = out_dir or job_dir(spark, "assessment_report", base_dir)
     store = SnapshotStore(spark, out)
-    if not store.exists("named_scores") and results.limit(1).count() > 0:
-        scored = PA.scored(spark, base_dir)
+    scored = materialize(PA.scored(spark, base_dir))
+    if not scored.isEmpty():
         store.publish({
             "named_scores": named,
             "score_histogram": Q.score_histogram(scored),

@@ -31,10 +31,6 @@ ACADEMIC_TABLES = {
 LOOKUP_KEYS = {"direction": "id_direction", "level_of_education": "id_level", "types_of_training": "id_type"}
 
 
-def _is_empty(df: DataFrame) -> bool:
-    return df.limit(1).count() == 0
-
-
 # Academic load -------------------------------------------------------------------------
 
 def load_academic_sheets(spark: SparkSession, sheets: dict[str, DataFrame], store_root: str) -> dict[str, int]:
@@ -86,8 +82,7 @@ def rejected_student_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the student sheet rows the load does not take to a quarantine table and return it."""
     root = job_dir(spark, "student_quarantine", base_dir)
     store = SnapshotStore(spark, root)
-    if not store.exists("student_rejects"):
-        store.publish({"student_rejects": L.rejected_rows(read_table(spark, base_dir, "student"))})
+    store.publish({"student_rejects": L.rejected_rows(read_table(spark, base_dir, "student"))})
     return store.read("student_rejects")
 
 
@@ -97,10 +92,9 @@ def orphan_sale_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write sale lines with a missing receipt or product to a quarantine table and return it."""
     root = job_dir(spark, "sale_quarantine", base_dir)
     store = SnapshotStore(spark, root)
-    if not store.exists("orphan_sale_lines"):
-        rows = S.orphan_sale_lines(read_table(spark, base_dir, "sale_items"), read_table(spark, base_dir, "receipts"),
-                                   read_table(spark, base_dir, "products"))
-        store.publish({"orphan_sale_lines": rows})
+    rows = S.orphan_sale_lines(read_table(spark, base_dir, "sale_items"), read_table(spark, base_dir, "receipts"),
+                               read_table(spark, base_dir, "products"))
+    store.publish({"orphan_sale_lines": rows})
     return store.read("orphan_sale_lines")
 
 
@@ -118,35 +112,39 @@ def checkout(spark: SparkSession, cart_events: DataFrame, products: DataFrame, r
              sale_items: DataFrame, store_root: str, cashier: int = C.DEFAULT_CASHIER) -> int:
     """Batch checkout of every cart not yet checked out; returns the carts checked out.
 
-    Validates the carts' net lines against the store's current stock, gives each cart
+    ``products`` gives names, prices and the stock before any of the store's sales. Validates
+    the carts' net lines against the stock those sales left, gives each cart
     with an accepted line a receipt and each accepted line a sale line, subtracts the
     sold quantities, and quarantines rejected lines. All outputs are published in one
     commit. ``receipts`` and ``sale_items`` are the stored tables the new ids continue.
     """
     shared_dir(spark)
     store = SnapshotStore(spark, store_root)
-    if not store.exists("products"):
-        store.publish({"products": products}, ensure=CHECKOUT_TABLES)
-    current_products = store.read("products", T.PRODUCTS)
     done = store.read("checked_out_carts", T.CHECKED_OUT_CARTS)
     added_receipts = store.read("receipts_added", T.RECEIPTS)
     added_items = store.read("sale_items_added", T.SALE_ITEMS)
+    quarantined = store.read("rejected_cart_lines", T.CART_LINE_STATUS)
+    current_products = C.stock_after_sales(products, added_items)
 
     pending = cart_events.join(done.select("cart_id"), "cart_id", "left_anti")
     checked = materialize(C.validate_cart_lines(C.net_cart(pending), current_products))
     first_check = next_id(receipts.select("id_check").unionByName(added_receipts.select("id_check")), "id_check")
     carts = materialize(C.create_receipts(checked, first_check, cashier))
     n_carts = carts.count()
+    rejected = checked.filter(F.col("status") != "ok").select(*T.CART_LINE_STATUS.fieldNames())
+    rejected = materialize(rejected.join(quarantined.select("cart_id", "line_no"), ["cart_id", "line_no"], "left_anti")
+                           .select(*T.CART_LINE_STATUS.fieldNames()))
     if n_carts == 0:
+        updates = {} if rejected.isEmpty() else {"rejected_cart_lines": quarantined.unionByName(rejected)}
+        store.publish(updates, ensure=CHECKOUT_TABLES)
         return 0
     first_sale = next_id(sale_items.select("id_sale").unionByName(added_items.select("id_sale")), "id_sale")
     new_items = C.append_sale_items(checked, carts, first_sale)
-    rejected = checked.filter(F.col("status") != "ok").select(*T.CART_LINE_STATUS.fieldNames())
     store.publish({
         "receipts_added": added_receipts.unionByName(carts.select(*T.RECEIPTS.fieldNames())),
         "sale_items_added": added_items.unionByName(new_items),
         "checked_out_carts": done.unionByName(carts.select(*T.CHECKED_OUT_CARTS.fieldNames())),
-        "rejected_cart_lines": store.read("rejected_cart_lines", T.CART_LINE_STATUS).unionByName(rejected),
+        "rejected_cart_lines": quarantined.unionByName(rejected),
         "products": C.decrement_stock(current_products, checked),
     })
     return n_carts
@@ -175,8 +173,9 @@ def append_sale_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decrement_stock(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Products with stock after the checkout, as the new snapshot."""
-    return _checkout_store(spark, base_dir).read("products", T.PRODUCTS)
+    """Current products with the stock that all checkouts so far have left."""
+    sold = _checkout_store(spark, base_dir).read("sale_items_added", T.SALE_ITEMS)
+    return C.stock_after_sales(read_table(spark, base_dir, "products"), sold)
 
 
 def validate_cart_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,8 +184,7 @@ def validate_cart_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     store = SnapshotStore(spark, root)
     checked = C.cart_line_status(C.net_cart(read_table(spark, base_dir, "cart_events")),
                                  read_table(spark, base_dir, "products"))
-    if not store.exists("rejected_cart_lines"):
-        store.publish({"rejected_cart_lines": checked.filter(F.col("status") != "ok")})
+    store.publish({"rejected_cart_lines": checked.filter(F.col("status") != "ok")})
     return checked
 
 
@@ -233,7 +231,7 @@ def scoring_run(spark: SparkSession, logs: DataFrame, answers: DataFrame, questi
     fresh = assign_dense_ids(fresh, ["log_id"], "id_score", start=next_id(stored, "id_score"))
     count = fresh.count()
     if count == 0:
-        store.ensure(SCORING_TABLES)
+        store.publish({"attempt_progress": progress.select(*T.ATTEMPT_PROGRESS.fieldNames())}, ensure=SCORING_TABLES)
         return 0
     store.publish({
         "mental_scores": stored.unionByName(fresh.select(*T.MENTAL_SCORES.fieldNames())),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -70,13 +71,14 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one input folder, under the shared folder.
 
     The folder is tagged with the library version, so stores written under other rules
-    are never picked up again.
+    are never picked up again. Paths with a scheme are taken as they are.
     """
     import hashlib
 
     from tallyspark import __version__
 
-    tag = hashlib.sha1(f"{os.path.abspath(source)}|{__version__}".encode("utf-8")).hexdigest()[:12]
+    source = source.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", source) else os.path.abspath(source)
+    tag = hashlib.sha1(f"{source}|{__version__}".encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/{job}/{tag}"
 
 
