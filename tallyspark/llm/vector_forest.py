@@ -27,6 +27,9 @@ NEIGHBOURS = 20
 TREES = 8
 SAMPLE = 20_000
 LEAF_ROWS = 800
+#: Most leaves of a tree. A query visits a share of them and gets its best of each, so this
+#: keeps the rows of a query the same for any number of vectors.
+LEAVES = 16
 #: A leaf of a tree keeps at least this many vectors of the sample.
 LEAF_SAMPLE = 16
 BLOCK_ROWS = 10_000
@@ -69,9 +72,9 @@ class Forest:
 
 
 def fit_forest(sample: np.ndarray, rows: int, trees: int = TREES, seed: int = 5) -> Forest:
-    """Trees over a sample, deep enough for ``rows`` vectors as far as the sample allows."""
+    """Trees over a sample, with leaves for ``rows`` vectors as far as LEAVES and the sample allow."""
     rng = np.random.default_rng(seed)
-    leaves = min(rows / LEAF_ROWS, len(sample) / LEAF_SAMPLE)
+    leaves = min(rows / LEAF_ROWS, LEAVES, len(sample) / LEAF_SAMPLE)
     depth = max(0, int(np.ceil(np.log2(max(leaves, 1)))))
     inner = 2 ** depth - 1
     forest = Forest(np.zeros((trees, inner, sample.shape[1])), np.zeros((trees, inner)), depth)
