@@ -34,6 +34,12 @@ def parse_decimal_text(text: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
+def parse_integer_text(text: Column) -> Column:
+    """The 64-bit whole number typed in ``text``, or null when it is not one."""
+    trimmed = strip_text(text)
+    return F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("long"))
+
+
 def exact_sum(col: Column, scale: int = 10) -> Column:
     """Aggregate: the exact decimal sum of a double column (each value as printed)."""
     return F.sum(col.cast(f"decimal({18 + scale},{scale})"))

@@ -110,10 +110,10 @@ def resolve_attempts(requests: DataFrame, staff: DataFrame, questions: DataFrame
     """Turn attempt requests (``row_no, full_name, test_name, ts``) into ``emp_id, test_id``.
 
     A full name resolves to the smallest employee id holding it (the first namesake), a
-    test name to its test id. Requests naming an unknown person or test get nulls.
+    test name to the smallest test id holding it. Requests naming an unknown person or test get nulls.
     """
     people = resolve_staff_names(staff).select("full_name", F.col("id_emp").alias("emp_id"))
-    tests = test_catalog(questions).select("test_name", "test_id")
+    tests = test_catalog(questions).groupBy("test_name").agg(F.min("test_id").alias("test_id"))
     return (requests.join(people, "full_name", "left").join(tests, "test_name", "left")
             .select("row_no", "full_name", "test_name", "ts", "emp_id", "test_id"))
 
@@ -129,7 +129,7 @@ def log_attempts(resolved: DataFrame, questions: DataFrame, first_id: int) -> Da
     ok = (resolved.filter(F.col("emp_id").isNotNull() & F.col("test_id").isNotNull())
           .join(tests, "test_id", "left_semi"))
     return (assign_dense_ids(ok, ["row_no"], "id_log", start=first_id)
-            .select("id_log", "emp_id", "test_id", F.col("ts").alias("date_passed")))
+            .select("row_no", "id_log", "emp_id", "test_id", F.col("ts").alias("date_passed")))
 
 
 def open_attempts(logs: DataFrame, questions: DataFrame) -> DataFrame:
@@ -191,32 +191,17 @@ def advice_bands(spark: SparkSession, bands=ADVICE_BANDS) -> DataFrame:
     return spark.createDataFrame(list(bands), "id_rec long, min_score long, max_score long, advice_text string")
 
 
-# Largest number of integer scores the bands may cover for the point lookup.
-BAND_POINTS_MAX = 100_000
-
-
 def advice_for_scores(scores: DataFrame, bands: DataFrame) -> DataFrame:
     """Scores with the advice of the inclusive band holding them; null outside all bands.
 
-    The band table is a small parameter table. When its bands cover at most
-    :data:`BAND_POINTS_MAX` integer scores they are expanded to one row per score (lowest
-    ``id_rec`` wins where bands overlap) and joined by broadcast equality; wider bands
-    fall back to a broadcast range join resolved per (keyed) score row.
+    The lowest ``id_rec`` wins where bands overlap. The bands are a small parameter table: they
+    are looked up once per distinct score, and that result is joined back.
     """
-    width = bands.agg(F.sum(F.col("max_score") - F.col("min_score") + 1).alias("w")).first()["w"] or 0
-    if width <= BAND_POINTS_MAX:
-        points = (bands.select("id_rec", "advice_text",
-                               F.explode(F.sequence("min_score", "max_score")).alias("total_points"))
-                  .groupBy("total_points").agg(F.min(F.struct("id_rec", "advice_text")).alias("_b"))
-                  .select("total_points", F.col("_b.advice_text").alias("advice_text")))
-        return scores.join(F.broadcast(points), "total_points", "left")
-    b = bands.select("id_rec", "min_score", "max_score", "advice_text")
-    cond = (F.col("total_points") >= F.col("min_score")) & (F.col("total_points") <= F.col("max_score"))
-    matched = scores.join(broadcast_if_small(b), cond, "left")
-    keys = [c for c in scores.columns]
-    return (matched.groupBy(*keys)
-            .agg(F.min(F.when(F.col("id_rec").isNotNull(), F.struct("id_rec", "advice_text"))).alias("_b"))
-            .select(*keys, F.col("_b.advice_text").alias("advice_text")))
+    totals = scores.select("total_points").distinct()
+    held = F.col("total_points").between(F.col("min_score"), F.col("max_score"))
+    advice = (totals.join(bands, held).groupBy("total_points")
+              .agg(F.min_by("advice_text", "id_rec").alias("advice_text")))
+    return scores.join(advice, "total_points", "left")
 
 
 def assessment_results(scored: DataFrame, staff: DataFrame) -> DataFrame:
@@ -356,3 +341,50 @@ def test_completion_rates(progress: DataFrame) -> DataFrame:
             .withColumn("completion_rate", F.col("completed") / F.col("attempts"))
             .select("test_id", "test_name", "attempts", "completed", "completion_rate", "avg_percent")
             .orderBy("test_id"))
+
+
+def question_item_analysis(logs: DataFrame, answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """Mean answer of each question and its correlation with the rest of its test.
+
+    Only complete attempts count. The correlation is that of the counted value with the sum of
+    the attempt's other values; null when either never varies. The moments are exact whole
+    numbers, so a constant is recognised as one.
+    """
+    attempts = (logs.join(test_catalog(questions).select("test_id", "n_questions"), "test_id")
+                .select(F.col("id_log").alias("log_id"), "test_id", "n_questions"))
+    # An attempt has at most as many counted answers as its test has questions.
+    attempt = Window.partitionBy("log_id")
+    complete = (counted_answers(answers).join(attempts, "log_id")
+                .filter(F.col("position").between(1, F.col("n_questions")))
+                .withColumn("_n", F.count(F.lit(1)).over(attempt))
+                .withColumn("rest", F.sum("value").over(attempt) - F.col("value"))
+                .filter(F.col("_n") == F.col("n_questions")))
+
+    def total(col):
+        return F.sum(col.cast("decimal(18,0)"))
+
+    x, y = F.col("value"), F.col("rest")
+    sums = complete.groupBy("test_id", "position").agg(
+        F.count(F.lit(1)).alias("attempts"), F.avg("value").alias("avg_value"), total(x).alias("x"),
+        total(y).alias("y"), total(x * x).alias("xx"), total(y * y).alias("yy"), total(x * y).alias("xy"))
+
+    def spread(product, a, b):
+        return (F.col("attempts") * F.col(product) - F.col(a) * F.col(b)).cast("double")
+
+    varies = (spread("xx", "x", "x") > 0) & (spread("yy", "y", "y") > 0)
+    correlation = F.when(varies, spread("xy", "x", "y") / F.sqrt(spread("xx", "x", "x")) / F.sqrt(spread("yy", "y", "y")))
+    return (questions_for_test(questions).join(sums, ["test_id", "position"])
+            .select("id_quest", "test_id", "position", "attempts", "avg_value", correlation.alias("rest_correlation")))
+
+
+def risk_escalations(scored: DataFrame, staff: DataFrame) -> DataFrame:
+    """Scored attempts whose risk level is above that of the person's previous attempt at the test."""
+    earlier = Window.partitionBy("emp_id", "test_id").orderBy("date_passed", "log_id")
+    pairs = scored.withColumn("previous_points", F.lag("total_points").over(earlier))
+    risk, _ = risk_level(F.col("total_points"))
+    previous, _ = risk_level(F.col("previous_points"))
+    # More points never mean a lower level, so a different level with more points is a higher one.
+    rose = pairs.filter((F.col("total_points") > F.col("previous_points")) & (risk != previous))
+    return (rose.join(staff.select(F.col("id_emp").alias("emp_id"), "full_name"), "emp_id")
+            .select(F.col("log_id").alias("id_log"), "emp_id", "full_name", "test_id", "previous_points",
+                    previous.alias("previous_risk"), "total_points", risk.alias("risk")))

@@ -62,6 +62,13 @@ def validate_cart_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     return joined.withColumn("status", status).drop("_known")
 
 
+def validate_in_time_order(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Like :func:`validate_cart_lines`, each cart against the stock that earlier carts left."""
+    keys = ["cart_id", "line_no"]
+    return (checkout_in_time_order(lines, products).join(lines.select(*keys, "ts"), keys)
+            .join(products.select("id_product", "name_product", "price"), "id_product", "left"))
+
+
 def cart_line_status(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The public view of validation: one row per net line."""
     return validate_cart_lines(lines, products).select("cart_id", "line_no", "id_product", "quantity", "status")
@@ -100,11 +107,11 @@ def create_receipts(checked: DataFrame, first_id: int, cashier: int = DEFAULT_CA
 
 def append_sale_items(checked: DataFrame, receipts: DataFrame, first_id: int) -> DataFrame:
     """Sale lines of accepted cart lines under their new receipt ids; ids dense from
-    ``first_id`` by receipt id then line number. No price is stored."""
+    ``first_id`` by receipt id then line number. No price is stored; the cart line is."""
     lines = ok_lines(checked).select("cart_id", "line_no", "id_product", "quantity")
     with_check = lines.join(receipts.select("cart_id", "id_check"), "cart_id")
     numbered = assign_dense_ids(with_check, ["id_check", "line_no"], "id_sale", start=first_id)
-    return numbered.select("id_sale", "id_check", "id_product", "quantity")
+    return numbered.select("id_sale", "id_check", "id_product", "quantity", "cart_id", "line_no")
 
 
 def decrement_stock(products: DataFrame, checked: DataFrame) -> DataFrame:

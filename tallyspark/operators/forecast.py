@@ -17,8 +17,21 @@ from pyspark.sql import functions as F
 WEEK_WEIGHTS = (0.4, 0.3, 0.2, 0.1)
 
 
-def daily_quantities(lines: DataFrame) -> DataFrame:
-    """Quantity sold per product and day (returns net out)."""
+def history(receipts: DataFrame, as_of: dt.date, weeks: int = len(WEEK_WEIGHTS)) -> DataFrame:
+    """Receipts of the ``weeks`` weeks up to ``as_of``, as a range filter that reaches the scan."""
+    first, after = (F.lit(f"{as_of + dt.timedelta(days=d)} 00:00:00").cast("timestamp_ntz") for d in (1 - 7 * weeks, 1))
+    return receipts.filter((F.col("created_at") >= first) & (F.col("created_at") < after))
+
+
+def daily_quantities(sale_items: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Quantity sold per product and day (returns net out, re-sent lines count once).
+
+    The lines are summed per product and day where the receipt join left them, before they
+    meet the catalogue, so a product on a tenth of all lines sends one row per task and day.
+    """
+    days = receipts.select("id_check", F.to_date("created_at").alias("day"))
+    lines = (sale_items.select("id_sale", "id_check", "id_product", "quantity").join(days, "id_check")
+             .dropDuplicates(["id_check", "id_sale"]))
     return lines.groupBy("id_product", "day").agg(F.sum("quantity").alias("qty"))
 
 
@@ -44,6 +57,7 @@ def forecast_next_week(daily: DataFrame, products: DataFrame, as_of: dt.date,
             .orderBy(F.desc("forecast_qty"), "id_product"))
 
 
-def last_sale_day(lines: DataFrame) -> dt.date | None:
-    """The latest day with sales (a single value)."""
-    return lines.agg(F.max("day").alias("d")).first()["d"]
+def last_sale_day(sale_items: DataFrame, receipts: DataFrame) -> dt.date | None:
+    """The latest day with sale lines (a single value)."""
+    sold = receipts.join(sale_items.select("id_check"), "id_check", "left_semi")
+    return sold.agg(F.max(F.to_date("created_at")).alias("d")).first()["d"]

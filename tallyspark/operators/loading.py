@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
+
+from tallyspark.functions.numbers import parse_decimal_text, parse_integer_text
 
 STUDENT_KEY = "id_student"
 STUDENT_REQUIRED = ("id_student", "surname", "name", "average_score")
@@ -39,6 +42,19 @@ def first_valid_per_key(rows: DataFrame, key: str, order: str, columns: tuple[st
             .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
 
 
+def first_valid_sheet_rows(sheet: DataFrame, schema: StructType) -> DataFrame:
+    """Typed rows of a sheet read as text (``row_no, cells``): the first valid row per key.
+
+    ``schema`` names the cells by position, the key first, and ends with ``row_no``. A row is
+    valid when all its cells are filled and its number cells hold proper numbers.
+    """
+    names = schema.fieldNames()
+    parse = {LongType(): parse_integer_text, DoubleType(): parse_decimal_text}
+    cells = [parse.get(field.dataType, lambda text: F.nullif(text, F.lit("")))(F.get("cells", F.lit(i))).alias(field.name)
+             for i, field in enumerate(schema.fields[:-1])]
+    return first_valid_per_key(sheet.select(*cells, "row_no"), names[0], "row_no", tuple(names), tuple(names))
+
+
 def insert_or_ignore(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Stored rows win: incoming rows whose key is already stored are ignored."""
     fresh = incoming.join(stored.select(key), key, "left_anti")

@@ -4,11 +4,11 @@ A *sale line* is a ``sale_items`` row counted once per ``id_sale`` (re-sent copi
 identical), kept only when its receipt and its product exist. Its amount is the
 product's current price times the quantity (returns are negative quantities).
 
-Plan shape: lines are joined to receipts on ``id_check`` first; copies of one id share
-their receipt, so the de-duplication on ``(id_check, id_sale)`` reuses the join's
-partitioning and the fact table is shuffled once. Products are joined last, on
-``id_product``, and the join strategy is left to the planner's size estimate
-(broadcast when small, sort-merge with adaptive skew splitting for a hot product).
+Plan shape: lines are joined to products first (broadcast when small, else sort-merge with
+adaptive skew splitting for a hot product) and then to receipts on ``id_check``. Copies of one
+id share their receipt, so the de-duplication on ``(id_check, id_sale)`` and the figures per
+receipt reuse that join's partitioning: the fact table is shuffled once, or twice when
+products outgrow a broadcast.
 """
 
 from __future__ import annotations
@@ -39,10 +39,9 @@ def receipts_on(receipts: DataFrame, day: dt.date | str) -> DataFrame:
 def sale_lines(sale_items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
     """Valid sale lines with receipt time, cashier, product name, category and amount."""
     items = sale_items.select("id_sale", "id_check", "id_product", "quantity")
-    with_receipt = items.join(receipts.select("id_check", "created_at", "id_cashier"), "id_check")
-    unique = with_receipt.dropDuplicates(["id_check", "id_sale"])
-    priced = unique.join(products.select("id_product", "name_product", "price", "id_category"), "id_product")
-    return priced.select(
+    priced = items.join(products.select("id_product", "name_product", "price", "id_category"), "id_product")
+    with_receipt = priced.join(receipts.select("id_check", "created_at", "id_cashier"), "id_check")
+    return with_receipt.dropDuplicates(["id_check", "id_sale"]).select(
         "id_sale", "id_check", "id_product", "quantity", "created_at", "id_cashier", "name_product",
         "price", "id_category",
         F.to_date("created_at").alias("day"),

@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ids import assign_dense_ids
-from tallyspark.functions.numbers import parse_decimal_text, strip_text
-
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
-
-def _parse_int(text):
-    trimmed = strip_text(text)
-    return F.when(trimmed.rlike(INTEGER_TEXT), trimmed.try_cast("long"))
-
+from tallyspark.functions.numbers import parse_decimal_text, parse_integer_text, strip_text
 
 def add_products(products: DataFrame, raw: DataFrame, first_id: int) -> tuple[DataFrame, DataFrame]:
     """Add raw rows ``row_no, name, price, id_category, quantity`` (all text) as products.
@@ -26,7 +18,7 @@ def add_products(products: DataFrame, raw: DataFrame, first_id: int) -> tuple[Da
     """
     name = strip_text(F.col("name"))
     price = parse_decimal_text(F.col("price"))
-    category = _parse_int(F.col("id_category"))
+    category = parse_integer_text(F.col("id_category"))
     quantity = parse_decimal_text(F.col("quantity"))
     reason = (F.when(F.col("name").isNull() | (name == ""), "empty_name")
               .when(price.isNull(), "bad_price")
@@ -51,7 +43,7 @@ def restock(products: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, Data
     product add up. Returns (products with new stock, rejected rows with a reason).
     """
     parsed = deliveries.select("row_no", F.col("id_product").alias("id_text"), F.col("quantity").alias("qty_text"),
-                               _parse_int(F.col("id_product")).alias("id_product"),
+                               parse_integer_text(F.col("id_product")).alias("id_product"),
                                parse_decimal_text(F.col("quantity")).alias("qty"))
     known = parsed.join(products.select("id_product", F.lit(True).alias("_known")), "id_product", "left")
     reason = (F.when(F.col("id_product").isNull() | F.col("_known").isNull(), "unknown_product")
@@ -65,3 +57,50 @@ def restock(products: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, Data
     rejected = tagged.filter(F.col("reason").isNotNull()).select(
         "row_no", F.col("id_text").alias("id_product"), F.col("qty_text").alias("quantity"), "reason")
     return updated, rejected
+
+
+# Stock is added up in decimals of this type; quantities beyond it are added as doubles.
+EXACT = "decimal(27,12)"
+
+
+def new_products(entries: DataFrame, first_id: int) -> tuple[DataFrame, DataFrame]:
+    """Products of the ``new`` rows of warehouse entries, with their ``row_no``; and the rejected rows.
+
+    A row needs a name, which is kept as typed, a finite decimal price and quantity and a whole
+    category number. Ids are dense from ``first_id`` in ``row_no`` order.
+    """
+    typed = entries.filter("action = 'new'").select(
+        "row_no", "name_product", parse_decimal_text(F.col("price")).alias("price"),
+        parse_integer_text(F.col("id_category")).alias("id_category"),
+        parse_decimal_text(F.col("quantity")).alias("stock"))
+    reason = (F.when(F.coalesce("name_product", F.lit("")) == "", "empty_name")
+              .when(F.col("price").isNull(), "bad_price")
+              .when(F.col("id_category").isNull(), "bad_category")
+              .when(F.col("stock").isNull(), "bad_quantity"))
+    tagged = typed.withColumn("reason", reason)
+    added = assign_dense_ids(tagged.filter("reason is null"), ["row_no"], "id_product", start=first_id)
+    return (added.select("row_no", "id_product", "name_product", "price", "id_category", "stock"),
+            tagged.filter("reason is not null").select("row_no", "reason"))
+
+
+def checked_deliveries(entries: DataFrame, products: DataFrame) -> DataFrame:
+    """``delivery`` rows of warehouse entries: ``row_no, id_product, quantity`` and why a row is rejected."""
+    known = products.select("id_product", F.lit(True).alias("_known")).distinct()
+    return (entries.filter("action = 'delivery'")
+            .select("row_no", "id_product", parse_decimal_text(F.col("quantity")).alias("quantity"))
+            .join(known, "id_product", "left")
+            .select("row_no", "id_product", "quantity",
+                    F.when(F.col("_known").isNull(), "unknown_product")
+                    .when(F.col("quantity").isNull(), "bad_quantity").alias("reason")))
+
+
+def stock_after_deliveries(products: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Products with the delivered quantities added, in exact decimals."""
+    exact = F.col("quantity").try_cast(EXACT)
+    sums = deliveries.groupBy("id_product").agg(
+        F.when(F.count(exact) == F.count("quantity"), F.try_sum(exact)).alias("_exact"),
+        F.sum("quantity").alias("_sum"))
+    total = F.coalesce((F.col("stock").try_cast(EXACT) + F.col("_exact")).cast("double"),
+                       F.col("stock") + F.col("_sum"), F.col("stock"))
+    return (products.join(sums, "id_product", "left")
+            .select("id_product", "name_product", "price", "id_category", total.alias("stock")))

@@ -27,6 +27,15 @@ def results(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.assessment_results(scored(spark, base_dir), _t(spark, base_dir, "staff"))
 
 
+def question_item_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.question_item_analysis(_t(spark, base_dir, "test_logs"), _t(spark, base_dir, "answers"),
+                                    _t(spark, base_dir, "questions"))
+
+
+def risk_escalations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.risk_escalations(scored(spark, base_dir), _t(spark, base_dir, "staff"))
+
+
 def build_departments(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.build_departments(_t(spark, base_dir, "staff"))
 

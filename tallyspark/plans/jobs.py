@@ -7,10 +7,11 @@ with a store kept under the session's shared folder, and return its result.
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from tallyspark import schemas as T
 from tallyspark.functions.ids import assign_dense_ids, next_id
@@ -21,6 +22,7 @@ from tallyspark.operators import sales as S
 from tallyspark.plans.store import SnapshotStore
 from tallyspark.session import job_dir, materialize, shared_dir
 from tallyspark.sources.tables import read_table
+from tallyspark.sources.workbook import read_sheet_positional
 
 ACADEMIC_TABLES = {
     "student": T.STUDENT,
@@ -42,34 +44,50 @@ def load_academic_sheets(spark: SparkSession, sheets: dict[str, DataFrame], stor
     published when nothing is new.
     """
     store = SnapshotStore(spark, store_root)
-    updates: dict[str, DataFrame] = {}
-    added: dict[str, int] = {}
     sheet = sheets["student"]
     incoming = {"student": L.loaded_students(sheet)}
     for name, key in LOOKUP_KEYS.items():
         cols = tuple(ACADEMIC_TABLES[name].fieldNames())
-        incoming[name] = L.first_valid_per_key(sheets[name], key, key, cols, cols)
+        order = "sheet_row" if "sheet_row" in sheets[name].columns else key
+        incoming[name] = L.first_valid_per_key(sheets[name], key, order, cols, cols)
     fresh = {}
     for name, rows in incoming.items():
         key = "id_student" if name == "student" else LOOKUP_KEYS[name]
-        fresh[name] = rows.join(store.read(name, ACADEMIC_TABLES[name]).select(key), key, "left_anti")
+        stored = store.read(name, ACADEMIC_TABLES[name])
+        fresh[name] = rows.join(stored.select(key), key, "left_anti").select(*stored.columns)
     # One job counts the new rows of all four tables.
     tagged = None
     for name, rows in fresh.items():
         part = rows.select(F.lit(name).alias("table"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    counts = {r["table"]: r["n"] for r in tagged.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for name, count in counts.items():
-        key = "id_student" if name == "student" else LOOKUP_KEYS[name]
-        updates[name] = L.insert_or_ignore(store.read(name, ACADEMIC_TABLES[name]), incoming[name], key)
-        added[name] = count
-    if updates:
-        updates["student_rejects"] = L.rejected_rows(sheet)
+    added = {r["table"]: r["n"] for r in tagged.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rejects = {"student_rejects": L.rejected_rows(sheet)} if added else {}
     # The typed tables are created in the same commit when they do not exist yet.
-    store.publish(updates, ensure=ACADEMIC_TABLES)
+    store.publish(rejects, ensure=ACADEMIC_TABLES, append={name: fresh[name] for name in added})
     return added
 
 
+def load_academic_workbooks(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
+    """Load a folder of workbooks, one sheet per academic table; returns the stored students.
+
+    Columns are taken by position from row two. Of rows that repeat a key the first counts, by
+    file name, then row. Empty text and scores that are not finite count as empty cells.
+    """
+    place = F.struct("source_file", "sheet_row")
+    sheets = {}
+    for name, schema in ACADEMIC_TABLES.items():
+        rows = read_sheet_positional(spark, folder, name, schema).withColumn("sheet_row", place).drop("source_file")
+        for field in schema:
+            cell = F.col(field.name)
+            if field.dataType == StringType():
+                rows = rows.withColumn(field.name, F.nullif(cell, F.lit("")))
+            elif field.dataType == DoubleType():
+                rows = rows.withColumn(field.name, F.when(F.abs(cell) < float("inf"), cell))
+        sheets[name] = rows
+    load_academic_sheets(spark, sheets, store_root)
+    return SnapshotStore(spark, store_root).read("student", T.STUDENT)
+
+
 def load_student_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the academic load over a data folder's sheets and return the stored students."""
     root = job_dir(spark, "academic_store", base_dir)
@@ -102,21 +120,23 @@ def orphan_sale_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 CHECKOUT_TABLES = {
     "receipts_added": T.RECEIPTS,
-    "sale_items_added": T.SALE_ITEMS,
+    "sale_items_added": T.SOLD_CART_LINES,
     "checked_out_carts": T.CHECKED_OUT_CARTS,
     "rejected_cart_lines": T.CART_LINE_STATUS,
 }
 
 
 def checkout(spark: SparkSession, cart_events: DataFrame, products: DataFrame, receipts: DataFrame,
-             sale_items: DataFrame, store_root: str, cashier: int = C.DEFAULT_CASHIER) -> int:
+             sale_items: DataFrame, store_root: str, cashier: int = C.DEFAULT_CASHIER,
+             validate: Callable[[DataFrame, DataFrame], DataFrame] = C.validate_cart_lines) -> int:
     """Batch checkout of every cart not yet checked out; returns the carts checked out.
 
     ``products`` gives names, prices and the stock before any of the store's sales. Validates
     the carts' net lines against the stock those sales left, gives each cart
     with an accepted line a receipt and each accepted line a sale line, subtracts the
     sold quantities, and quarantines rejected lines. All outputs are published in one
-    commit. ``receipts`` and ``sale_items`` are the stored tables the new ids continue.
+    commit. ``validate`` gives the net lines their status: each against the stored stock, or
+    ``C.validate_in_time_order``. ``receipts`` and ``sale_items`` are the stored tables the new ids continue.
     """
     shared_dir(spark)
     store = SnapshotStore(spark, store_root)
@@ -127,7 +147,7 @@ def checkout(spark: SparkSession, cart_events: DataFrame, products: DataFrame, r
     current_products = C.stock_after_sales(products, added_items)
 
     pending = cart_events.join(done.select("cart_id"), "cart_id", "left_anti")
-    checked = materialize(C.validate_cart_lines(C.net_cart(pending), current_products))
+    checked = materialize(validate(C.net_cart(pending), current_products))
     first_check = next_id(receipts.select("id_check").unionByName(added_receipts.select("id_check")), "id_check")
     carts = materialize(C.create_receipts(checked, first_check, cashier))
     n_carts = carts.count()
@@ -135,17 +155,15 @@ def checkout(spark: SparkSession, cart_events: DataFrame, products: DataFrame, r
     rejected = materialize(rejected.join(quarantined.select("cart_id", "line_no"), ["cart_id", "line_no"], "left_anti")
                            .select(*T.CART_LINE_STATUS.fieldNames()))
     if n_carts == 0:
-        updates = {} if rejected.isEmpty() else {"rejected_cart_lines": quarantined.unionByName(rejected)}
-        store.publish(updates, ensure=CHECKOUT_TABLES)
+        store.publish({}, ensure=CHECKOUT_TABLES, append={} if rejected.isEmpty() else {"rejected_cart_lines": rejected})
         return 0
     first_sale = next_id(sale_items.select("id_sale").unionByName(added_items.select("id_sale")), "id_sale")
     new_items = C.append_sale_items(checked, carts, first_sale)
-    store.publish({
-        "receipts_added": added_receipts.unionByName(carts.select(*T.RECEIPTS.fieldNames())),
-        "sale_items_added": added_items.unionByName(new_items),
-        "checked_out_carts": done.unionByName(carts.select(*T.CHECKED_OUT_CARTS.fieldNames())),
-        "rejected_cart_lines": quarantined.unionByName(rejected),
-        "products": C.decrement_stock(current_products, checked),
+    store.publish({"products": C.decrement_stock(current_products, checked)}, append={
+        "receipts_added": carts.select(*T.RECEIPTS.fieldNames()),
+        "sale_items_added": new_items,
+        "checked_out_carts": carts.select(*T.CHECKED_OUT_CARTS.fieldNames()),
+        "rejected_cart_lines": rejected,
     })
     return n_carts
 
@@ -157,6 +175,17 @@ def _checkout_store(spark: SparkSession, base_dir: str) -> SnapshotStore:
     return SnapshotStore(spark, root)
 
 
+def checkout_time_order_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check out all carts in time order, each on the stock earlier carts left; the lines sold."""
+    root = job_dir(spark, "time_order_checkout_store", base_dir)
+    tables = [read_table(spark, base_dir, name) for name in ("cart_events", "products", "receipts", "sale_items")]
+    checkout(spark, *tables, root, validate=C.validate_in_time_order)
+    store = SnapshotStore(spark, root)
+    return (store.read("sale_items_added", T.SOLD_CART_LINES)
+            .join(store.read("receipts_added", T.RECEIPTS), "id_check")
+            .select("id_sale", "id_check", "cart_id", "line_no", "created_at", "id_cashier", "id_product", "quantity"))
+
+
 def checkout_carts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the batch checkout over a data folder and return the checked-out carts."""
     return _checkout_store(spark, base_dir).read("checked_out_carts", T.CHECKED_OUT_CARTS)
@@ -233,10 +262,8 @@ def scoring_run(spark: SparkSession, logs: DataFrame, answers: DataFrame, questi
     if count == 0:
         store.publish({"attempt_progress": progress.select(*T.ATTEMPT_PROGRESS.fieldNames())}, ensure=SCORING_TABLES)
         return 0
-    store.publish({
-        "mental_scores": stored.unionByName(fresh.select(*T.MENTAL_SCORES.fieldNames())),
-        "attempt_progress": progress.select(*T.ATTEMPT_PROGRESS.fieldNames()),
-    })
+    store.publish({"attempt_progress": progress.select(*T.ATTEMPT_PROGRESS.fieldNames())},
+                  append={"mental_scores": fresh.select(*T.MENTAL_SCORES.fieldNames())})
     return count
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.functions.ids import next_id
 from tallyspark.functions.joins import broadcast_if_small
+from tallyspark.operators import assortment as A
 from tallyspark.operators import forecast as Fc
 from tallyspark.operators import checkout as C
 from tallyspark.operators import sales as S
@@ -127,7 +128,8 @@ def create_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
 def append_sale_items(spark: SparkSession, base_dir: str) -> DataFrame:
     checked = checked_cart_lines(spark, base_dir)
     receipts = C.create_receipts(checked, _first_id(_t(spark, base_dir, "receipts"), "id_check"))
-    return C.append_sale_items(checked, receipts, _first_id(_t(spark, base_dir, "sale_items"), "id_sale"))
+    items = C.append_sale_items(checked, receipts, _first_id(_t(spark, base_dir, "sale_items"), "id_sale"))
+    return items.drop("cart_id", "line_no")
 
 
 def decrement_stock(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,13 +147,24 @@ def checkout_carts_in_time_order(spark: SparkSession, base_dir: str) -> DataFram
 
 def demand_forecast_by_product(spark: SparkSession, base_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Next-week quantity per product from the daily sales up to ``as_of`` (default: last sale day)."""
-    all_lines = lines(spark, base_dir)
-    as_of = as_of or Fc.last_sale_day(all_lines)
-    return Fc.forecast_next_week(Fc.daily_quantities(all_lines), _t(spark, base_dir, "products"), as_of)
+    items, receipts = _t(spark, base_dir, "sale_items"), _t(spark, base_dir, "receipts")
+    as_of = as_of or Fc.last_sale_day(items, receipts) or dt.date.today()
+    daily = Fc.daily_quantities(items, Fc.history(receipts, as_of))
+    return Fc.forecast_next_week(daily, _t(spark, base_dir, "products"), as_of)
+
+
+def product_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.product_abc_classes(*(_t(spark, base_dir, n) for n in ("sale_items", "receipts", "products")))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.products_bought_together(*(_t(spark, base_dir, n) for n in ("sale_items", "receipts", "products")))
 
 
 def returns_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.returns_by_product(lines(spark, base_dir))
+    # Copies of a line are identical, so returns can be picked at the scan.
+    returned = _t(spark, base_dir, "sale_items").filter("quantity < 0")
+    return S.returns_by_product(S.sale_lines(returned, _t(spark, base_dir, "receipts"), _t(spark, base_dir, "products")))
 
 
 def hourly_sales_profile(spark: SparkSession, base_dir: str) -> DataFrame:

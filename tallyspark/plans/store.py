@@ -1,7 +1,9 @@
 """A folder of versioned table snapshots that are published together or not at all.
 
 Each publish writes its tables under fresh folders, then appends one commit record that
-names them. Readers only follow commit records, so a job that dies half-way leaves
+names them. A table is replaced, or grows by the rows appended to it: those get a folder of
+their own, and readers read all folders of the table, so stored rows are never rewritten.
+Readers only follow commit records, so a job that dies half-way leaves
 unreferenced folders behind but never a half-updated store. Everything goes through
 Spark readers and writers, so the store works on any file system Spark can write.
 Concurrent publishers are not coordinated: run one writer per store.
@@ -18,14 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-_COMMIT_SCHEMA = "version long, table string, path string, committed_at timestamp_ntz"
+_COMMIT_SCHEMA = "version long, table string, path string, committed_at timestamp_ntz, appended boolean"
 
 
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._latest: dict[str, tuple[int, str]] | None = None
+        self._latest: dict[str, tuple[int, list[str]]] | None = None
 
     @property
     def _commits_path(self) -> str:
@@ -37,25 +39,28 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
-    def _load(self) -> dict[str, tuple[int, str]]:
-        """Latest (version, folder) of every table, read once per store object.
+    def _load(self) -> dict[str, tuple[int, list[str]]]:
+        """Latest version and folders of every table, read once per store object.
 
         The commit log is metadata (one row per table version), read with a single small
         job and refreshed after this object publishes.
         """
         if self._latest is None:
+            self._latest = {}
             commits = self._commits()
-            latest: dict[str, tuple[int, str]] = {}
             if commits is not None:
-                for row in commits.select("version", "table", "path").collect():
-                    if row["table"] not in latest or row["version"] > latest[row["table"]][0]:
-                        latest[row["table"]] = (row["version"], row["path"])
-            self._latest = latest
+                rows = commits.select("version", "table", "path", "appended").collect()
+                for row in sorted(rows, key=lambda r: r["version"]):
+                    self._note(row["version"], row["table"], row["path"], row["appended"])
         return self._latest
 
-    def current(self) -> dict[str, str]:
-        """Latest committed folder of every table."""
-        return {name: path for name, (_, path) in self._load().items()}
+    def _note(self, version: int, table: str, path: str, appended: bool | None) -> None:
+        earlier = self._latest[table][1] if appended and table in self._latest else []
+        self._latest[table] = (version, [*earlier, path])
+
+    def current(self) -> dict[str, list[str]]:
+        """Committed folders that make up every table."""
+        return {name: paths for name, (_, paths) in self._load().items()}
 
     def version(self) -> int:
         return max((v for v, _ in self._load().values()), default=0)
@@ -64,32 +69,36 @@ class SnapshotStore:
         return table in self.current()
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        path = self.current().get(table)
-        if path is None:
+        paths = self.current().get(table)
+        if paths is None:
             if schema is None:
                 raise KeyError(f"table {table!r} is not in the store {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
     def read_all(self, prefix: str, schema: StructType) -> DataFrame:
         """Union of the latest version of every table whose name starts with ``prefix``."""
-        paths = [path for name, path in sorted(self.current().items()) if name.startswith(prefix)]
+        paths = [path for name, folders in sorted(self.current().items()) if name.startswith(prefix)
+                 for path in folders]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def publish(self, tables: dict[str, DataFrame], ensure: dict[str, StructType] | None = None) -> int:
+    def publish(self, tables: dict[str, DataFrame], ensure: dict[str, StructType] | None = None,
+                append: dict[str, DataFrame] | None = None) -> int:
         """Write ``tables`` and commit them as the next version; returns that version.
 
+        The rows of ``append`` are added to their tables, which are created when missing.
         ``ensure`` names typed tables that must exist afterwards: those missing from the
         store and from ``tables`` are created empty in the same commit. The tables of one
         commit are written concurrently (one Spark job each).
         """
         have = self.current()
-        tables = dict(tables)
+        append = append or {}
+        tables = {**tables, **append}
         for name, schema in (ensure or {}).items():
             if name not in have and name not in tables:
                 tables[name] = self.spark.createDataFrame([], schema)
@@ -105,13 +114,12 @@ class SnapshotStore:
         with ThreadPoolExecutor(max_workers=min(4, len(tables))) as pool:
             list(pool.map(write, tables))
         stamp = dt.datetime.now().replace(microsecond=0)
-        records = [(version, name, paths[name], stamp) for name in tables]
+        records = [(version, name, paths[name], stamp, name in append) for name in tables]
         self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._commits_path)
         # Keep the cached commit list current instead of re-reading the growing log.
-        latest = self._load()
         for name in tables:
-            latest[name] = (version, paths[name])
+            self._note(version, name, paths[name], name in append)
         return version
 
     def ensure(self, schemas: dict[str, StructType]) -> None:

@@ -4,6 +4,7 @@ Reading with a declared schema skips footer inference and fails fast on drift.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -40,6 +41,7 @@ RECEIPTS = _schema(("id_check", LongType()), ("created_at", TimestampNTZType()),
 SALE_ITEMS = _schema(
     ("id_sale", LongType()), ("id_check", LongType()), ("id_product", LongType()), ("quantity", DoubleType()),
 )
+SOLD_CART_LINES = StructType([*SALE_ITEMS.fields, StructField("cart_id", LongType()), StructField("line_no", LongType())])
 CART_EVENTS = _schema(
     ("cart_id", LongType()), ("line_no", LongType()), ("action", StringType()),
     ("id_product", LongType()), ("quantity", StringType()), ("ts", TimestampNTZType()),
@@ -79,7 +81,40 @@ RECOMMENDATIONS = _schema(
     ("id_rec", LongType()), ("min_score", LongType()), ("max_score", LongType()), ("advice_text", StringType()),
 )
 
+
+# Typed-in entries that jobs take in
+ATTEMPT_REQUESTS = _schema(("row_no", LongType()), ("full_name", StringType()), ("test_name", StringType()),
+                           ("ts", TimestampNTZType()))
+LOGGED_REQUESTS = StructType([ATTEMPT_REQUESTS["row_no"], *TEST_LOGS.fields])
+QUESTION_ENTRIES = _schema(("row_no", LongType()), ("test_name", StringType()), ("quest_text", StringType()))
+TESTS = _schema(("test_id", LongType()), ("test_name", StringType()))
+NEW_QUESTIONS = StructType([QUESTION_ENTRIES["row_no"], *QUESTIONS.fields])
+WAREHOUSE_ENTRIES = _schema(
+    ("row_no", LongType()), ("action", StringType()), ("id_product", LongType()), ("name_product", StringType()),
+    ("price", StringType()), ("id_category", StringType()), ("quantity", StringType()),
+)
+NEW_PRODUCTS = StructType([WAREHOUSE_ENTRIES["row_no"], *PRODUCTS.fields])
+DELIVERIES = _schema(("row_no", LongType()), ("id_product", LongType()), ("quantity", DoubleType()))
+SHOP_WORKBOOK = StructType([StructField("row_no", LongType()), StructField("sheet", StringType()),
+                            StructField("cells", ArrayType(StringType()))])
+_ROW = ("row_no", LongType())
+# The sheets of a shop's workbook: the typed cells by position, the key first, then the row they came from.
+SHOP_SHEETS = {
+    "categories": _schema(("id_category", LongType()), ("name_category", StringType()), _ROW),
+    "jobs_titles": _schema(("id_job_title", LongType()), ("name_job_title", StringType()), _ROW),
+    "employees": _schema(("id_employee", LongType()), ("name", StringType()), ("surname", StringType()),
+                         ("id_job_title", LongType()), _ROW),
+    "products": _schema(("id_product", LongType()), ("name_product", StringType()), ("price", DoubleType()),
+                        ("id_category", LongType()), ("stock", DoubleType()), _ROW),
+    "receipts": _schema(("id_check", LongType()), ("created_at", StringType()), ("id_cashier", LongType()), _ROW),
+    "sale_items": StructType([*SALE_ITEMS.fields, StructField(*_ROW)]),
+}
+
 TABLES = {
+    "attempt_requests": ATTEMPT_REQUESTS,
+    "question_entries": QUESTION_ENTRIES,
+    "warehouse_entries": WAREHOUSE_ENTRIES,
+    "shop_workbook": SHOP_WORKBOOK,
     "student": STUDENT_SHEET,
     "direction": DIRECTION,
     "level_of_education": LEVEL_OF_EDUCATION,

@@ -60,11 +60,11 @@ def _merge_batches(store: SnapshotStore, schema: StructType, merge: Callable[[Da
     spark = store.spark
     current = store.current()
     upto = store.read("compacted_upto").first()["upto"] if "compacted_upto" in current else -1
-    newer = sorted((int(name[len(BATCH_PREFIX):]), path) for name, path in current.items()
+    newer = sorted((int(name[len(BATCH_PREFIX):]), paths) for name, paths in current.items()
                    if name.startswith(BATCH_PREFIX) and int(name[len(BATCH_PREFIX):]) > upto)
     if not newer:
         return store.read("compacted", schema)
-    parts = spark.read.schema(schema).parquet(*[path for _, path in newer])
+    parts = spark.read.schema(schema).parquet(*[path for _, paths in newer for path in paths])
     if "compacted" in current:
         parts = parts.unionByName(store.read("compacted", schema))
     store.publish({"compacted": merge(parts).select(*schema.fieldNames()),

@@ -17,9 +17,10 @@ from tallyspark.sources.tables import read_table
 def test_forecast_matches_a_plain_recount(spark, sf001):
     t = {n: read_table(spark, sf001, n) for n in ["sale_items", "receipts", "products"]}
     lines = S.sale_lines(t["sale_items"], t["receipts"], t["products"])
-    as_of = Fc.last_sale_day(lines)
+    as_of = Fc.last_sale_day(t["sale_items"], t["receipts"])
+    daily = Fc.daily_quantities(t["sale_items"], Fc.history(t["receipts"], as_of))
     got = {r["id_product"]: (r["forecast_qty"], r["last_week_qty"])
-           for r in Fc.forecast_next_week(Fc.daily_quantities(lines), t["products"], as_of).collect()}
+           for r in Fc.forecast_next_week(daily, t["products"], as_of).collect()}
     want = {r["id_product"]: [0.0, 0.0, 0.0, 0.0] for r in t["products"].collect()}
     for r in lines.select("id_product", "day", "quantity").collect():
         age = (as_of - r["day"]).days

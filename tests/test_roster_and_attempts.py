@@ -38,7 +38,7 @@ def test_requests_resolve_to_the_first_namesake_and_open_only_tests_with_questio
     got = sorted((r["row_no"], r["emp_id"], r["test_id"]) for r in resolved.collect())
     assert got == [(1, 2, 1), (2, None, 1), (3, 3, None), (4, 3, 1)]
     logs = sorted(tuple(r) for r in Q.log_attempts(resolved, questions, 10).collect())
-    assert logs == [(10, 2, 1, ts), (11, 3, 1, ts)]
+    assert logs == [(1, 10, 2, 1, ts), (4, 11, 3, 1, ts)]
 
 
 def test_role_views_are_projections(spark):
