@@ -5,47 +5,74 @@ over the leading tokens to a template, in which fields with digits are variable.
 have two templates, each with one half of the rest left open, so that a changing name or
 title doesn't hide the boilerplate around it.
 
-A template is boilerplate when it recurs in several documents between different lines. Lines
-that recur together with their neighbours belong to copied documents, which are a matter
-for near-duplicate removal. The document with the smallest id keeps its lines, so nothing
-is lost from the corpus altogether.
+A template is boilerplate when it recurs in several texts between different surroundings.
+Boilerplate often has many lines, so the surroundings of a line are the nearest lines before
+and after it that don't recur; blank lines don't count. Equal texts count as one. Texts with
+hardly a line of their own are copies of each other, which are a matter for near-duplicate
+removal: they don't make a line boilerplate, but lose it when other texts do. The document
+with the smallest id keeps its lines, so nothing is lost from the corpus altogether.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.session import materialize
 
 LEADING_TOKENS = 4
 MIN_DOCUMENTS = 5
-#: Of a template's lines, the share that must stand between lines of their own.
-MIN_CONTEXTS = 0.5
+#: Texts that share all but this part of themselves agree to 0.75, as near duplicates do.
+MIN_OWN_SHARE = 1 / 7
 
 
 def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``line`` (from 0), ``template`` and ``around`` (a hash of
-    the lines before and after it).
+    """One row per line that isn't blank, with its one or two templates ``first`` and ``second``.
 
-    Lines with fewer tokens than the tree has levels have no template.
+    ``copy`` is a hash of the whole text, ``line`` the line's place in it and ``place`` the
+    same without blank lines, ``share`` the line's part of the text; ``before`` and ``after``
+    are hashes of the lines next to it. Lines with fewer tokens than the tree has levels have
+    no template.
     """
     lines = F.split(text_col, "\n")
     depth = F.lit(LEADING_TOKENS)
+    filled = F.filter(F.transform(lines, lambda own, k: F.struct(k.alias("line"), own.alias("own"))),
+                      lambda line: line["own"].rlike(r"\S"))
     rows = (docs.where(F.col(id_col).isNotNull())
-            .select(F.col(id_col).alias("doc_id"), F.posexplode(F.arrays_zip(
-                lines.alias("own"), F.slice(lines, F.lit(2), F.size(lines)).alias("after"),
-                F.concat(F.array(F.lit("")), lines).alias("before"))).alias("line", "three"))
-            .where("three.own is not null")
-            .select("doc_id", "line", F.xxhash64("three.before", "three.after").alias("around"),
-                    F.split(F.trim(F.regexp_replace("three.own", r"\S*\d\S*", "<*>")), r"\s+").alias("tokens"))
+            .select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("copy"), filled.alias("filled"),
+                    (F.octet_length(text_col) - F.size(lines) + 1).alias("bytes"))
+            .select("doc_id", "copy", "bytes", F.posexplode(F.arrays_zip(
+                F.col("filled"), F.slice("filled.own", F.lit(2), F.size("filled")).alias("after"),
+                F.concat(F.array(F.lit("")), F.col("filled.own")).alias("before"))).alias("place", "three"))
+            .where("three.filled is not null")
+            .select("doc_id", "copy", "place", F.col("three.filled.line").alias("line"),
+                    (F.octet_length("three.filled.own") / F.col("bytes")).alias("share"),
+                    F.hash("three.before").alias("before"), F.hash("three.after").alias("after"),
+                    F.split(F.trim(F.regexp_replace("three.filled.own", r"\S*\d\S*", "<*>")), r"\s+").alias("tokens"))
             .withColumn("n", F.size("tokens")).where(F.col("n") >= depth))
     lead = F.slice("tokens", F.lit(1), depth)
     half = F.floor((F.col("n") - depth) / 2).cast("int")
-    keys = F.when(F.col("n") <= 2 * LEADING_TOKENS, F.array(F.xxhash64("tokens"))).otherwise(F.array(
-        F.xxhash64("n", lead, F.slice("tokens", depth + 1, half), F.lit("first")),
-        F.xxhash64("n", lead, F.slice("tokens", depth + half + 1, F.col("n")), F.lit("second"))))
-    return rows.select("doc_id", "line", "around", F.explode(keys).alias("template"))
+    long = F.col("n") > 2 * LEADING_TOKENS
+    return rows.select(
+        "doc_id", "copy", "place", "line", "share", "before", "after",
+        F.when(long, F.xxhash64("n", lead, F.slice("tokens", depth + 1, half), F.lit("first")))
+        .otherwise(F.xxhash64("tokens")).alias("first"),
+        F.when(long, F.xxhash64("n", lead, F.slice("tokens", depth + half + 1, F.col("n")), F.lit("second"))).alias("second"))
+
+
+def _surroundings(recurring: DataFrame) -> DataFrame:
+    """``template``, ``before``, ``after``: the lines around the runs of recurring lines that
+    hold the template, in texts with enough lines of their own."""
+    text = Window.partitionBy("copy")
+    run = Window.partitionBy("copy", "run").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (recurring.groupBy("copy", "place").agg(
+                F.min("template").alias("low"), F.max("template").alias("high"),
+                *(F.min(name).alias(name) for name in ("share", "before", "after")))
+            .withColumn("run", F.col("place") - F.row_number().over(text.orderBy("place")))
+            .withColumn("shared", F.sum("share").over(text))
+            .withColumn("before", F.first("before").over(run)).withColumn("after", F.last("after").over(run))
+            .where(1 - F.col("shared") >= MIN_OWN_SHARE)
+            .select(F.explode(F.array("low", "high")).alias("template"), "before", "after").distinct())
 
 
 def drop_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -56,17 +83,18 @@ def drop_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     same lines and count as one document. A text may end up empty.
     """
     lines = materialize(line_templates(docs, id_col, text_col))
+    lines = lines.withColumn("template", F.explode(F.array("first", "second"))).where("template is not null").drop("first", "second")
     often = lines.groupBy("template").agg(
-        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+        F.count(F.lit(1)).alias("n"), F.min("copy").alias("low"), F.max("copy").alias("high")
     ).where((F.col("n") >= min_documents) & (F.col("low") < F.col("high"))).select("template")
-    recurring = lines.join(often, "template")
-    boilerplate = (recurring.groupBy("template", "around", "doc_id").agg(F.count(F.lit(1)).alias("n"))
-                   .groupBy("template", "around").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first"))
-                   .groupBy("template").agg(F.count(F.lit(1)).alias("contexts"), F.sum("documents").alias("documents"),
-                                            F.min("first").alias("first"))
-                   .where((F.col("contexts") >= min_documents)
-                          & (F.col("contexts") >= MIN_CONTEXTS * F.col("documents"))).select("template", "first"))
-    dropped = (lines.join(boilerplate, "template").where("doc_id <> first")
+    often = materialize(lines.join(often, "template"))
+    known = (often.groupBy("template", "copy").agg(F.min("doc_id").alias("keeper"))
+             .groupBy("template").agg(F.count(F.lit(1)).alias("texts"), F.min("keeper").alias("keeper"))
+             .where(F.col("texts") >= min_documents).select("template", "keeper"))
+    recurring = often.join(known, "template")
+    boilerplate = (_surroundings(recurring).groupBy("template").agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") >= min_documents).select("template"))
+    dropped = (recurring.join(boilerplate, "template").where("doc_id <> keeper")
                .groupBy(F.col("doc_id").alias("_own_id")).agg(F.collect_set("line").alias("_dropped")))
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, k: ~F.array_contains("_dropped", k)), "\n")
     return (docs.join(dropped, F.col(id_col) == F.col("_own_id"), "left")

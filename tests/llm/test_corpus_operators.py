@@ -114,6 +114,19 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert all(kept[k] == copies[k] for k in copies) and kept[40] is None and kept[41] == ""
 
 
+def test_boilerplate_of_many_lines_goes_despite_blank_lines_and_copies(spark):
+    notice = [" ".join(_words(9, s)) for s in (200, 201, 202)]
+    own = {k: " ".join(_words(40, k)) for k in range(8)}
+    texts = {k: "\n".join([own[k], "", notice[0], "", *notice[1:]]) for k in own}
+    article = [" ".join(_words(12, s)) for s in range(300, 320)]
+    copies = {k: "\n".join([*article, notice[0]]) for k in range(20, 60)}
+    edited = {k: "\n".join([*article[:k - 60], " ".join(_words(12, k)), *article[k - 59:], notice[0]]) for k in range(61, 75)}
+    out = line_templates.drop_boilerplate_lines(_docs(spark, texts | copies | edited)).collect()
+    kept = {r["doc_id"]: r["text"] for r in out}
+    assert kept[0] == texts[0] and all(kept[k].split("\n") == [own[k], "", ""] for k in range(1, 8))
+    assert all(kept[k] == text.rpartition("\n")[0] for k, text in (copies | edited).items())
+
+
 def test_preferences_share_the_common_turns(spark):
     schema = "conv_id long, turn long, role string, text string"
     chosen = spark.createDataFrame([(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "More"), (2, 0, "user", None)], schema)
