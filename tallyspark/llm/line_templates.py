@@ -3,7 +3,9 @@
 Lines are parsed as log parsers do: a tree of fixed depth leads from the number of tokens
 over the leading tokens to a template, in which fields with digits are variable. Long lines
 have two templates, each with one half of the rest left open, so that a changing name or
-title doesn't hide the boilerplate around it.
+title doesn't hide the boilerplate around it. Lines shorter than the tree is deep have all
+their tokens as their template, if any is a word: braces, rules and lone numbers recur
+everywhere without being boilerplate.
 
 A template is boilerplate when it recurs in several texts between different surroundings.
 Boilerplate often has many lines, so the surroundings of a line are the nearest lines before
@@ -31,8 +33,7 @@ def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``copy`` is a hash of the whole text, ``line`` the line's place in it and ``place`` the
     same without blank lines, ``share`` the line's part of the text; ``before`` and ``after``
-    are hashes of the lines next to it. Lines with fewer tokens than the tree has levels have
-    no template.
+    are hashes of the lines next to it.
     """
     lines = F.split(text_col, "\n")
     depth = F.lit(LEADING_TOKENS)
@@ -48,10 +49,11 @@ def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .select("doc_id", "copy", "place", F.col("three.filled.line").alias("line"),
                     (F.octet_length("three.filled.own") / F.col("bytes")).alias("share"),
                     F.hash("three.before").alias("before"), F.hash("three.after").alias("after"),
-                    F.split(F.trim(F.regexp_replace("three.filled.own", r"\S*\d\S*", "<*>")), r"\s+").alias("tokens"))
-            .withColumn("n", F.size("tokens")).where(F.col("n") >= depth))
+                    F.trim(F.regexp_replace("three.filled.own", r"\S*\d\S*", "<*>")).alias("fixed"))
+            .withColumn("tokens", F.split("fixed", r"\s+")).withColumn("n", F.size("tokens"))
+            .where((F.col("n") >= depth) | F.col("fixed").rlike(r"\p{L}")))
     lead = F.slice("tokens", F.lit(1), depth)
-    half = F.floor((F.col("n") - depth) / 2).cast("int")
+    half = F.greatest(F.floor((F.col("n") - depth) / 2).cast("int"), F.lit(0))
     long = F.col("n") > 2 * LEADING_TOKENS
     return rows.select(
         "doc_id", "copy", "place", "line", "share", "before", "after",

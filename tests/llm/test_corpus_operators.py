@@ -127,6 +127,13 @@ def test_boilerplate_of_many_lines_goes_despite_blank_lines_and_copies(spark):
     assert all(kept[k] == text.rpartition("\n")[0] for k, text in (copies | edited).items())
 
 
+def test_short_boilerplate_lines_go_unless_they_hold_no_word(spark):
+    texts = {k: "\n".join([" ".join(_words(30, k)), "Rights reserved.", " ".join(_words(30, k + 50)), "}", "17"]) for k in range(8)}
+    kept = {r["doc_id"]: r["text"].split("\n") for r in line_templates.drop_boilerplate_lines(_docs(spark, texts)).collect()}
+    for k, text in texts.items():
+        assert kept[k] == [line for line in text.split("\n") if k == 0 or line != "Rights reserved."]
+
+
 def test_preferences_share_the_common_turns(spark):
     schema = "conv_id long, turn long, role string, text string"
     chosen = spark.createDataFrame([(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "More"), (2, 0, "user", None)], schema)
