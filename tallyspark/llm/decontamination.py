@@ -7,6 +7,9 @@ Fingerprints are cut into three blocks: two that differ in at most 8 bits differ
 them. Every such candidate is compared word for word: five-word shingles, weighted by how
 few items share them, must agree to 0.75 or more.
 
+Edits can change too many bits of such a window in a passage that still agrees to 0.75. They
+leave some run of words intact, so short windows are looked up too, for equal fingerprints.
+
 Windows of a document stand on a grid, and an item is entered at every offset of that grid, so
 that one of its windows always lines up. The items are a query set: they are sent to the
 tasks in passes of a fixed size, and documents are never shuffled.
@@ -54,25 +57,37 @@ def _bit_totals(words: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _near_keys(width: int) -> np.ndarray:
-    """All patterns of up to RADIUS // len(BLOCKS) set bits."""
-    most = RADIUS // len(BLOCKS)
+def _intact_words(n: int) -> int:
+    """Words in a row that every passage similar to an item of ``n`` words has in common with it.
+
+    Up to a third of the item's shingles can be new ones, which weigh most, and each edit
+    inside the item makes four or more.
+    """
+    shingles = n - SHINGLE_WORDS + 1
+    new = shingles // 3
+    return -(-(shingles - new) // (new // (SHINGLE_WORDS - 1) + 1)) + SHINGLE_WORDS - 1
+
+
+def _near_keys(width: int, radius: int) -> np.ndarray:
+    """All patterns of up to ``radius`` // len(BLOCKS) set bits."""
+    most = radius // len(BLOCKS)
     return np.array([sum(1 << b for b in bits) for n in range(most + 1) for bits in combinations(range(width), n)], dtype=np.uint64)
 
 
 class _Index:
     """Fingerprints of the items' windows of one size, by every key within the radius."""
 
-    def __init__(self, prints: np.ndarray, item: np.ndarray, offset: np.ndarray):
-        self.prints, self.item, self.offset = prints, item, offset
+    def __init__(self, prints: np.ndarray, item: np.ndarray, offset: np.ndarray, radius: int):
+        self.prints, self.item, self.offset, self.radius = prints, item, offset, radius
         self.blocks = []
-        for low, width in BLOCKS:
+        for low, width in BLOCKS if radius else BLOCKS[:1]:
+            near = _near_keys(width, radius)
             own = (prints >> np.uint64(low)) & np.uint64((1 << width) - 1)
-            keys = (own[:, None] ^ _near_keys(width)[None, :]).ravel().astype(np.int64)
+            keys = (own[:, None] ^ near[None, :]).ravel().astype(np.int64)
             order = np.argsort(keys, kind="stable")
             known = np.zeros(1 << width, dtype=bool)
             known[keys] = True
-            self.blocks.append((low, width, known, keys[order], order // len(_near_keys(width))))
+            self.blocks.append((low, width, known, keys[order], order // len(near)))
 
     def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``prints`` and in the index of all pairs within the radius."""
@@ -84,7 +99,7 @@ class _Index:
             n = last - first
             window = np.repeat(some, n)
             entry = owner[np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-            close = np.bitwise_count(prints[window] ^ self.prints[entry]) <= RADIUS
+            close = np.bitwise_count(prints[window] ^ self.prints[entry]) <= self.radius
             found.append((window[close], entry[close]))
         return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
 
@@ -102,17 +117,19 @@ class ItemFinder:
         self.weights = dict(zip(values.tolist(), np.log1p(len(items) / uses).tolist()))
         self.other_weight = float(np.log1p(len(items)))
         self.short = {int(s[0]): k for k, s in enumerate(self.sets) if 0 < self.sizes[k] < SHINGLE_WORDS}
-        entries: dict[int, list[tuple[int, int]]] = {}
+        entries: dict[tuple[int, int], list[tuple[int, int]]] = {}
         for k, n in enumerate(self.sizes):
             fitting = [w for w in WINDOWS if w + _stride(w) - 1 <= n]
             if fitting:
                 w = fitting[-1]
                 starts = {*range(_stride(w)), *range(n - w - _stride(w) + 1, n - w + 1)}
-                entries.setdefault(w, []).extend((k, s) for s in sorted(starts))
+                entries.setdefault((w, RADIUS), []).extend((k, s) for s in sorted(starts))
+                short = max(v for v in WINDOWS if v + _stride(v) - 1 <= _intact_words(int(n)))
+                entries.setdefault((short, 0), []).extend((k, s) for s in range(n - short + 1))
         self.indexes = {}
-        for w, own in entries.items():
+        for (w, radius), own in entries.items():
             item, offset = np.array(own).T
-            self.indexes[w] = _Index(_fingerprints(words, w, bounds[item] + offset), item, offset)
+            self.indexes.setdefault(w, []).append(_Index(_fingerprints(words, w, bounds[item] + offset), item, offset, radius))
 
     def similarity(self, item: int, shingles: np.ndarray) -> float:
         """Weighted share of common shingles of an item and a passage."""
@@ -133,16 +150,18 @@ class ItemFinder:
         for low in range(0, len(words) if self.indexes else 0, WORDS_AT_ONCE):
             part = words[low:low + WORDS_AT_ONCE + overlap]
             totals = _bit_totals(part)
-            for w, index in self.indexes.items():
+            for w, indexes in self.indexes.items():
                 starts = np.arange(-low % _stride(w), min(WORDS_AT_ONCE, len(part) - w + 1), _stride(w))
                 if not len(starts):
                     continue
-                window, entry = index.near(_fingerprints(part, w, starts, totals))
-                begin = low + starts[window]
-                text = np.searchsorted(bounds, begin, side="right") - 1
-                whole = begin + w <= bounds[text + 1]
-                begin = np.maximum(begin - index.offset[entry], bounds[text])
-                seen.update(zip(text[whole].tolist(), index.item[entry[whole]].tolist(), begin[whole].tolist()))
+                prints = _fingerprints(part, w, starts, totals)
+                for index in indexes:
+                    window, entry = index.near(prints)
+                    begin = low + starts[window]
+                    text = np.searchsorted(bounds, begin, side="right") - 1
+                    whole = begin + w <= bounds[text + 1]
+                    begin = np.maximum(begin - index.offset[entry], bounds[text])
+                    seen.update(zip(text[whole].tolist(), index.item[entry[whole]].tolist(), begin[whole].tolist()))
         for text, item, begin in sorted(seen):
             first = ends[text] + begin - bounds[text]
             last = min(first + self.sizes[item] - SHINGLE_WORDS + 1, ends[text + 1])

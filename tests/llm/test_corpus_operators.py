@@ -6,11 +6,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm import (chunk_encoding, decontamination, graphs, line_templates, near_duplicates, piece_counts,
-                            preferences, quality, repeated_passages, toxicity, vector_forest)
+from tallyspark.llm import (chunk_encoding, decontamination, graphs, hashing, line_templates, near_duplicates,
+                            piece_counts, preferences, quality, repeated_passages, toxicity, vector_forest)
 
 DOCS = "doc_id long, text string, score string, tokens string"
 
@@ -80,6 +81,18 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert decontamination.find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_edited_benchmark_items_are_found_wherever_the_edit_is():
+    missed = 0
+    for n, edit in ((47, 2), (50, 2), (54, 3)):
+        for seed in range(100):
+            item, pick = _words(n, 1000 + seed), random.Random(seed)
+            at = pick.randrange(5, n - 5 - edit)
+            text = " ".join(_words(pick.randrange(20), seed + 2000) + item[:at] + _words(edit, seed + 3000) + item[at + edit:] + _words(30, seed + 4000))
+            finder = decontamination.ItemFinder([(1, " ".join(item))])
+            missed += not finder.find(*hashing.hashed_words(*hashing.text_buffers(pa.array([text]))))
+    assert missed == 0
+
+
 def test_quality_learns_to_tell_shouting(spark):
     good = {k: " ".join(_words(60, k)) + "." for k in range(80)}
     bad = {k + 100: " ".join(w.upper() + "!!" for w in _words(60, k + 100)) for k in range(80)}
