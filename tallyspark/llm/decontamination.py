@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.hashing import SHINGLE_WORDS, hashed_shingles, hashed_words, slices, text_buffers
+from tallyspark.llm.hashing import SHINGLE_WORDS, hashed_shingles, hashed_words, slices, text_buffers, text_shingles
+from tallyspark.session import materialize
 
 MIN_SIMILARITY = 0.75
 RADIUS = 8
@@ -105,17 +106,24 @@ class _Index:
 
 
 class ItemFinder:
-    """Finds benchmark items in the words of documents."""
+    """Finds benchmark items in the words of documents.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``uses`` tells how many items of the whole benchmark have each shingle of ``items``, and
+    ``total`` how many items it has; without them, ``items`` are the whole benchmark.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], uses: dict[int, int] | None = None, total: int | None = None):
         self.ids = [item for item, _ in items]
         words, bounds = hashed_words(*text_buffers(pa.array([text for _, text in items], pa.string())))
         shingles, ends = hashed_shingles(words, bounds)
         self.sets = [np.unique(shingles[a:b]) for a, b in zip(ends[:-1], ends[1:])]
         self.sizes = np.diff(bounds)
-        values, uses = np.unique(np.concatenate([*self.sets, np.zeros(0, np.uint64)]), return_counts=True)
-        self.weights = dict(zip(values.tolist(), np.log1p(len(items) / uses).tolist()))
-        self.other_weight = float(np.log1p(len(items)))
+        total = len(items) if total is None else total
+        values, counts = np.unique(np.concatenate([*self.sets, np.zeros(0, np.uint64)]), return_counts=True)
+        if uses is not None:
+            counts = np.array([uses[value] for value in values.tolist()], dtype=np.int64)
+        self.weights = dict(zip(values.tolist(), np.log1p(total / counts).tolist()))
+        self.other_weight = float(np.log1p(total))
         self.short = {int(s[0]): k for k, s in enumerate(self.sets) if 0 < self.sizes[k] < SHINGLE_WORDS}
         entries: dict[tuple[int, int], list[tuple[int, int]]] = {}
         for k, n in enumerate(self.sizes):
@@ -183,19 +191,37 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("text")
                              ).where("item_id is not null and text is not null").distinct()
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    total = items.count()
+    passes = max(1, -(-total // ITEMS_PER_PASS))
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    if passes > 1:
+        shingles = items.select(number.alias("pass"), "text").mapInArrow(_item_shingles, "pass long, shingle long")
+        counts = materialize(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.collect_set("pass").alias("passes")))
     schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, item_id long, start_word int, n_words int, similarity double"
     found = None
     for k in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
-        part = texts.mapInArrow(_finder([(row["item_id"], row["text"]) for row in own]), schema)
+        own = items.where(number == k).orderBy("item_id", "text").collect()
+        uses = None
+        if passes > 1:
+            uses = {row["shingle"] % (1 << 64): row["n"] for row in counts.where(F.array_contains("passes", F.lit(k).cast("long"))).collect()}
+        part = texts.mapInArrow(_finder([(row["item_id"], row["text"]) for row in own], uses, total), schema)
         found = part if found is None else found.unionAll(part)
     return found
 
 
-def _finder(items: list[tuple[int, str]]):
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per item and different shingle."""
+    for batch in batches:
+        for rows in slices(batch, "text"):
+            shingles, ends = text_shingles(rows["text"])
+            sets = [np.unique(shingles[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            item = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+            yield pa.record_batch([rows["pass"].take(pa.array(item)), pa.array(np.concatenate(sets).view(np.int64))], ["pass", "shingle"])
+
+
+def _finder(items: list[tuple[int, str]], uses: dict[int, int] | None, total: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ItemFinder(items)
+        finder = ItemFinder(items, uses, total)
         for batch in batches:
             for rows in slices(batch, "text"):
                 best = sorted(finder.find(*hashed_words(*text_buffers(rows["text"]))).items())

@@ -93,6 +93,21 @@ def test_edited_benchmark_items_are_found_wherever_the_edit_is():
     assert missed == 0
 
 
+def test_benchmark_similarity_does_not_depend_on_passes(spark, monkeypatch):
+    common = _words(20, 70)
+    texts = {k: " ".join(common + _words(20, k + 71)) for k in range(12)}
+    docs = _docs(spark, {k: text.rsplit(" ", 2)[0] + " other end" for k, text in texts.items()})
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+
+    def found():
+        rows = decontamination.find_benchmark_items(docs, items).collect()
+        return {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in rows}
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 4)
+    assert len(whole) == 12 and found() == whole
+
+
 def test_quality_learns_to_tell_shouting(spark):
     good = {k: " ".join(_words(60, k)) + "." for k in range(80)}
     bad = {k + 100: " ".join(w.upper() + "!!" for w in _words(60, k + 100)) for k in range(80)}
