@@ -1,279 +1,216 @@
-"""Checkout in time order, split so that no product is folded by a single task.
-
-Carts are taken in order of their latest net-line ts, then cart id; a line is checked
-against the stock at the start of its cart (stored stock minus the accepted quantities of
-all earlier carts; lines of one cart do not see each other). The rule is a sequence, but
-only within a product, and most of a long sequence needs no line-by-line walk:
-
-Products with at most ``chunk_lines`` lines are walked line by line directly (one pass
-per partition, products hashed across tasks). Larger products are split:
-
-1. Their lines are numbered globally in (product, cart order, line) order
-   (range partitioned, so a product holding a third of all lines is spread over many
-   tasks) and cut into chunks of whole carts, about ``chunk_lines`` lines each.
-2. Each chunk is summarised: smallest, largest and total candidate quantity (candidates
-   are lines with a valid positive quantity).
-3. A walk over each product's chunk summaries carries the stock forward. A chunk whose
-   incoming stock is at or below zero, or below its smallest quantity, rejects every
-   candidate and leaves the stock as it is; a chunk whose incoming stock covers its total
-   plus its largest quantity accepts every candidate. Only the other ("mixed") chunks are
-   walked line by line - the first mixed chunk of each product per round, in parallel
-   across products - after which the walk resumes with the stock they leave.
-4. All-reject and all-accept chunks are labelled in bulk; within an all-accept chunk each
-   cart's starting stock is the incoming stock minus the totals of the earlier carts of
-   the chunk (a window over one chunk).
-
-Stock arithmetic is exact (decimal), so bulk and line-by-line paths agree on every tie.
-After ``max_rounds`` rounds the remaining chunks of a product are walked line by line in
-one pass, streamed in Arrow batches with constant state.
+"""Checkout in time order, also for products whose sales no single task could follow.
+
+Carts are taken in order of their latest net-line ts, then cart id. A line is checked against the
+stock at the start of its cart: the stored stock minus the accepted quantities of all earlier
+carts; lines of one cart do not see each other.
+
+The lines are sorted by product and cart and cut into partitions, so a popular product spans
+several of them. Each partition can be walked on its own once the stock that it starts with is
+known. To find it, a partition is summed up by size class, where class ``k`` holds quantities from
+``2**k`` up to ``2**(k+1)``. While a product's stock is in class ``k`` itself, all smaller quantities
+are accepted and all larger ones rejected, and one of its own class that is accepted takes the stock
+out of the class. So the sums tell the stock after a partition unless the stock leaves its class
+there. Only then are its lines walked to find out. As the stock never rises, this happens at most
+once per class: the number of such walks grows with the logarithm of the stock, not with the sales.
+
+Stock is counted in exact decimals of any size; a stored number counts as its shortest text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from decimal import Context, Decimal
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.ids import assign_dense_ids
-from tallyspark.functions.joins import broadcast_if_small
 from tallyspark.functions.numbers import parse_decimal_text
 from tallyspark.session import materialize
 
-# Lines per chunk and rounds of line-by-line walks before the remaining tail is walked whole.
-CHUNK_LINES = 200_000
-MAX_ROUNDS = 8
-# Exact stock arithmetic; quantities beyond the range are clamped, which keeps every
-# comparison with a realistic stock unchanged.
-DECIMAL = "decimal(38,10)"
+# Digits enough to add any two finite doubles without rounding.
+EXACT = Context(prec=1200)
 
-_WALKED_SCHEMA = ("cart_id long, line_no long, id_product long, quantity double, _chunk long, "
-                  "_before " + DECIMAL + ", status string")
-_SUMMARY_SCHEMA = "id_product long, _chunk long, _class string, _s_in " + DECIMAL
+_LINE = "cart_id long, line_no long, id_product long, quantity double, stock_before double, status string"
 
 
-def _exact(col):
-    clamped = F.least(F.greatest(col, F.lit(-1e27)), F.lit(1e27))
-    return clamped.cast(DECIMAL)
+@dataclass
+class _Shelf:
+    """The stock of one product while its carts pass."""
 
+    stock: Decimal
+    cart: tuple | None = None
+    at_start: Decimal = Decimal(0)
 
-def _pre_status(qty, stock):
-    """What is decided before any sale: stock never rises, so more than the stored stock never fits."""
-    return F.when(qty.isNull(), "bad_quantity").when(qty <= 0, "non_positive").when(qty > stock, "over_stock")
+    def take(self, cart: tuple, quantity: float, status: str | None) -> str:
+        """The status of a line; ``status`` is given if it was rejected without regard to the stock."""
+        if cart != self.cart:
+            self.cart, self.at_start = cart, self.stock
+        if status is not None:
+            return status
+        amount = Decimal(repr(quantity))
+        if amount > self.at_start:
+            return "over_stock"
+        self.stock = EXACT.subtract(self.stock, amount)
+        return "ok"
 
 
-def _walk_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk lines sorted by (product, chunk, cart order, cart, line), carrying the stock.
+def _rows(pdf: pd.DataFrame, *columns: str) -> Iterator[tuple]:
+    return zip(pdf["id_product"].tolist(), zip(pdf["_cart_ts"].tolist(), pdf["cart_id"].tolist()),
+               pdf["quantity"].tolist(), pdf["_rejected"].tolist(), *(pdf[c].tolist() for c in columns))
 
-    Each (product, chunk) run starts from its ``_start`` stock. Once the stock is at or
-    below zero at the start of a cart, the rest of the run is rejected in bulk.
-    """
-    group = None
-    stock = None
-    cart_start = None
-    current = None
-    last_key = None
+
+def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The status of every line and the stock its cart started with."""
+    product, shelf = None, None
     for pdf in batches:
-        n = len(pdf)
-        if n == 0:
-            continue
-        pids = pdf["id_product"].to_numpy()
-        chunks = pdf["_chunk"].to_numpy()
-        change = np.r_[True, (pids[1:] != pids[:-1]) | (chunks[1:] != chunks[:-1])]
-        run_starts = np.flatnonzero(change)
-        run_ends = np.r_[run_starts[1:], n]
-        cart_ts = pdf["_cart_ts"].tolist()
-        cart_ids = pdf["cart_id"].tolist()
-        line_nos = pdf["line_no"].tolist()
-        qtys = pdf["_q"].tolist()
-        pres = pdf["_pre"].tolist()
-        starts = pdf["_start"].tolist()
-        before = np.empty(n, dtype=object)
-        status = np.empty(n, dtype=object)
-        i = 0
-        while i < n:
-            key = (pids[i], chunks[i], cart_ts[i], cart_ids[i], line_nos[i])
-            if last_key is not None and key < last_key:
-                raise RuntimeError("cart lines arrived out of checkout order")
-            last_key = key
-            if (pids[i], chunks[i]) != group:
-                group, current = (pids[i], chunks[i]), None
-                stock = starts[i]
-            if stock <= 0 and (cart_ts[i], cart_ids[i]) != current:
-                # Used up at the start of a cart: this and every later cart of the run
-                # see the same stock, and none of their lines can be accepted.
-                end = int(run_ends[np.searchsorted(run_starts, i, side="right") - 1])
-                before[i:end] = stock
-                pre = pdf["_pre"].iloc[i:end]
-                status[i:end] = pre.where(pre.notna(), "over_stock").to_numpy()
-                last_key = (pids[end - 1], chunks[end - 1], cart_ts[end - 1], cart_ids[end - 1], line_nos[end - 1])
-                i = end
-                continue
-            if (cart_ts[i], cart_ids[i]) != current:
-                current = (cart_ts[i], cart_ids[i])
-                cart_start = stock
-            before[i] = cart_start
-            if isinstance(pres[i], str):
-                status[i] = pres[i]
-            elif qtys[i] > cart_start:
-                status[i] = "over_stock"
-            else:
-                status[i] = "ok"
-                stock -= qtys[i]
-            i += 1
-        yield pd.DataFrame({
-            "cart_id": pdf["cart_id"], "line_no": pdf["line_no"], "id_product": pdf["id_product"],
-            "quantity": pdf["quantity"], "_chunk": pdf["_chunk"], "_before": before, "status": status,
-        })
-
-
-def _walk_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Classify each product's chunks, in chunk order, until its first mixed chunk.
-
-    Rows arrive sorted by (product, chunk) with the product's current stock in ``_s``.
-    """
-    product = None
-    stock = None
-    stopped = False
+        before, status = [], []
+        for line_product, cart, quantity, rejected, start in _rows(pdf, "_start"):
+            if line_product != product:
+                product, shelf = line_product, _Shelf(Decimal(start))
+            status.append(shelf.take(cart, quantity, rejected))
+            before.append(float(shelf.at_start))
+        yield pdf[["cart_id", "line_no", "id_product", "quantity"]].assign(
+            stock_before=before, status=pd.Series(status, index=pdf.index, dtype=object))
+
+
+def _left_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The stock that each product has after its lines."""
+    shelves: dict[int, _Shelf] = {}
+    for pdf in batches:
+        for product, cart, quantity, rejected, start in _rows(pdf, "_start"):
+            if product not in shelves:
+                shelves[product] = _Shelf(Decimal(start))
+            shelves[product].take(cart, quantity, rejected)
+    yield pd.DataFrame({"id_product": list(shelves), "left": [str(shelf.stock) for shelf in shelves.values()]}, dtype=object)
+
+
+def _size(stock: Decimal) -> int:
+    """The class of a positive stock: the largest ``k`` with ``2**k`` at most that stock."""
+    k = math.frexp(float(stock))[1] - 1
+    return k - 1 if EXACT.power(Decimal(2), k) > stock else k
+
+
+@dataclass
+class _Piece:
+    """What the lines of a product in one partition take from a stock, by size class."""
+
+    sums: dict[int, Decimal] = field(default_factory=dict)
+    #: The smallest starting stock from which a quantity of the class itself is accepted.
+    fits: dict[int, Decimal] = field(default_factory=dict)
+
+    def smaller(self, size: int) -> Decimal:
+        total = Decimal(0)
+        for k, amount in self.sums.items():
+            if k < size:
+                total = EXACT.add(total, amount)
+        return total
+
+    def after(self, stock: Decimal) -> Decimal | None:
+        """The stock after these lines, or None if it leaves its class among them."""
+        if stock <= 0:
+            return stock
+        size = _size(stock)
+        if size in self.fits and self.fits[size] <= stock:
+            return None
+        left = EXACT.subtract(stock, self.smaller(size))
+        return left if left > 0 and _size(left) == size else None
+
+
+def _sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per product and size class: ``sums`` and ``fits`` of its :class:`_Piece`."""
+    pieces: dict[tuple[int, int], _Piece] = {}
+    cart, waiting = None, []
     for pdf in batches:
-        rows = []
-        for pid, chunk, low, high, total, start in zip(pdf["id_product"], pdf["_chunk"], pdf["_min"], pdf["_max"],
-                                                        pdf["_tot"], pdf["_s"]):
-            if pid != product:
-                product, stock, stopped = pid, start, False
-            if stopped:
+        for product, line_cart, quantity, rejected, part in _rows(pdf, "_part"):
+            if rejected is not None:
                 continue
-            if stock <= 0 or low is None or pd.isna(low) or stock < low:
-                rows.append((pid, chunk, "reject", stock))
-            elif stock >= total + high:
-                rows.append((pid, chunk, "accept", stock))
-                stock = stock - total
-            else:
-                rows.append((pid, chunk, "mixed", stock))
-                stopped = True
-        yield pd.DataFrame(rows, columns=["id_product", "_chunk", "_class", "_s_in"])
-
-
-def checkout_in_time_order(lines: DataFrame, products: DataFrame, chunk_lines: int = CHUNK_LINES,
-                           max_rounds: int = MAX_ROUNDS) -> DataFrame:
+            if (product, line_cart) != cart:
+                for piece, size, amount in waiting:  # a cart's own lines do not see each other
+                    piece.sums[size] = EXACT.add(piece.sums.get(size, Decimal(0)), amount)
+                cart, waiting = (product, line_cart), []
+            piece = pieces.setdefault((product, part), _Piece())
+            amount = Decimal(repr(quantity))
+            size = math.frexp(quantity)[1] - 1
+            needed = EXACT.add(amount, piece.smaller(size))
+            piece.fits[size] = min(needed, piece.fits.get(size, needed))
+            waiting.append((piece, size, amount))
+    for piece, size, amount in waiting:
+        piece.sums[size] = EXACT.add(piece.sums.get(size, Decimal(0)), amount)
+    yield pd.DataFrame(
+        [(*key, size, str(piece.sums[size]), str(piece.fits[size])) for key, piece in pieces.items() for size in piece.sums],
+        columns=["id_product", "_part", "size", "sum", "fit"], dtype=object)
+
+
+def _starting_stocks(known: DataFrame) -> list[tuple[int, int, str]]:
+    """``id_product``, ``_part`` and starting stock for the products that span several partitions.
+
+    A boundary between partitions splits at most one product, so there are fewer than two pieces
+    for each partition, and the driver can follow them.
+    """
+    extent = (known.groupBy("id_product").agg(F.min("_part").alias("low"), F.max("_part").alias("high"),
+                                              F.first("_start").alias("start")).where("low < high").collect())
+    if not extent:
+        return []
+    spark = known.sparkSession
+    spanning = F.broadcast(spark.createDataFrame([(r["id_product"],) for r in extent], "id_product long"))
+    lines = known.join(spanning, "id_product", "left_semi")
+    pieces: dict[tuple[int, int], _Piece] = {}
+    for r in lines.mapInPandas(_sum_up, "id_product long, _part int, size int, sum string, fit string").collect():
+        piece = pieces.setdefault((r["id_product"], r["_part"]), _Piece())
+        piece.sums[r["size"]], piece.fits[r["size"]] = Decimal(r["sum"]), Decimal(r["fit"])
+
+    starts: dict[tuple[int, int], Decimal] = {}
+    at = {r["id_product"]: (r["low"], Decimal(r["start"])) for r in extent}
+    last = {r["id_product"]: r["high"] for r in extent}
+    while at:
+        leaving = {}
+        for product, (part, stock) in at.items():
+            while part <= last[product]:
+                starts[product, part] = stock
+                after = pieces.get((product, part), _Piece()).after(stock)
+                if after is None:
+                    leaving[product] = part
+                    break
+                part, stock = part + 1, after
+        leaving = {product: part for product, part in leaving.items() if part < last[product]}
+        if not leaving:
+            break
+        here = F.broadcast(spark.createDataFrame(
+            [(product, part, str(starts[product, part])) for product, part in leaving.items()],
+            "id_product long, _part int, _start string"))
+        left = (lines.where(F.col("_part").isin(list(set(leaving.values())))).drop("_start")
+                .join(here, ["id_product", "_part"]).mapInPandas(_left_over, "id_product long, left string").collect())
+        at = {r["id_product"]: (leaving[r["id_product"]] + 1, Decimal(r["left"])) for r in left}
+    return [(product, part, str(stock)) for (product, part), stock in starts.items()]
+
+
+def checkout_in_time_order(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Status and starting stock of every net line when carts check out in time order.
 
-    ``lines`` are net cart lines (``cart_id, line_no, id_product, quantity, ts``); the
-    result has ``cart_id, line_no, id_product, quantity, stock_before, status`` with
-    statuses ``no_product``, ``bad_quantity``, ``non_positive``, ``over_stock``, ``ok``.
+    ``lines`` are net cart lines (``cart_id, line_no, id_product, quantity, ts``); the stock in
+    ``products`` is a number or its decimal text, and null counts as none. The result has
+    ``cart_id, line_no, id_product, quantity, stock_before, status`` with the statuses
+    ``no_product``, ``bad_quantity``, ``non_positive``, ``over_stock``, ``ok``.
     """
     order = lines.groupBy("cart_id").agg(F.max("ts").alias("_cart_ts"))
-    p = products.select("id_product", "stock", F.lit(True).alias("_known"))
-    qty = parse_decimal_text(F.col("quantity"))
-    base = (lines.join(order, "cart_id").join(p, "id_product", "left")
-            .select("cart_id", "line_no", "id_product", qty.alias("quantity"), "stock", "_cart_ts", "_known"))
-    unknown = base.filter(F.col("_known").isNull()).select(
+    shelf = products.select("id_product", F.coalesce(F.col("stock").cast("string"), F.lit("0")).alias("_start"))
+    quantity = F.col("quantity")
+    rows = (lines.join(order, "cart_id").join(shelf, "id_product", "left")
+            .select("cart_id", "line_no", "id_product", parse_decimal_text(quantity).alias("quantity"), "_cart_ts", "_start")
+            .withColumn("_rejected", F.when(quantity.isNull(), "bad_quantity").when(quantity <= 0, "non_positive")))
+    unknown = rows.where("_start is null").select(
         "cart_id", "line_no", "id_product", "quantity", F.lit(None).cast("double").alias("stock_before"),
         F.lit("no_product").alias("status"))
-    known = materialize(base.filter(F.col("_known").isNotNull())
-                        .withColumn("_pre", _pre_status(F.col("quantity"), F.col("stock")))
-                        .withColumn("_q", _exact(F.col("quantity")))
-                        .withColumn("_s0", _exact(F.col("stock"))))
-
-    # Products with more lines than one chunk are split; at most lines / chunk_lines
-    # products can be that large, so their ids are a small table.
-    sizes = known.groupBy("id_product").agg(F.count(F.lit(1)).alias("_n"))
-    big_ids = materialize(sizes.filter(F.col("_n") > chunk_lines).select("id_product"))
-    big_ids = broadcast_if_small(big_ids)
-    small = known.join(big_ids, "id_product", "left_anti")
-    parts = [unknown, _final(_walk(small.withColumn("_chunk", F.lit(0).cast("long"))
-                                   .withColumn("_start", F.col("_s0"))))]
-    if big_ids.limit(1).count() > 0:
-        parts.extend(_split_walk(known.join(big_ids, "id_product", "left_semi"), chunk_lines, max_rounds))
-    result = parts[0]
-    for more in parts[1:]:
-        result = result.unionByName(more)
-    return result
-
-
-def _final(walked: DataFrame) -> DataFrame:
-    return walked.select("cart_id", "line_no", "id_product", "quantity",
-                         F.col("_before").cast("double").alias("stock_before"), "status")
-
-
-def _split_walk(known: DataFrame, chunk_lines: int, max_rounds: int) -> list[DataFrame]:
-    """Statuses of the lines of products larger than one chunk (steps 1-4 above)."""
-    # 1. Global order and chunks of whole carts.
-    numbered = assign_dense_ids(known, ["id_product", "_cart_ts", "cart_id", "line_no"], "_g")
-    # One row per large product (at most lines / chunk_lines): broadcast, so joining it
-    # never routes a hot product's lines through one task.
-    starts = broadcast_if_small(materialize(numbered.groupBy("id_product").agg(F.min("_g").alias("_p0"))))
-    cart_first = numbered.groupBy("id_product", "cart_id").agg(F.min("_g").alias("_c0"))
-    chunked = materialize(
-        numbered.join(starts, "id_product").join(cart_first, ["id_product", "cart_id"])
-        .withColumn("_chunk", F.floor((F.col("_c0") - F.col("_p0")) / chunk_lines).cast("long"))
-        .drop("_g", "_p0", "_c0"))
-
-    # 2. Chunk summaries over candidate lines.
-    cand = F.col("_pre").isNull()
-    summary = materialize(chunked.groupBy("id_product", "_chunk").agg(
-        F.min(F.when(cand, F.col("_q"))).alias("_min"), F.max(F.when(cand, F.col("_q"))).alias("_max"),
-        F.coalesce(F.sum(F.when(cand, F.col("_q"))), F.lit(0).cast(DECIMAL)).alias("_tot")))
-
-    # 3. Walk the summaries; walk mixed chunks line by line, round by round.
-    state = chunked.groupBy("id_product").agg(F.max("_s0").alias("_s")).withColumn("_from", F.lit(0).cast("long"))
-    decided = []
-    parts = []
-    for _ in range(max_rounds):
-        classes = materialize(
-            summary.join(state, "id_product").filter(F.col("_chunk") >= F.col("_from"))
-            .select("id_product", "_chunk", "_min", "_max", "_tot", "_s")
-            .repartition("id_product").sortWithinPartitions("id_product", "_chunk")
-            .mapInPandas(_walk_summaries, _SUMMARY_SCHEMA))
-        decided.append(classes.filter(F.col("_class") != "mixed"))
-        mixed = classes.filter(F.col("_class") == "mixed").select("id_product", "_chunk", F.col("_s_in").alias("_start"))
-        if mixed.limit(1).count() == 0:
-            state = None
-            break
-        done = materialize(_walk(chunked.join(mixed, ["id_product", "_chunk"])))
-        parts.append(_final(done))
-        used = (done.filter(F.col("status") == "ok").join(chunked.select("cart_id", "line_no", "id_product", "_q"),
-                                                          ["cart_id", "line_no", "id_product"])
-                .groupBy("id_product", "_chunk").agg(F.sum("_q").alias("_used")))
-        state = materialize(mixed.join(used, ["id_product", "_chunk"], "left").select(
-            "id_product", (F.col("_start") - F.coalesce("_used", F.lit(0).cast(DECIMAL))).alias("_s"),
-            (F.col("_chunk") + 1).alias("_from")))
-    if state is not None:
-        # Rounds used up: walk each remaining tail as one run from its current stock.
-        tail = (chunked.join(broadcast_if_small(state), "id_product").filter(F.col("_chunk") >= F.col("_from"))
-                .withColumn("_start", F.col("_s")).withColumn("_chunk", F.lit(-1).cast("long"))
-                .drop("_s", "_from"))
-        parts.append(_final(_walk(tail)))
-
-    # 4. Bulk labels for all-reject and all-accept chunks.
-    labels = decided[0]
-    for more in decided[1:]:
-        labels = labels.unionByName(more)
-    labelled = chunked.join(labels, ["id_product", "_chunk"])
-    rejects = labelled.filter(F.col("_class") == "reject").select(
-        "cart_id", "line_no", "id_product", "quantity", F.col("_s_in").cast("double").alias("stock_before"),
-        F.coalesce("_pre", F.lit("over_stock")).alias("status"))
-    accepts = labelled.filter(F.col("_class") == "accept")
-    carts = (accepts.groupBy("id_product", "_chunk", "_cart_ts", "cart_id", "_s_in")
-             .agg(F.coalesce(F.sum(F.when(cand, F.col("_q"))), F.lit(0).cast(DECIMAL)).alias("_ct")))
-    earlier = Window.partitionBy("id_product", "_chunk").orderBy("_cart_ts", "cart_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carts = carts.withColumn(
-        "_cart_before", F.col("_s_in") - F.coalesce(F.sum("_ct").over(earlier), F.lit(0).cast(DECIMAL)))
-    accepted = accepts.join(carts.select("id_product", "_chunk", "cart_id", "_cart_before"),
-                            ["id_product", "_chunk", "cart_id"]).select(
-        "cart_id", "line_no", "id_product", "quantity", F.col("_cart_before").cast("double").alias("stock_before"),
-        F.coalesce("_pre", F.lit("ok")).alias("status"))
-    return parts + [rejects, accepted]
-
-
-def _walk(rows: DataFrame) -> DataFrame:
-    """Line-by-line walk of (product, chunk) runs, each starting from its ``_start`` stock."""
-    keys = ["id_product", "_chunk"]
-    ordered = (rows.select("cart_id", "line_no", "id_product", "quantity", "_q", "_pre", "_cart_ts", "_chunk",
-                           "_start")
-               .repartition(*keys)
-               .sortWithinPartitions(*keys, "_cart_ts", "cart_id", "line_no"))
-    return ordered.mapInPandas(_walk_lines, _WALKED_SCHEMA)
+    keys = ["id_product", "_cart_ts", "cart_id"]
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = materialize(rows.where("_start is not null").repartitionByRange(partitions, *keys)
+                        .sortWithinPartitions(*keys, "line_no").withColumn("_part", F.spark_partition_id()))
+    starts = _starting_stocks(known)
+    if starts:
+        table = F.broadcast(lines.sparkSession.createDataFrame(starts, "id_product long, _part int, _own string"))
+        known = (known.join(table, ["id_product", "_part"], "left")
+                 .withColumn("_start", F.coalesce("_own", "_start")))
+    return known.mapInPandas(_walk, _LINE).unionByName(unknown)

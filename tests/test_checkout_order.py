@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
+from decimal import Decimal
 
 import pytest
 
@@ -27,7 +29,8 @@ def _parse(text):
 
 
 def brute_force(net_rows, products):
-    stock = {p["id_product"]: p["stock"] for p in products}
+    """Line by line, in exact decimals."""
+    stock = {p["id_product"]: Decimal(repr(p["stock"])) for p in products}
     carts = {}
     for r in net_rows:
         carts.setdefault(r["cart_id"], []).append(r)
@@ -44,12 +47,12 @@ def brute_force(net_rows, products):
                 out[(c, r["line_no"])] = (start[p], "bad_quantity")
             elif q <= 0:
                 out[(c, r["line_no"])] = (start[p], "non_positive")
-            elif q > start[p]:
+            elif Decimal(repr(q)) > start[p]:
                 out[(c, r["line_no"])] = (start[p], "over_stock")
             else:
                 out[(c, r["line_no"])] = (start[p], "ok")
-                stock[p] -= q
-    return out
+                stock[p] -= Decimal(repr(q))
+    return {key: (None if before is None else float(before), status) for key, (before, status) in out.items()}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -121,40 +124,24 @@ def test_stock_after_time_order_matches_the_walk(spark, sf001):
         assert abs(got[pid] - (stock - sold.get(pid, 0.0))) < 1e-6
 
 
-@pytest.mark.parametrize("chunk_lines,max_rounds", [(5, 50), (3, 2), (40, 1)])
-def test_chunked_walk_matches_sequential_walk(spark, sf001, chunk_lines, max_rounds):
-    from tallyspark.operators.ordered_checkout import checkout_in_time_order
-
-    net = C.net_cart(read_table(spark, sf001, "cart_events"))
-    products = read_table(spark, sf001, "products")
-    got = {(r["cart_id"], r["line_no"]): (r["stock_before"], r["status"])
-           for r in checkout_in_time_order(net, products, chunk_lines=chunk_lines, max_rounds=max_rounds).collect()}
-    want = brute_force(net.collect(), products.collect())
-    assert got.keys() == want.keys()
-    for k, (before, status) in want.items():
-        assert got[k][1] == status, (k, got[k], want[k])
-        assert (before is None and got[k][0] is None) or abs(before - got[k][0]) < 1e-6
-
-
-def test_hot_product_split_into_chunks_matches_sequential_walk(spark):
-    from tallyspark.operators.ordered_checkout import checkout_in_time_order
-
-    ts = dt.datetime(2025, 3, 1, 8, 0, 0)
-    products = spark.createDataFrame([(1, "Пакет", 5.0, 1, 40.0), (2, "Хлеб", 40.0, 2, 3.0)], T.PRODUCTS)
-    typed = ["1", "2", "x", "0.5", "3", "-1", "2", "1", "4", "0.25", "45"]
-    rows = []
-    for cart in range(300):
-        for line in range(1 + cart % 3):
-            q = typed[(cart * 7 + line) % len(typed)]
-            rows.append((cart, line + 1, "add", 1 if (cart + line) % 5 else 2, q,
-                         ts + dt.timedelta(minutes=cart, seconds=line)))
+@pytest.mark.parametrize("partitions,stock,typed", [
+    (7, 40.0, ["1", "2", "x", "0.5", "3", "-1", "2", "1", "4", "0.25", "45"]),
+    (29, 900.0, ["0.1", "0.2", "0.7", "1", "3", "100", "260", "0.3"]),  # sells out slowly
+    (29, 1e30, ["1e29", "3e29", "1e-9", "7", "2e15"]),
+    (13, 0.3, ["0.1", "0.2", "0.4", "1e-12"]),
+])
+def test_product_that_spans_partitions_matches_sequential_walk(spark, partitions, stock, typed):
+    pick = random.Random(partitions)
+    start = dt.datetime(2025, 3, 1, 8)
+    products = spark.createDataFrame([(1, "Пакет", 5.0, 1, stock), (2, "Хлеб", 40.0, 2, 3.0), (3, "Сок", 9.0, 2, 64.0)], T.PRODUCTS)
+    rows = [(cart, line, "add", pick.choice((1, 1, 1, 2, 3)), pick.choice(typed), start + dt.timedelta(minutes=pick.randrange(600)))
+            for cart in range(700) for line in range(pick.randrange(1, 5))]
     net = C.net_cart(spark.createDataFrame(rows, T.CART_EVENTS))
-    want = brute_force(net.collect(), products.collect())
-    for chunk_lines, max_rounds in [(4, 100), (25, 3), (1000, 8)]:
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
         got = {(r["cart_id"], r["line_no"]): (r["stock_before"], r["status"])
-               for r in checkout_in_time_order(net, products, chunk_lines=chunk_lines,
-                                               max_rounds=max_rounds).collect()}
-        assert got.keys() == want.keys()
-        for k, (before, status) in want.items():
-            assert got[k][1] == status, (chunk_lines, k, got[k], want[k])
-            assert abs(before - got[k][0]) < 1e-9
+               for r in C.checkout_in_time_order(net, products).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == brute_force(net.collect(), products.collect())
