@@ -45,6 +45,32 @@ def exact_sum(col: Column, scale: int = 10) -> Column:
     return F.sum(col.cast(f"decimal({18 + scale},{scale})"))
 
 
+# Numbers that have an exact value of this type are added exactly, others as doubles.
+EXACT = "decimal(37,18)"
+
+
+def exact(value: Column) -> Column:
+    """A number, or its text, as the decimal it is printed as; null if EXACT cannot hold that."""
+    fitted = value.try_cast(EXACT)
+    return F.when(fitted.cast("double") == value.cast("double"), fitted)
+
+
+def exact_total(values: Column) -> Column:
+    """Aggregate: the sum of numbers as text, so that a stored total loses nothing."""
+    fitted = exact(values)
+    return F.coalesce(F.when(F.count(fitted) == F.count(values), F.try_sum(fitted)).cast("string"), F.sum(values).cast("string"))
+
+
+def exact_plus(a: Column, b: Column) -> Column:
+    """``a + b`` of two numbers or their texts, as text."""
+    return F.coalesce(F.try_add(exact(a), exact(b)).cast("string"), (a.cast("double") + b.cast("double")).cast("string"))
+
+
+def exact_difference(a: Column, b: Column) -> Column:
+    """``a - b`` of two numbers or their texts, as text."""
+    return F.coalesce(F.try_subtract(exact(a), exact(b)).cast("string"), (a.cast("double") - b.cast("double")).cast("string"))
+
+
 def half_up_mean_2dp(total: Column, count: Column) -> Column:
     """``total / count`` rounded half away from zero to two places, as a double.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ids import assign_dense_ids
-from tallyspark.functions.numbers import format_2dp, parse_decimal_text, shortest_text
+from tallyspark.functions.numbers import exact_difference, exact_total, format_2dp, parse_decimal_text, shortest_text
 # Checkout in time order, where each cart sees the stock left by the earlier ones.
 from tallyspark.operators.ordered_checkout import checkout_in_time_order
 
@@ -58,7 +58,7 @@ def validate_cart_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     joined = joined.withColumn("quantity", parse_decimal_text(F.col("quantity_text")))
     known = F.col("_known").isNotNull()
     status = F.coalesce(_pre_status(known, F.col("quantity")),
-                        F.when(F.col("quantity") > F.col("stock"), "over_stock").otherwise("ok"))
+                        F.when(F.col("quantity") > F.col("stock").cast("double"), "over_stock").otherwise("ok"))
     return joined.withColumn("status", status).drop("_known")
 
 
@@ -109,9 +109,9 @@ def append_sale_items(checked: DataFrame, receipts: DataFrame, first_id: int) ->
     """Sale lines of accepted cart lines under their new receipt ids; ids dense from
     ``first_id`` by receipt id then line number. No price is stored; the cart line is."""
     lines = ok_lines(checked).select("cart_id", "line_no", "id_product", "quantity")
-    with_check = lines.join(receipts.select("cart_id", "id_check"), "cart_id")
+    with_check = lines.join(receipts.select("cart_id", "id_check", "created_at", "id_cashier"), "cart_id")
     numbered = assign_dense_ids(with_check, ["id_check", "line_no"], "id_sale", start=first_id)
-    return numbered.select("id_sale", "id_check", "id_product", "quantity", "cart_id", "line_no")
+    return numbered.select("id_sale", "id_check", "id_product", "quantity", "cart_id", "line_no", "created_at", "id_cashier")
 
 
 def decrement_stock(products: DataFrame, checked: DataFrame) -> DataFrame:
@@ -121,10 +121,19 @@ def decrement_stock(products: DataFrame, checked: DataFrame) -> DataFrame:
 
 def stock_after_sales(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Products with the quantities of ``lines`` (``id_product``, ``quantity``) subtracted."""
-    sold = lines.groupBy("id_product").agg(F.sum("quantity").alias("_sold"))
+    return stock_left(products, lines.groupBy("id_product").agg(exact_total(F.col("quantity")).alias("sold")))
+
+
+def exact_stock_left(products: DataFrame, sold: DataFrame) -> DataFrame:
+    """Products with the stock, as decimal text, that the exact totals ``id_product, sold`` leave."""
+    left = exact_difference(F.col("stock"), F.coalesce("sold", F.lit("0")))
     return (products.join(sold, "id_product", "left")
-            .select("id_product", "name_product", "price", "id_category",
-                    (F.col("stock") - F.coalesce("_sold", F.lit(0.0))).alias("stock")))
+            .select("id_product", "name_product", "price", "id_category", left.alias("stock")))
+
+
+def stock_left(products: DataFrame, sold: DataFrame) -> DataFrame:
+    """Like :func:`exact_stock_left`, with the stock as a number."""
+    return exact_stock_left(products, sold).withColumn("stock", F.col("stock").cast("double"))
 
 
 def receipt_totals(checked: DataFrame) -> DataFrame:
@@ -153,8 +162,8 @@ def rejects_by_status(checked: DataFrame) -> DataFrame:
 def stock_after_time_order(products: DataFrame, statuses: DataFrame) -> DataFrame:
     """Products with stock after the carts taken in time order (accepted lines subtracted)."""
     sold = (statuses.filter(F.col("status") == "ok").groupBy("id_product")
-            .agg(F.sum("quantity").alias("_sold"), F.count(F.lit(1)).alias("ok_lines")))
+            .agg(exact_total(F.col("quantity")).alias("_sold"), F.count(F.lit(1)).alias("ok_lines")))
     return (products.join(sold, "id_product", "left")
             .select("id_product", "name_product", F.col("stock").alias("stock_before"),
                     F.coalesce("ok_lines", F.lit(0)).cast("bigint").alias("ok_lines"),
-                    (F.col("stock") - F.coalesce("_sold", F.lit(0.0))).alias("stock_after")))
+                    exact_difference(F.col("stock"), F.coalesce("_sold", F.lit("0"))).cast("double").alias("stock_after")))

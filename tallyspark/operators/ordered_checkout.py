@@ -158,7 +158,11 @@ def _starting_stocks(known: DataFrame) -> list[tuple[int, int, str]]:
     spanning = F.broadcast(spark.createDataFrame([(r["id_product"],) for r in extent], "id_product long"))
     lines = known.join(spanning, "id_product", "left_semi")
     pieces: dict[tuple[int, int], _Piece] = {}
-    for r in lines.mapInPandas(_sum_up, "id_product long, _part int, size int, sum string, fit string").collect():
+    # Of two partitions only the first has to be walked, which needs no sums.
+    summed = {r["id_product"] for r in extent if r["high"] - r["low"] > 1}
+    sums = (lines.where(F.col("id_product").isin(list(summed)))
+            .mapInPandas(_sum_up, "id_product long, _part int, size int, sum string, fit string").collect() if summed else [])
+    for r in sums:
         piece = pieces.setdefault((r["id_product"], r["_part"]), _Piece())
         piece.sums[r["size"]], piece.fits[r["size"]] = Decimal(r["sum"]), Decimal(r["fit"])
 
@@ -170,7 +174,7 @@ def _starting_stocks(known: DataFrame) -> list[tuple[int, int, str]]:
         for product, (part, stock) in at.items():
             while part <= last[product]:
                 starts[product, part] = stock
-                after = pieces.get((product, part), _Piece()).after(stock)
+                after = pieces.get((product, part), _Piece()).after(stock) if product in summed else None
                 if after is None:
                     leaving[product] = part
                     break

@@ -41,7 +41,11 @@ def sale_lines(sale_items: DataFrame, receipts: DataFrame, products: DataFrame)
     items = sale_items.select("id_sale", "id_check", "id_product", "quantity")
     priced = items.join(products.select("id_product", "name_product", "price", "id_category"), "id_product")
     with_receipt = priced.join(receipts.select("id_check", "created_at", "id_cashier"), "id_check")
-    return with_receipt.dropDuplicates(["id_check", "id_sale"]).select(
+    return _with_amounts(with_receipt.dropDuplicates(["id_check", "id_sale"]))
+
+
+def _with_amounts(lines: DataFrame) -> DataFrame:
+    return lines.select(
         "id_sale", "id_check", "id_product", "quantity", "created_at", "id_cashier", "name_product",
         "price", "id_category",
         F.to_date("created_at").alias("day"),
@@ -49,6 +53,11 @@ def sale_lines(sale_items: DataFrame, receipts: DataFrame, products: DataFrame)
     )
 
 
+def priced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Like :func:`sale_lines`, for lines that are stored once and with their receipt's columns."""
+    return _with_amounts(lines.join(products.select("id_product", "name_product", "price", "id_category"), "id_product"))
+
+
 def daily_revenue_by_product(lines: DataFrame) -> DataFrame:
     """Quantity and revenue per product name (ids sharing a name merge), revenue first."""
     return (lines.groupBy("name_product")
@@ -89,6 +98,16 @@ def daily_revenue_all_days(lines: DataFrame) -> DataFrame:
             .orderBy("day"))
 
 
+def daily_takings(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Receipts, lines and revenue of every day from stored and newly checked-out lines together."""
+    per_receipt = receipt_summary(stored).withColumn("new", F.lit(False)).unionByName(
+        receipt_summary(new).withColumn("new", F.lit(True)))
+    return per_receipt.groupBy("day").agg(
+        F.count(F.lit(1)).alias("receipts"), F.count(F.when(F.col("new"), 1)).alias("new_receipts"),
+        F.sum("lines").alias("lines"), F.sum("total").alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col("new"), F.col("total"))), F.lit(0.0)).alias("new_revenue")).orderBy("day")
+
+
 def revenue_by_category_month(lines: DataFrame) -> DataFrame:
     """Sold quantity and revenue per product category and calendar month."""
     return (lines.groupBy("id_category", F.trunc("created_at", "month").alias("month"))

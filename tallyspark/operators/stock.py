@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ids import assign_dense_ids
-from tallyspark.functions.numbers import parse_decimal_text, parse_integer_text, strip_text
+from tallyspark.functions.numbers import exact_difference, exact_plus, exact_total, parse_decimal_text, parse_integer_text, strip_text
 
 def add_products(products: DataFrame, raw: DataFrame, first_id: int) -> tuple[DataFrame, DataFrame]:
     """Add raw rows ``row_no, name, price, id_category, quantity`` (all text) as products.
@@ -50,19 +50,15 @@ def restock(products: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, Data
               .when(F.col("qty").isNull(), "bad_quantity"))
     tagged = known.withColumn("reason", reason)
     delivered = (tagged.filter(F.col("reason").isNull()).groupBy("id_product")
-                 .agg(F.sum("qty").alias("_delivered")))
+                 .agg(exact_total(F.col("qty")).alias("_delivered")))
     updated = (products.join(delivered, "id_product", "left")
                .select("id_product", "name_product", "price", "id_category",
-                       (F.col("stock") + F.coalesce("_delivered", F.lit(0.0))).alias("stock")))
+                       exact_plus(F.col("stock"), F.coalesce("_delivered", F.lit("0"))).cast("double").alias("stock")))
     rejected = tagged.filter(F.col("reason").isNotNull()).select(
         "row_no", F.col("id_text").alias("id_product"), F.col("qty_text").alias("quantity"), "reason")
     return updated, rejected
 
 
-# Stock is added up in decimals of this type; quantities beyond it are added as doubles.
-EXACT = "decimal(27,12)"
-
-
 def new_products(entries: DataFrame, first_id: int) -> tuple[DataFrame, DataFrame]:
     """Products of the ``new`` rows of warehouse entries, with their ``row_no``; and the rejected rows.
 
@@ -96,11 +92,26 @@ def checked_deliveries(entries: DataFrame, products: DataFrame) -> DataFrame:
 
 def stock_after_deliveries(products: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Products with the delivered quantities added, in exact decimals."""
-    exact = F.col("quantity").try_cast(EXACT)
-    sums = deliveries.groupBy("id_product").agg(
-        F.when(F.count(exact) == F.count("quantity"), F.try_sum(exact)).alias("_exact"),
-        F.sum("quantity").alias("_sum"))
-    total = F.coalesce((F.col("stock").try_cast(EXACT) + F.col("_exact")).cast("double"),
-                       F.col("stock") + F.col("_sum"), F.col("stock"))
+    sums = deliveries.groupBy("id_product").agg(exact_total(F.col("quantity")).alias("_sum"))
     return (products.join(sums, "id_product", "left")
-            .select("id_product", "name_product", "price", "id_category", total.alias("stock")))
+            .select("id_product", "name_product", "price", "id_category",
+                    exact_plus(F.col("stock"), F.coalesce("_sum", F.lit("0"))).cast("double").alias("stock")))
+
+
+def balance(products: DataFrame, received: DataFrame, sold: DataFrame, refused: DataFrame) -> DataFrame:
+    """Opening stock, quantities received, sold and refused, and closing stock of every product.
+
+    ``received`` and ``refused`` are lines of ``id_product, quantity``; ``sold`` has totals. Products
+    that only ``received`` knows open with nothing.
+    """
+    def total(lines: DataFrame, name: str) -> DataFrame:
+        return lines.groupBy("id_product").agg(exact_total(F.col("quantity")).alias(name))
+
+    none = F.lit("0")
+    moved = (products.select("id_product", F.col("stock").cast("string").alias("opening"))
+             .join(total(received, "received"), "id_product", "full").join(sold, "id_product", "left")
+             .join(total(refused, "refused"), "id_product", "left")
+             .select("id_product", *(F.coalesce(c, none).alias(c) for c in ("opening", "received", "sold", "refused"))))
+    closing = exact_difference(exact_plus(F.col("opening"), F.col("received")), F.col("sold"))
+    return moved.withColumn("closing", closing).select(
+        "id_product", *(F.col(c).cast("double").alias(c) for c in ("opening", "received", "sold", "refused", "closing")))

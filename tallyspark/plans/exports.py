@@ -15,7 +15,8 @@ from tallyspark.operators import sales as S
 from tallyspark.plans import academic
 from tallyspark.plans import assessments as PA
 from tallyspark.plans.retail import REPORT_DAY, lines
-from tallyspark.plans.store import SnapshotStore
+from tallyspark.plans.tables import JobTables
+from tallyspark.schemas import REPORT_FILES, REPORT_TABLES
 from tallyspark.session import job_dir, materialize
 from tallyspark.sources.tables import read_table
 
@@ -30,6 +31,12 @@ def write_text(lines_df: DataFrame, order: list[str], path: str) -> None:
     lines_df.orderBy(*order).select("text").write.mode("errorifexists").text(path)
 
 
+def _list_report(spark: SparkSession, out: str, report: str, path: str) -> None:
+    """Add a finished text report to the table ``reports`` of its folder."""
+    tables = JobTables(spark, out, {"reports": REPORT_FILES})
+    tables.finish({"reports": spark.createDataFrame([(report, path)], REPORT_FILES)})
+
+
 def _cell(col: Column, width: int, left: bool = False) -> Column:
     text = F.coalesce(col.cast("string"), F.lit(""))
     return F.format_string(f"%{'-' if left else ''}{width}s", text)
@@ -53,17 +60,16 @@ def daily_sales_text(rows: DataFrame, day: dt.date | str) -> DataFrame:
 
 
 def daily_sales_report(spark: SparkSession, base_dir: str, day: dt.date | str = REPORT_DAY,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, shop: str | None = None) -> DataFrame:
     """Per product name lines of one day with the day's total; writes the text report.
 
-    An empty day writes only the header and a 0.00 total.
+    With ``shop``, the sales that checkouts added there count too. An empty day writes only the header and a 0.00 total.
     """
-    rows = materialize(S.daily_sales_report(lines(spark, base_dir, day)))
+    rows = materialize(S.daily_sales_report(lines(spark, base_dir, day, shop)))
     out = out_dir or job_dir(spark, "daily_sales_report", base_dir)
-    store = SnapshotStore(spark, out)
     path = f"{out}/text-{day}-{uuid.uuid4().hex[:8]}"
     write_text(daily_sales_text(rows, day), ["part", "k", "name"], path)
-    store.publish({f"report_{day}": spark.createDataFrame([(path,)], "path string")})
+    _list_report(spark, out, f"daily sales {day}", path)
     return rows
 
 
@@ -146,10 +152,9 @@ def academic_report_export(spark: SparkSession, base_dir: str, out_dir: str | No
     dims = [read_table(spark, base_dir, n) for n in ("direction", "level_of_education", "types_of_training")]
     book = materialize(academic_report_book(students, *dims))
     out = out_dir or job_dir(spark, "academic_report", base_dir)
-    store = SnapshotStore(spark, out)
     path = f"{out}/text-{uuid.uuid4().hex[:8]}"
     write_text(book, ["section", "line_key"], path)
-    store.publish({"report": spark.createDataFrame([(path,)], "path string")})
+    _list_report(spark, out, "academic reports", path)
     return book
 
 
@@ -160,13 +165,11 @@ def assessment_report_export(spark: SparkSession, base_dir: str, out_dir: str |
 
     Nothing is written when no attempt is scored.
     """
-    results = materialize(PA.results(spark, base_dir))
-    named = results.select("id_log", "full_name", "total_points")
-    out = out_dir or job_dir(spark, "assessment_report", base_dir)
-    store = SnapshotStore(spark, out)
     scored = materialize(PA.scored(spark, base_dir))
+    results = materialize(Q.assessment_results(scored, read_table(spark, base_dir, "staff")))
+    named = results.select("id_log", "full_name", "total_points")
     if not scored.isEmpty():
-        store.publish({
+        JobTables(spark, out_dir or job_dir(spark, "assessment_report", base_dir), REPORT_TABLES).finish({
             "named_scores": named,
             "score_histogram": Q.score_histogram(scored),
             "department_stress": Q.department_stress(results),

@@ -1,4 +1,8 @@
-"""Retail reports and checkout over the till tables of a data folder."""
+"""Retail reports and checkout over the till tables of a data folder.
+
+Sales reports also count the sales of a checkout when they are given ``shop``, the folder that
+``jobs.checkout`` keeps its tables in.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.functions.ids import next_id
 from tallyspark.functions.joins import broadcast_if_small
 from tallyspark.operators import assortment as A
 from tallyspark.operators import forecast as Fc
 from tallyspark.operators import checkout as C
 from tallyspark.operators import sales as S
+from tallyspark.plans.jobs import checked_out_lines, checked_out_receipts
 from tallyspark.sources.tables import read_table
 
 # Day shown by the daily reports when no day is given.
@@ -22,13 +26,16 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def lines(spark: SparkSession, base_dir: str, day: dt.date | str | None = None) -> DataFrame:
+def lines(spark: SparkSession, base_dir: str, day: dt.date | str | None = None, shop: str | None = None) -> DataFrame:
+    """Valid sale lines of one day or of all; with the sales that checkouts added to ``shop``."""
     receipts = _t(spark, base_dir, "receipts")
     if day is not None:
         # One day of receipts is broadcast when a bounded count shows it is small, so the
         # sale lines are filtered in place instead of shuffled.
         receipts = broadcast_if_small(S.receipts_on(receipts, day))
-    return S.sale_lines(_t(spark, base_dir, "sale_items"), receipts, _t(spark, base_dir, "products"))
+    products = _t(spark, base_dir, "products")
+    stored = S.sale_lines(_t(spark, base_dir, "sale_items"), receipts, products)
+    return stored if shop is None else stored.unionByName(checked_out_lines(spark, shop, products, day))
 
 
 def product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,43 +50,44 @@ def stock_value_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.stock_value_by_category(_t(spark, base_dir, "products"))
 
 
-def daily_revenue_by_product(spark: SparkSession, base_dir: str, day: dt.date | str = REPORT_DAY) -> DataFrame:
-    return S.daily_revenue_by_product(lines(spark, base_dir, day))
+def daily_revenue_by_product(spark: SparkSession, base_dir: str, day: dt.date | str = REPORT_DAY,
+                             shop: str | None = None) -> DataFrame:
+    return S.daily_revenue_by_product(lines(spark, base_dir, day, shop))
 
 
-def daily_revenue_total(spark: SparkSession, base_dir: str, day: dt.date | str = REPORT_DAY) -> DataFrame:
-    return S.daily_revenue_total(lines(spark, base_dir, day))
+def daily_revenue_total(spark: SparkSession, base_dir: str, day: dt.date | str = REPORT_DAY,
+                        shop: str | None = None) -> DataFrame:
+    return S.daily_revenue_total(lines(spark, base_dir, day, shop))
 
 
-def daily_sales_report_rows(spark: SparkSession, base_dir: str, day: dt.date | str = REPORT_DAY) -> DataFrame:
-    return S.daily_sales_report(lines(spark, base_dir, day))
+def daily_sales_report_rows(spark: SparkSession, base_dir: str, day: dt.date | str = REPORT_DAY,
+                            shop: str | None = None) -> DataFrame:
+    return S.daily_sales_report(lines(spark, base_dir, day, shop))
 
 
-def daily_revenue_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.daily_revenue_all_days(lines(spark, base_dir))
+def daily_revenue_all_days(spark: SparkSession, base_dir: str, shop: str | None = None) -> DataFrame:
+    return S.daily_revenue_all_days(lines(spark, base_dir, shop=shop))
 
 
-def revenue_by_category_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.revenue_by_category_month(lines(spark, base_dir))
+def revenue_by_category_month(spark: SparkSession, base_dir: str, shop: str | None = None) -> DataFrame:
+    return S.revenue_by_category_month(lines(spark, base_dir, shop=shop))
 
 
-def cashier_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.cashier_daily_totals(_t(spark, base_dir, "receipts"), lines(spark, base_dir))
+def cashier_daily_totals(spark: SparkSession, base_dir: str, shop: str | None = None) -> DataFrame:
+    receipts = _t(spark, base_dir, "receipts")
+    if shop is not None:
+        receipts = receipts.unionByName(checked_out_receipts(spark, shop))
+    return S.cashier_daily_totals(receipts, lines(spark, base_dir, shop=shop))
 
 
-def basket_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.basket_size_stats(lines(spark, base_dir))
+def basket_size_stats(spark: SparkSession, base_dir: str, shop: str | None = None) -> DataFrame:
+    return S.basket_size_stats(lines(spark, base_dir, shop=shop))
 
 
 def duplicate_sale_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.duplicate_sale_lines(_t(spark, base_dir, "sale_items"))
 
 
-def orphan_sale_lines_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.orphan_sale_lines(_t(spark, base_dir, "sale_items"), _t(spark, base_dir, "receipts"),
-                               _t(spark, base_dir, "products"))
-
-
 def products_never_sold(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.products_never_sold(_t(spark, base_dir, "products"), _t(spark, base_dir, "sale_items"))
 
@@ -88,8 +96,8 @@ def approx_distinct_products_per_day(spark: SparkSession, base_dir: str) -> Data
     return S.approx_distinct_products_per_day(_t(spark, base_dir, "sale_items"), _t(spark, base_dir, "receipts"))
 
 
-def approx_receipt_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.approx_receipt_total_quantiles(lines(spark, base_dir))
+def approx_receipt_total_quantiles(spark: SparkSession, base_dir: str, shop: str | None = None) -> DataFrame:
+    return S.approx_receipt_total_quantiles(lines(spark, base_dir, shop=shop))
 
 
 def approx_top_products(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
@@ -107,35 +115,10 @@ def net_cart(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.net_cart(_t(spark, base_dir, "cart_events"))
 
 
-def validate_cart_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checked_cart_lines(spark, base_dir).select("cart_id", "line_no", "id_product", "quantity", "status")
-
-
 def price_cart_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.price_cart_lines(checked_cart_lines(spark, base_dir))
 
 
-def _first_id(df: DataFrame, col: str) -> int:
-    return next_id(df, col)
-
-
-def create_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
-    first = _first_id(_t(spark, base_dir, "receipts"), "id_check")
-    return C.create_receipts(checked_cart_lines(spark, base_dir), first).select(
-        "cart_id", "id_check", "created_at", "id_cashier")
-
-
-def append_sale_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    checked = checked_cart_lines(spark, base_dir)
-    receipts = C.create_receipts(checked, _first_id(_t(spark, base_dir, "receipts"), "id_check"))
-    items = C.append_sale_items(checked, receipts, _first_id(_t(spark, base_dir, "sale_items"), "id_sale"))
-    return items.drop("cart_id", "line_no")
-
-
-def decrement_stock(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.decrement_stock(_t(spark, base_dir, "products"), checked_cart_lines(spark, base_dir))
-
-
 def receipt_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.receipt_totals(checked_cart_lines(spark, base_dir))
 
@@ -167,8 +150,8 @@ def returns_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.returns_by_product(S.sale_lines(returned, _t(spark, base_dir, "receipts"), _t(spark, base_dir, "products")))
 
 
-def hourly_sales_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.hourly_sales_profile(lines(spark, base_dir))
+def hourly_sales_profile(spark: SparkSession, base_dir: str, shop: str | None = None) -> DataFrame:
+    return S.hourly_sales_profile(lines(spark, base_dir, shop=shop))
 
 
 def cart_rejects_by_status(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ STUDENT_SHEET = _schema(
     ("patronymic", StringType()), ("average_score", DoubleType()), ("sheet_row", LongType()),
 )
 STUDENT = StructType([f for f in STUDENT_SHEET.fields if f.name != "sheet_row"])
+REJECTED_STUDENTS = _schema(("sheet_row", LongType()), ("id_student", LongType()), ("reason", StringType()))
 DIRECTION = _schema(("id_direction", LongType()), ("name_direction", StringType()))
 LEVEL_OF_EDUCATION = _schema(("id_level", LongType()), ("name_level", StringType()))
 TYPES_OF_TRAINING = _schema(("id_type", LongType()), ("name_type", StringType()))
@@ -41,7 +42,12 @@ RECEIPTS = _schema(("id_check", LongType()), ("created_at", TimestampNTZType()),
 SALE_ITEMS = _schema(
     ("id_sale", LongType()), ("id_check", LongType()), ("id_product", LongType()), ("quantity", DoubleType()),
 )
-SOLD_CART_LINES = StructType([*SALE_ITEMS.fields, StructField("cart_id", LongType()), StructField("line_no", LongType())])
+CHECKED_OUT_LINES = StructType([*SALE_ITEMS.fields, StructField("cart_id", LongType()), StructField("line_no", LongType()),
+                                *RECEIPTS.fields[1:], StructField("day", DateType())])
+ORPHAN_SALE_LINES = StructType([*SALE_ITEMS.fields[:3], StructField("reason", StringType())])
+LAST_IDS = _schema(("id_check", LongType()), ("id_sale", LongType()))
+# What is sold of each product since the stock was taken, as decimal text.
+SOLD = _schema(("id_product", LongType()), ("sold", StringType()))
 CART_EVENTS = _schema(
     ("cart_id", LongType()), ("line_no", LongType()), ("action", StringType()),
     ("id_product", LongType()), ("quantity", StringType()), ("ts", TimestampNTZType()),
@@ -94,6 +100,7 @@ WAREHOUSE_ENTRIES = _schema(
     ("price", StringType()), ("id_category", StringType()), ("quantity", StringType()),
 )
 NEW_PRODUCTS = StructType([WAREHOUSE_ENTRIES["row_no"], *PRODUCTS.fields])
+REJECTED_ENTRIES = _schema(("row_no", LongType()), ("reason", StringType()))
 DELIVERIES = _schema(("row_no", LongType()), ("id_product", LongType()), ("quantity", DoubleType()))
 SHOP_WORKBOOK = StructType([StructField("row_no", LongType()), StructField("sheet", StringType()),
                             StructField("cells", ArrayType(StringType()))])
@@ -109,6 +116,16 @@ SHOP_SHEETS = {
     "receipts": _schema(("id_check", LongType()), ("created_at", StringType()), ("id_cashier", LongType()), _ROW),
     "sale_items": StructType([*SALE_ITEMS.fields, StructField(*_ROW)]),
 }
+# Written reports: text files, and the tables behind the printed assessment report.
+REPORT_FILES = _schema(("report", StringType()), ("path", StringType()))
+REPORT_TABLES = {
+    "named_scores": _schema(("id_log", LongType()), ("full_name", StringType()), ("total_points", LongType())),
+    "score_histogram": _schema(("bin", IntegerType()), ("low", DoubleType()), ("high", DoubleType()), ("count", LongType())),
+    "department_stress": _schema(("title", StringType()), ("avg_score", DoubleType()), ("colour", StringType())),
+}
+
+# Finished runs of jobs and the tables that each wrote.
+RUNS = _schema(("run", StringType()), ("number", LongType()), ("tables", ArrayType(StringType())))
 
 TABLES = {
     "attempt_requests": ATTEMPT_REQUESTS,

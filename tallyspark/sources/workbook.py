@@ -3,7 +3,7 @@
 A folder of workbooks is read with the ``binaryFile`` source; each workbook is decoded
 inside one task (``mapInPandas``) with the standard library's ``zipfile`` and XML parser,
 so the folder is read in parallel, one task per workbook, and nothing passes through the
-driver. Cells come out as text and are typed on the JVM side with ``try_cast``: a cell
+driver. A sheet is parsed row by row, so its length does not matter for memory. Cells come out as text and are typed on the JVM side with ``try_cast``: a cell
 that does not fit its column becomes null, to be caught by the load rules.
 
 Each row keeps its origin (``source_file``, ``sheet_row``) as its load order.
@@ -15,6 +15,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -27,6 +28,8 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
+# Rows handed on together.
+BATCH_ROWS = 10_000
 
 
 def _col_index(letters: str) -> int:
@@ -52,63 +55,76 @@ def _sheet_path(book: zipfile.ZipFile, sheet: str) -> str | None:
     return None
 
 
+def _elements(book: zipfile.ZipFile, path: str, name: str) -> Iterator[ElementTree.Element]:
+    """The elements called ``name``, each dropped from the tree once it has been used."""
+    with book.open(path) as part:
+        parents = []
+        for event, element in ElementTree.iterparse(part, events=("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == f"{{{_NS['m']}}}{name}":
+                yield element
+                parents[-1].remove(element)
+
+
 def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in book.namelist():
         return []
-    root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.iterfind("m:si", _NS)]
+    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))
+            for si in _elements(book, "xl/sharedStrings.xml", "si")]
 
 
 def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
     """``(row_number, {column_index: text})`` for every stored row of ``sheet``.
 
     Shared and inline strings, numbers (as stored), booleans and cached formula values
-    are returned as text; empty cells are absent.
+    are returned as text; empty cells are absent. A row without a number follows the one before.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         path = _sheet_path(book, sheet)
         if path is None:
             return
         strings = _shared_strings(book)
-        root = ElementTree.fromstring(book.read(path))
-    for row in root.iterfind("m:sheetData/m:row", _NS):
-        number = int(row.get("r"))
-        cells: dict[int, str] = {}
-        for i, c in enumerate(row.iterfind("m:c", _NS)):
-            ref = c.get("r")
-            col = _col_index(_REF.match(ref).group(1)) if ref else i
-            kind = c.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = c.find("m:v", _NS)
-                if v is None or v.text is None:
-                    continue
-                text = strings[int(v.text)] if kind == "s" else v.text
-            cells[col] = text
-        yield number, cells
+        number = 0
+        for row in _elements(book, path, "row"):
+            number = int(row.get("r", number + 1))
+            cells: dict[int, str] = {}
+            col = -1
+            for c in row.iterfind("m:c", _NS):
+                ref = c.get("r")
+                col = _col_index(_REF.match(ref).group(1)) if ref else col + 1
+                kind = c.get("t")
+                if kind == "inlineStr":
+                    text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                else:
+                    v = c.find("m:v", _NS)
+                    if v is None or v.text is None:
+                        continue
+                    text = strings[int(v.text)] if kind == "s" else v.text
+                cells[col] = text
+            yield number, cells
 
 
 def _decode(sheet: str, width: int, first_row: int, header: list[str] | None, fallbacks: dict[str, str]):
+    columns = ["source_file", "sheet_row"] + [f"c{i}" for i in range(width)]
+
+    def rows_of(path: str, content: bytes) -> Iterator[list]:
+        positions: list[int | None] = list(range(width))
+        for number, cells in sheet_rows(content, sheet):
+            if header is not None and number == 1:
+                names = {text.strip(): col for col, text in cells.items()}
+                positions = [names.get(name, names.get(fallbacks.get(name))) for name in header]
+            elif number >= first_row:
+                yield [path, number] + [cells.get(p) if p is not None else None for p in positions]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows = []
-                positions = list(range(width))
-                for number, cells in sheet_rows(content, sheet):
-                    if header is not None and number == 1:
-                        names = {text.strip(): col for col, text in cells.items()}
-                        positions = []
-                        for name in header:
-                            col = names.get(name)
-                            if col is None and name in fallbacks:
-                                col = names.get(fallbacks[name])
-                            positions.append(col)
-                        continue
-                    if number < first_row:
-                        continue
-                    rows.append([path, number] + [cells.get(p) if p is not None else None for p in positions])
-                yield pd.DataFrame(rows, columns=["source_file", "sheet_row"] + [f"c{i}" for i in range(width)])
+                rows = rows_of(path, content)
+                while part := list(islice(rows, BATCH_ROWS)):
+                    yield pd.DataFrame(part, columns=columns)
     return run
 
 

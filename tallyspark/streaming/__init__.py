@@ -1,8 +1,5 @@
 """Streaming jobs: reports kept current while records arrive as files.
 
-Each job reads a feed with Structured Streaming (declared schema, progress in a
-checkpoint), keeps the per-key state it needs in Spark's state store, and hands every
-micro-batch to ``foreachBatch``, which writes that batch's result under its batch id in a
-:class:`~tallyspark.plans.store.SnapshotStore`. A batch replayed after a restart replaces
-its earlier output instead of adding to it, so nothing is lost or counted twice.
+Each job reads a feed with Structured Streaming (declared schema, progress in a checkpoint) and
+keeps the per-key state it needs in Spark's state store.
 """

@@ -1,4 +1,9 @@
-"""Daily revenue, cart-line validation and attempt scoring over arriving records."""
+"""Daily revenue, cart-line validation and attempt scoring over arriving records.
+
+Each stream writes only what a micro-batch changed, as a partition of its table named after the batch.
+A batch that runs again after a crash replaces its partition, so nothing counts twice, and a run
+without new records writes nothing. Readers take the latest row of each key, or add the batches up.
+"""
 
 from __future__ import annotations
 
@@ -6,84 +11,45 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, StringType, StructField,
-                               StructType)
 
 from tallyspark.operators import assessments as Q
 from tallyspark.operators import checkout as C
 from tallyspark.operators import sales as S
-from tallyspark.plans.store import SnapshotStore
 from tallyspark.session import job_dir, shared_dir
 from tallyspark.sources.tables import read_stream, read_table, table_path
 
-BATCH_PREFIX = "batch_"
-
-DAILY_SCHEMA = StructType([
-    StructField("day", DateType()), StructField("lines", LongType()), StructField("revenue", DoubleType()),
-    StructField("batch", LongType())])
-CART_STATE_SCHEMA = StructType([
-    StructField("batch", LongType()), StructField("cart_id", LongType()), StructField("line_no", LongType()),
-    StructField("id_product", LongType()), StructField("quantity", DoubleType()),
-    StructField("status", StringType()), StructField("has_add", BooleanType()),
-    StructField("removed", BooleanType())])
-COUNTED_SCHEMA = StructType([
-    StructField("batch", LongType()), StructField("log_id", LongType()), StructField("position", LongType()),
-    StructField("value", LongType())])
+DAILY = "day date, lines bigint, revenue double, batch bigint"
+LINE_STATUS = ("cart_id bigint, line_no bigint, id_product bigint, quantity double, status string, in_cart boolean, "
+               "batch bigint")
+COUNTED = "log_id bigint, position bigint, value bigint, batch bigint"
 
 
-def _run(stream: DataFrame, store: SnapshotStore, checkpoint: str, output_mode: str,
-         build: Callable[[DataFrame], DataFrame], on_batch: Callable[[int], None] | None = None) -> None:
-    """Drain everything available, writing ``build(batch)`` per micro-batch.
+def _drain(stream: DataFrame, root: str, schema: str, output_mode: str, build: Callable[[DataFrame], DataFrame],
+           on_batch: Callable[[int], None] | None) -> DataFrame:
+    """Read all that has arrived and write ``build(batch)`` of each batch; all rows written so far.
 
-    ``on_batch(batch_id)`` is called after a batch is stored (for progress reporting);
-    an error raised there stops the stream before the batch is marked done, so a restart
-    replays and replaces it.
+    ``on_batch(batch_id)`` is called after a batch is written (for progress reporting); an error raised
+    there stops the stream before the batch is marked done, so the next run does it again.
     """
+    spark, table = stream.sparkSession, f"{root}/changes"
+    shared_dir(spark)
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("batch").parquet(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.publish({f"{BATCH_PREFIX}{batch_id:012d}": build(batch).withColumn("batch", F.lit(batch_id))})
+        (build(batch).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
         if on_batch is not None:
             on_batch(batch_id)
 
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(schema).parquet(table)
 
 
-def _merge_batches(store: SnapshotStore, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The merged output of every batch so far, compacted for the next run.
-
-    Reads the compacted table and only the batch tables newer than the batch it covers,
-    merges them with ``merge`` and stores the result as the new compacted table, so a
-    long-running stream never re-reads its whole history.
-    """
-    spark = store.spark
-    current = store.current()
-    upto = store.read("compacted_upto").first()["upto"] if "compacted_upto" in current else -1
-    newer = sorted((int(name[len(BATCH_PREFIX):]), paths) for name, paths in current.items()
-                   if name.startswith(BATCH_PREFIX) and int(name[len(BATCH_PREFIX):]) > upto)
-    if not newer:
-        return store.read("compacted", schema)
-    parts = spark.read.schema(schema).parquet(*[path for _, paths in newer for path in paths])
-    if "compacted" in current:
-        parts = parts.unionByName(store.read("compacted", schema))
-    store.publish({"compacted": merge(parts).select(*schema.fieldNames()),
-                   "compacted_upto": spark.createDataFrame([(newer[-1][0],)], "upto long")})
-    return store.read("compacted", schema)
-
-
-def _latest(keys: list[str], fields: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """Merge that keeps, per key, the fields of the row from the latest batch."""
-    def merge(df: DataFrame) -> DataFrame:
-        latest = df.groupBy(*keys).agg(F.max(F.struct("batch", *fields)).alias("_l"))
-        return latest.select(*keys, "_l.batch", *[F.col(f"_l.{f}").alias(f) for f in fields])
-    return merge
-
-
-def _publish_result(store: SnapshotStore, name: str, result: DataFrame) -> DataFrame:
-    """Store the merged result of the batches read so far as table ``name`` and return it."""
-    store.publish({name: result})
-    return store.read(name)
+def _latest(changes: DataFrame, *keys: str) -> DataFrame:
+    """Of each key the row that the last batch wrote."""
+    fields = [column for column in changes.columns if column not in (*keys, "batch")]
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*fields), "batch").alias("_last")).select(*keys, "_last.*")
 
 
 # Daily revenue -------------------------------------------------------------------------
@@ -95,24 +61,17 @@ def daily_revenue_stream(spark: SparkSession, sale_items_path: str, receipts: Da
 
     Re-sent copies are dropped with streaming de-duplication on ``id_sale`` (state kept
     per id); each batch's new lines are joined to the static receipts and products and
-    aggregated per day, and the daily table sums those per-batch figures. A late line
+    aggregated per day, and the result sums those per-batch figures. A late line
     still counts on its receipt's day.
     """
-    shared_dir(spark)
-    store = SnapshotStore(spark, root)
     feed = read_stream(spark, sale_items_path, "sale_items", max_files_per_trigger).dropDuplicates(["id_sale"])
 
     def per_day(batch: DataFrame) -> DataFrame:
         return (S.sale_lines(batch, receipts, products).groupBy("day")
                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")))
 
-    _run(feed, store, f"{root}/checkpoint", "append", per_day, on_batch)
-    def add_up(parts: DataFrame) -> DataFrame:
-        return (parts.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
-                                         F.max("batch").alias("batch")))
-
-    daily = _merge_batches(store, DAILY_SCHEMA, add_up).select("day", "lines", "revenue")
-    return _publish_result(store, "daily_revenue", daily).orderBy("day")
+    return (_drain(feed, root, DAILY, "append", per_day, on_batch).groupBy("day")
+            .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")).orderBy("day"))
 
 
 def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,11 +88,8 @@ def cart_validation_stream(spark: SparkSession, cart_events_path: str, products:
     """Validate net cart lines continuously; removes cancel a line whenever they arrive.
 
     A streaming aggregate per ``(cart_id, line_no)`` keeps the winning add and whether a
-    remove was seen; each batch re-validates the lines it changed and writes them. The
-    current status of a line is its row from the latest batch that touched it.
+    remove was seen; each batch validates and writes the lines it changed.
     """
-    shared_dir(spark)
-    store = SnapshotStore(spark, root)
     events = read_stream(spark, cart_events_path, "cart_events", max_files_per_trigger)
     is_add = F.col("action") == "add"
     state = events.groupBy("cart_id", "line_no").agg(
@@ -141,19 +97,14 @@ def cart_validation_stream(spark: SparkSession, cart_events_path: str, products:
                                       "quantity"))).alias("_add"),
         F.max((F.col("action") == "remove").cast("int")).alias("_removed"))
 
-    def revalidate(batch: DataFrame) -> DataFrame:
-        lines = batch.select("cart_id", "line_no", F.col("_add.id_product").alias("id_product"),
-                             F.col("_add.quantity").alias("quantity"), F.col("_add.ts").alias("ts"),
-                             F.col("_add").isNotNull().alias("has_add"), (F.col("_removed") == 1).alias("removed"))
-        checked = C.validate_cart_lines(lines, products)
-        return checked.select("cart_id", "line_no", "id_product", "quantity", "status", "has_add", "removed")
+    def validate(batch: DataFrame) -> DataFrame:
+        lines = batch.select("cart_id", "line_no", "_add.id_product", "_add.quantity", "_add.ts",
+                             (F.col("_add").isNotNull() & (F.col("_removed") == 0)).alias("in_cart"))
+        return C.validate_cart_lines(lines, products).select(
+            "cart_id", "line_no", "id_product", "quantity", "status", "in_cart")
 
-    _run(state, store, f"{root}/checkpoint", "update", revalidate, on_batch)
-    merge = _latest(["cart_id", "line_no"], ["id_product", "quantity", "status", "has_add", "removed"])
-    latest = _merge_batches(store, CART_STATE_SCHEMA, merge)
-    current = (latest.filter(F.col("has_add") & ~F.col("removed"))
-               .select("cart_id", "line_no", "id_product", "quantity", "status"))
-    return _publish_result(store, "line_status", current)
+    return _latest(_drain(state, root, LINE_STATUS, "update", validate, on_batch), "cart_id", "line_no").filter(
+        "in_cart").drop("in_cart")
 
 
 def stream_cart_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,19 +124,11 @@ def attempt_scoring_stream(spark: SparkSession, answers_path: str, logs: DataFra
     however late it arrives; each batch writes the positions it changed. Scores are the
     complete attempts over the latest counted answers.
     """
-    shared_dir(spark)
-    store = SnapshotStore(spark, root)
     answers = read_stream(spark, answers_path, "answers", max_files_per_trigger)
     state = answers.groupBy("log_id", "position").agg(F.min(F.struct("ts", "value")).alias("_first"))
-
-    def changed(batch: DataFrame) -> DataFrame:
-        return batch.select("log_id", "position", F.col("_first.value").alias("value"))
-
-    _run(state, store, f"{root}/checkpoint", "update", changed, on_batch)
-    counted = _merge_batches(store, COUNTED_SCHEMA, _latest(["log_id", "position"], ["value"])).select(
-        "log_id", "position", "value")
-    progress = Q.progress_from_counted(logs, counted, questions)
-    return _publish_result(store, "scores", Q.score_attempts(progress))
+    changes = _drain(state, root, COUNTED, "update",
+                     lambda batch: batch.select("log_id", "position", "_first.value"), on_batch)
+    return Q.score_attempts(Q.progress_from_counted(logs, _latest(changes, "log_id", "position"), questions))
 
 
 def stream_attempt_scoring(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyspark import schemas as T
 from tallyspark.operators import assortment
 from tallyspark.operators import assessments as Q
 from tallyspark.plans import intake, jobs
-from tallyspark.plans.store import SnapshotStore
+from tallyspark.plans.tables import JobTables
 
 NOON = dt.datetime(2025, 5, 1, 12)
 
@@ -27,7 +27,7 @@ def test_warehouse_entries_count_once(spark, scratch):
     for _ in range(2):
         frame = spark.createDataFrame(entries, T.WAREHOUSE_ENTRIES)
         assert _rows(intake.take_in_warehouse_entries(spark, frame, products, scratch)) == want
-        rejected = SnapshotStore(spark, scratch).read("rejected_entries")
+        rejected = JobTables(spark, scratch, intake.WAREHOUSE_TABLES).latest("rejected_entries")
         assert _rows(rejected) == [(4, "bad_price"), (5, "empty_name"), (6, "unknown_product"), (7, "bad_quantity")]
     later = spark.createDataFrame([*entries, (9, "delivery", 2, None, None, None, "-1")], T.WAREHOUSE_ENTRIES)
     assert _rows(intake.take_in_warehouse_entries(spark, later, products, scratch))[1][4] == 2.0
@@ -40,7 +40,7 @@ def test_question_sheet_adds_tests_and_questions_once(spark, scratch):
     for _ in range(2):
         added = intake.add_question_sheet(spark, spark.createDataFrame(entries, T.QUESTION_ENTRIES), questions, logs, scratch)
         assert _rows(added) == [(2, 6, 1, "Стресс", " "), (3, 7, 8, "Сон", "Спите?")]
-        assert _rows(SnapshotStore(spark, scratch).read("tests")) == [(1, "Стресс"), (8, "Сон"), (9, "Отдых")]
+        assert _rows(JobTables(spark, scratch, intake.QUESTION_TABLES).latest("tests")) == [(1, "Стресс"), (8, "Сон"), (9, "Отдых")]
 
 
 def test_later_requests_continue_the_log(spark, scratch):

@@ -1,4 +1,4 @@
-"""Jobs that write: idempotent reruns, conservation and one-commit publishing."""
+"""Jobs that write: reruns add nothing, stock is conserved, reports hold what they should."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tallyspark import schemas as T
 from tallyspark.operators import checkout as C
 from tallyspark.operators.loading import loaded_students
 from tallyspark.plans import exports, jobs
-from tallyspark.plans.store import SnapshotStore
+from tallyspark.plans.tables import JobTables
 from tallyspark.sources.tables import read_table
 
 
@@ -20,10 +20,8 @@ def test_student_load_is_idempotent(spark, sf001, scratch):
     sheets = {n: read_table(spark, sf001, n) for n in jobs.ACADEMIC_TABLES}
     first = jobs.load_academic_sheets(spark, sheets, scratch)
     assert first["student"] > 0 and first["direction"] == 40
-    store = SnapshotStore(spark, scratch)
-    version = store.version()
+    store = JobTables(spark, scratch, jobs.ACADEMIC_TABLES)
     assert jobs.load_academic_sheets(spark, sheets, scratch) == {}
-    assert store.version() == version
     assert rows_of(store.read("student")) == rows_of(loaded_students(sheets["student"]))
 
 
@@ -37,7 +35,7 @@ def test_stored_rows_win_and_invalid_rows_never_shadow(spark, scratch):
     later = spark.createDataFrame([(1, 0, 0, 0, "S9", "Z", None, 2.0, 1), (2, 0, 0, 0, "S2", "B", None, 4.5, 2)],
                                   T.STUDENT_SHEET)
     jobs.load_academic_sheets(spark, {"student": later, **empty}, scratch)
-    got = rows_of(SnapshotStore(spark, scratch).read("student").select("id_student", "surname", "average_score"))
+    got = rows_of(JobTables(spark, scratch, jobs.ACADEMIC_TABLES).read("student").select("id_student", "surname", "average_score"))
     assert got == [(1, "S1", 3.0), (2, "S2", 4.5)]
 
 
@@ -45,13 +43,13 @@ def test_checkout_conserves_stock_and_reruns_add_nothing(spark, sf001, scratch):
     t = {n: read_table(spark, sf001, n) for n in ["cart_events", "products", "receipts", "sale_items"]}
     n = jobs.checkout(spark, t["cart_events"], t["products"], t["receipts"], t["sale_items"], scratch)
     assert n > 0
-    store = SnapshotStore(spark, scratch)
+    store = JobTables(spark, scratch, jobs.CHECKOUT_TABLES)
     assert jobs.checkout(spark, t["cart_events"], t["products"], t["receipts"], t["sale_items"], scratch) == 0
-    receipts = store.read("receipts_added")
-    items = store.read("sale_items_added")
+    receipts = store.read("receipts")
+    items = store.read("sale_items")
     assert receipts.count() == n
     before = t["products"].agg(F.sum("stock")).first()[0]
-    after = store.read("products").agg(F.sum("stock")).first()[0]
+    after = store.latest("products").agg(F.sum("stock")).first()[0]
     sold = items.agg(F.sum("quantity")).first()[0]
     assert abs(before - after - sold) < 1e-6
     max_check = t["receipts"].agg(F.max("id_check")).first()[0]
@@ -70,7 +68,7 @@ def test_repeated_lines_can_oversell(spark, scratch):
     empty_r = spark.createDataFrame([], T.RECEIPTS)
     empty_s = spark.createDataFrame([], T.SALE_ITEMS)
     jobs.checkout(spark, events, products, empty_r, empty_s, scratch)
-    assert SnapshotStore(spark, scratch).read("products").first()["stock"] == -1.0
+    assert JobTables(spark, scratch, jobs.CHECKOUT_TABLES).latest("products").first()["stock"] == -1.0
 
 
 def _ts(text):
@@ -84,7 +82,7 @@ def test_scoring_run_scores_once(spark, sf001, scratch):
     n = jobs.scoring_run(spark, t["test_logs"], t["answers"], t["questions"], scratch)
     assert n > 0
     assert jobs.scoring_run(spark, t["test_logs"], t["answers"], t["questions"], scratch) == 0
-    scores = SnapshotStore(spark, scratch).read("mental_scores")
+    scores = JobTables(spark, scratch, jobs.SCORING_TABLES).read("mental_scores")
     assert sorted(r[0] for r in scores.select("id_score").collect()) == list(range(1, n + 1))
 
 
@@ -92,7 +90,7 @@ def test_roster_loads_only_once(spark, sf001, scratch):
     staff = read_table(spark, sf001, "staff")
     assert jobs.import_roster(spark, staff, scratch) is True
     assert jobs.import_roster(spark, staff, scratch) is False
-    employees = SnapshotStore(spark, scratch).read("employees")
+    employees = JobTables(spark, scratch, jobs.ROSTER_TABLES).read("employees")
     assert "password" not in employees.columns
     assert employees.count() == staff.count()
 
@@ -138,11 +136,11 @@ def test_assessment_report_writes_nothing_without_scores(spark, sf0001, scratch)
     out = os.path.join(scratch, "report")
     named = exports.assessment_report_export(spark, folder, out_dir=out)
     assert named.count() == 0
-    assert SnapshotStore(spark, out).current() == {}
+    assert not os.path.exists(out)
 
 
 def test_assessment_report_writes_histogram_and_departments(spark, sf0001, scratch):
     named = exports.assessment_report_export(spark, sf0001, out_dir=scratch)
-    store = SnapshotStore(spark, scratch)
-    assert set(store.current()) == {"named_scores", "score_histogram", "department_stress"}
-    assert store.read("score_histogram").agg(F.sum("count")).first()[0] >= named.count()
+    store = JobTables(spark, scratch, T.REPORT_TABLES)
+    assert store.latest("named_scores").count() == named.count() and not store.latest("department_stress").isEmpty()
+    assert store.latest("score_histogram").agg(F.sum("count")).first()[0] >= named.count()
