@@ -71,6 +71,15 @@ def exact_difference(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_subtract(exact(a), exact(b)).cast("string"), (a.cast("double") - b.cast("double")).cast("string"))
 
 
+def exact_product(a: Column, b: Column) -> Column:
+    """``a * b`` of two numbers or their texts: a decimal if their prices and amounts fit, else null."""
+    def fitted(value: Column, kind: str) -> Column:
+        number = value.try_cast(kind)
+        return F.when(number.cast("double") == value.cast("double"), number)
+
+    return F.try_multiply(fitted(a, "decimal(12,4)"), fitted(b, "decimal(25,12)"))
+
+
 def half_up_mean_2dp(total: Column, count: Column) -> Column:
     """``total / count`` rounded half away from zero to two places, as a double.
 

@@ -388,3 +388,40 @@ def risk_escalations(scored: DataFrame, staff: DataFrame) -> DataFrame:
     return (rose.join(staff.select(F.col("id_emp").alias("emp_id"), "full_name"), "emp_id")
             .select(F.col("log_id").alias("id_log"), "emp_id", "full_name", "test_id", "previous_points",
                     previous.alias("previous_risk"), "total_points", risk.alias("risk")))
+
+
+def score_standing(scored: DataFrame) -> DataFrame:
+    """The percentile of every scored attempt among all of its test, equal scores sharing theirs.
+
+    Attempts are counted per test and score first, so the running count is over a test's few scores.
+    """
+    counts = scored.groupBy("test_id", "total_points").agg(F.count(F.lit(1)).alias("n"))
+    test = Window.partitionBy("test_id")
+    below = F.coalesce(F.sum("n").over(test.orderBy("total_points").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    places = counts.select("test_id", "total_points", (100 * (below + F.col("n") / 2) / F.sum("n").over(test)).alias("percentile"))
+    return scored.join(places, ["test_id", "total_points"]).select(
+        F.col("log_id").alias("id_log"), "emp_id", "test_id", "total_points", "percentile")
+
+
+def answer_patterns(logs: DataFrame, answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """How long every finished attempt took, and its longest row of equal answers.
+
+    ``seconds`` runs from the start of the attempt to its last counted answer.
+    """
+    tests = questions.groupBy("test_id").agg(F.count(F.lit(1)).alias("n_questions"))
+    counted = answers.groupBy("log_id", "position").agg(F.min(F.struct("ts", "value")).alias("first"))
+    attempts = logs.join(tests, "test_id").select("id_log", "test_id", "n_questions", "date_passed")
+    given = (counted.join(attempts, F.col("log_id") == F.col("id_log"))
+             .filter(F.col("position").between(F.lit(1), F.col("n_questions")))
+             .groupBy("id_log", "test_id", "n_questions", "date_passed")
+             .agg(F.sort_array(F.collect_list(F.struct("position", "first.value"))).alias("row"), F.max("first.ts").alias("last"))
+             .filter(F.size("row") == F.col("n_questions")))
+    start = F.struct(F.lit(None).cast("bigint").alias("value"), F.lit(0).alias("run"), F.lit(0).alias("longest"))
+
+    def follow(state, answer):
+        run = F.when(answer["value"] == state["value"], state["run"] + 1).otherwise(1)
+        return F.struct(answer["value"].alias("value"), run.alias("run"), F.greatest(state["longest"], run).alias("longest"))
+
+    longest = F.aggregate("row", start, follow, lambda state: state["longest"])
+    return given.select("id_log", "test_id", "n_questions", longest.cast("bigint").alias("longest_run"),
+                        F.timestamp_diff("SECOND", F.col("date_passed"), F.col("last")).alias("seconds"))

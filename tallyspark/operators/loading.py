@@ -88,6 +88,23 @@ def rejected_rows(sheet: DataFrame, key: str = STUDENT_KEY, order: str = "sheet_
             .filter(F.col("reason").isNotNull()))
 
 
+def record_conflicts(sheet: DataFrame) -> DataFrame:
+    """Fields in which other sheet rows of a student contradict the loaded record.
+
+    Filled cells count, those of incomplete rows too; empty ones contradict nothing. One row per student
+    and field, with the number of different contradicting values and the last row that has one.
+    """
+    fields = [c for c in STUDENT_COLUMNS if c != STUDENT_KEY]
+    loaded = loaded_students(sheet).select(STUDENT_KEY, F.struct(*fields).alias("loaded"))
+    cells = [F.when(~F.col(f"loaded.{c}").eqNullSafe(F.col(c)), F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")))
+             for c in fields]
+    differing = (sheet.join(loaded, STUDENT_KEY).select(STUDENT_KEY, "sheet_row", F.explode(F.array(*cells)).alias("cell"))
+                 .filter("cell.value is not null"))
+    # Values are made distinct first, so that a student with very many rows is combined in every task.
+    values = differing.groupBy(STUDENT_KEY, "cell.field", "cell.value").agg(F.max("sheet_row").alias("last_row"))
+    return values.groupBy(STUDENT_KEY, "field").agg(F.count(F.lit(1)).alias("other_values"), F.max("last_row").alias("last_row"))
+
+
 def get_or_create_dimension(dim: DataFrame, rows: DataFrame, name_col: str, dim_id: str, dim_name: str,
                             order: str, first_id: int) -> tuple[DataFrame, DataFrame]:
     """Add the unseen names of ``rows`` to dimension ``dim`` and swap names for ids.

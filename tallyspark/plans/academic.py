@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import academic as A
 from tallyspark.operators.loading import drop_blank_keys as _drop_blank_keys
-from tallyspark.operators.loading import loaded_students, rejected_rows
+from tallyspark.operators.loading import loaded_students, record_conflicts, rejected_rows
 from tallyspark.sources.tables import read_table
 
 
@@ -108,3 +108,7 @@ REPORTS = {
 def students_with_missing_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
     d, lv, f = _dims(spark, base_dir)
     return A.students_with_missing_lookups(students(spark, base_dir), d, lv, f)
+
+
+def student_record_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return record_conflicts(read_table(spark, base_dir, "student"))

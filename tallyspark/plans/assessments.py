@@ -150,3 +150,11 @@ def stress_risk_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def test_completion_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.test_completion_rates(progress(spark, base_dir))
+
+
+def score_standing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.score_standing(scored(spark, base_dir))
+
+
+def answer_pattern_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.answer_patterns(*(_t(spark, base_dir, n) for n in ("test_logs", "answers", "questions")))

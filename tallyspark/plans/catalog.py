@@ -40,6 +40,12 @@ CATALOG: dict[str, Job] = {
     "products_bought_together": retail.products_bought_together,
     "checkout_time_order_receipts": jobs.checkout_time_order_receipts,
     "warehouse_intake_run": intake.warehouse_intake_run,
+    "stock_balance_run": intake.stock_balance_run,
+    "till_close_run": jobs.till_close_run,
+    "reorder_plan": retail.reorder_plan,
+    "score_standing": assessments.score_standing,
+    "answer_pattern_checks": assessments.answer_pattern_checks,
+    "student_record_conflicts": academic.student_record_conflicts,
     "load_shop_workbook": intake.load_shop_workbook,
     "demand_forecast_by_product": retail.demand_forecast_by_product,
     "net_cart": retail.net_cart,

@@ -162,3 +162,7 @@ def stock_after_checkout_in_time_order(spark: SparkSession, base_dir: str) -> Da
     """Product stock once every cart is checked out in time order."""
     products = _t(spark, base_dir, "products")
     return C.stock_after_time_order(products, checkout_carts_in_time_order(spark, base_dir))
+
+
+def reorder_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.reorder_plan(*(_t(spark, base_dir, n) for n in ("sale_items", "receipts", "products")))
