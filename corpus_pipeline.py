@@ -8,24 +8,39 @@ source and n_chars. Every stage works on all that the stage before it kept.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import chunk_encoding, decontamination, line_templates, near_duplicates, toxicity
 from tallyspark.session import shared_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``ids``; rows without an id stay."""
-    return docs.join(ids.select(F.col("doc_id").alias("_id")).distinct(), F.col("doc_id") == F.col("_id"), "left_anti")
+def _keyed(docs: DataFrame, key: Column) -> tuple[DataFrame, str]:
+    """``docs`` with a key for each row under a name that no other column has, and that name."""
+    name = "key"
+    while name in docs.columns:
+        name = f"_{name}"
+    return docs.withColumn(name, key), name
+
+
+def _without(docs: DataFrame, rejected: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``rejected(docs, key column)`` names in its column doc_id.
+
+    A row's key is a hash of its id and text, so rows without an id are judged like all others.
+    """
+    keyed, key = _keyed(docs, F.xxhash64("doc_id", "text"))
+    out = rejected(keyed, key).select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(out, key, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold; insults are learned from the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~toxicity.held_out())
-    scores = toxicity.score_toxicity(docs, toxicity.learn_insults(docs, labels))
-    return _without(docs, scores.where(F.col("score") >= toxicity.THRESHOLD))
+    insults = toxicity.learn_insults(docs, labels)
+    return _without(docs, lambda keyed, key: toxicity.score_toxicity(keyed, insults, key).where(
+        F.col("score") >= toxicity.THRESHOLD))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,16 +51,18 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Rows without an id come last in their group; of rows that repeat an id one stays.
     """
-    groups = near_duplicates.near_duplicate_groups(docs)
-    named = _without(docs.where("doc_id is not null"), groups.where("not kept")).dropDuplicates(["doc_id"])
-    return named.unionAll(docs.where("doc_id is null"))
+    last = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("text"), 2)
+    keyed, key = _keyed(docs, F.coalesce(F.col("doc_id").cast("long"), last))
+    copies = near_duplicates.near_duplicate_groups(keyed, key).where("not kept").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(copies, key, "left_anti").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, decontamination.find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, lambda keyed, key: decontamination.find_benchmark_items(keyed, items, key))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

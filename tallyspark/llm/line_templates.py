@@ -11,8 +11,8 @@ A template is boilerplate when it recurs in several texts between different surr
 Boilerplate often has many lines, so the surroundings of a line are the nearest lines before
 and after it that don't recur; blank lines don't count. Equal texts count as one. Texts with
 hardly a line of their own are copies of each other, which are a matter for near-duplicate
-removal: they don't make a line boilerplate, but lose it when other texts do. The document
-with the smallest id keeps its lines, so nothing is lost from the corpus altogether.
+removal: they don't make a line boilerplate, but lose it when other texts do. All documents lose
+the same lines, the first one too, so that copies of a document stay copies.
 """
 
 from __future__ import annotations
@@ -39,8 +39,7 @@ def line_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     depth = F.lit(LEADING_TOKENS)
     filled = F.filter(F.transform(lines, lambda own, k: F.struct(k.alias("line"), own.alias("own"))),
                       lambda line: line["own"].rlike(r"\S"))
-    rows = (docs.where(F.col(id_col).isNotNull())
-            .select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("copy"), filled.alias("filled"),
+    rows = (docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("copy"), filled.alias("filled"),
                     (F.octet_length(text_col) - F.size(lines) + 1).alias("bytes"))
             .select("doc_id", "copy", "bytes", F.posexplode(F.arrays_zip(
                 F.col("filled"), F.slice("filled.own", F.lit(2), F.size("filled")).alias("after"),
@@ -81,8 +80,8 @@ def drop_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text_col``; all rows and columns stay.
 
-    Null and empty texts stay as they are, as do rows without an id. Repeated rows lose the
-    same lines and count as one document. A text may end up empty.
+    Null and empty texts stay as they are. Equal texts lose the same lines, whatever their ids, and
+    count as one document. A text may end up empty.
     """
     lines = materialize(line_templates(docs, id_col, text_col))
     lines = lines.withColumn("template", F.explode(F.array("first", "second"))).where("template is not null").drop("first", "second")
@@ -90,18 +89,20 @@ def drop_boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.count(F.lit(1)).alias("n"), F.min("copy").alias("low"), F.max("copy").alias("high")
     ).where((F.col("n") >= min_documents) & (F.col("low") < F.col("high"))).select("template")
     often = materialize(lines.join(often, "template"))
-    known = (often.groupBy("template", "copy").agg(F.min("doc_id").alias("keeper"))
-             .groupBy("template").agg(F.count(F.lit(1)).alias("texts"), F.min("keeper").alias("keeper"))
-             .where(F.col("texts") >= min_documents).select("template", "keeper"))
+    known = (often.select("template", "copy").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("texts"))
+             .where(F.col("texts") >= min_documents).select("template"))
     recurring = often.join(known, "template")
     boilerplate = (_surroundings(recurring).groupBy("template").agg(F.count(F.lit(1)).alias("n"))
                    .where(F.col("n") >= min_documents).select("template"))
-    dropped = (recurring.join(boilerplate, "template").where("doc_id <> keeper")
-               .groupBy(F.col("doc_id").alias("_own_id")).agg(F.collect_set("line").alias("_dropped")))
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, k: ~F.array_contains("_dropped", k)), "\n")
-    return (docs.join(dropped, F.col(id_col) == F.col("_own_id"), "left")
-            .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(kept))
-            .select(*docs.columns))
+    dropped = (recurring.join(boilerplate, "template")
+               .groupBy("doc_id", "copy").agg(F.collect_set("line").alias("lines")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    text = F.col("row").getField(text_col)
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, k: ~F.array_contains("lines", k)), "\n")
+    text = F.when(F.col("lines").isNull(), text).otherwise(kept)
+    # The id takes part in the join so that copies of one text are spread over all tasks.
+    return (rows.join(dropped, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("copy")), "left")
+            .select(*((text if name == text_col else F.col("row").getField(name)).alias(name) for name in docs.columns)))
 
 
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -138,7 +138,7 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     out = line_templates.drop_boilerplate_lines(docs)
     assert out.columns == docs.columns
     kept = {r["doc_id"]: r["text"] for r in out.collect()}
-    assert kept[0] == texts[0] and all(kept[k].split("\n") == texts[k].split("\n")[::2] for k in range(1, 8))
+    assert all(kept[k].split("\n") == texts[k].split("\n")[::2] for k in texts)
     assert all(kept[k] == copies[k] for k in copies) and kept[40] is None and kept[41] == ""
 
 
@@ -151,7 +151,7 @@ def test_boilerplate_of_many_lines_goes_despite_blank_lines_and_copies(spark):
     edited = {k: "\n".join([*article[:k - 60], " ".join(_words(12, k)), *article[k - 59:], notice[0]]) for k in range(61, 75)}
     out = line_templates.drop_boilerplate_lines(_docs(spark, texts | copies | edited)).collect()
     kept = {r["doc_id"]: r["text"] for r in out}
-    assert kept[0] == texts[0] and all(kept[k].split("\n") == [own[k], "", ""] for k in range(1, 8))
+    assert all(kept[k].split("\n") == [own[k], "", ""] for k in own)
     assert all(kept[k] == text.rpartition("\n")[0] for k, text in (copies | edited).items())
 
 
@@ -159,7 +159,16 @@ def test_short_boilerplate_lines_go_unless_they_hold_no_word(spark):
     texts = {k: "\n".join([" ".join(_words(30, k)), "Rights reserved.", " ".join(_words(30, k + 50)), "}", "17"]) for k in range(8)}
     kept = {r["doc_id"]: r["text"].split("\n") for r in line_templates.drop_boilerplate_lines(_docs(spark, texts)).collect()}
     for k, text in texts.items():
-        assert kept[k] == [line for line in text.split("\n") if k == 0 or line != "Rights reserved."]
+        assert kept[k] == [line for line in text.split("\n") if line != "Rights reserved."]
+
+
+def test_boilerplate_goes_by_text_where_ids_repeat_or_lack(spark):
+    notice = "Printed by the press office of the yearly report today"
+    texts = [(k % 3 or None, " ".join(_words(12, k)) + "\n" + notice, k) for k in range(9)] + [(1, notice + "\nand more", 9)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lines int")
+    kept = {r["lines"]: r["text"] for r in line_templates.drop_boilerplate_lines(docs).collect()}
+    assert kept == {k: "and more" if k == 9 else text.split("\n")[0] for _, text, k in texts}
+    assert line_templates.drop_boilerplate_lines(docs.limit(0)).count() == 0
 
 
 def test_preferences_share_the_common_turns(spark):
