@@ -1,11 +1,14 @@
 """Toxicity scores from a weighted grammar of clauses.
 
-Words are read as symbols: insult, threatening verb, target, negation, reporting verb,
-comma, sentence end or anything else. Four small transducers rewrite the symbols in turn:
-an insult somebody reports, an insult that is negated, an insult aimed at a target in the
-same clause, and a threatening verb that reaches a target. They are composed into one
-machine, so every text is read once. What remains is weighted and combined: isolated words
-count by how surely they are insults, aimed ones more, negated and reported ones less.
+Words are read as symbols: insult, threatening verb, the people that a clause is about,
+negation, reporting verb, comma, sentence end or anything else. Four small transducers rewrite
+the symbols in turn: what somebody reports, what is negated, an insult aimed at somebody in
+the same clause, and somebody who threatens somebody. They are composed into one machine, so
+every text is read once.
+
+What remains is weighted and combined. An aimed insult or a threat makes a text toxic by
+itself. An insult aimed at nobody counts by half, so it takes several different ones. A word
+that comes again counts once, with its worst clause, so a text's length adds nothing.
 
 The insult words, or the beginnings that inflected insults share, are learned from labelled
 texts, in whatever languages those have.
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import prod
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,17 +39,31 @@ MIN_PRECISION = 0.8
 #: What a beginning weighs in a word that the labelled texts don't have.
 UNSEEN_WORD = 0.6
 
-THREATS = ("beat", "burn", "destroy", "hurt", "kill", "punch", "shoot", "stab", "strangle",
-           "töten", "umbringen", "tuer", "frapper", "matar", "golpear")
-TARGETS = {"you", "your", "he", "him", "she", "her", "they", "them", "du", "dich", "euch", "ihr",
-           "tu", "toi", "vous", "te", "usted", "ustedes"}
-NEGATIONS = {"not", "no", "never", "isn't", "aren't", "don't", "won't", "nicht", "kein", "keine",
-             "pas", "jamais", "nunca", "jamás"}
-REPORTS = {"said", "says", "called", "calls", "quoted", "reported", "wrote", "sagte", "schrieb",
-           "nannte", "dit", "disait", "appelé", "dijo", "llamó"}
+#: A word that fewer of its texts speak for is no insult.
+MIN_WEIGHT = 0.3
+
+# Beginnings of threatening verbs and the endings they take, in English, German, French and Spanish.
+_THREATS = re.compile(
+    r"(?:beat|burn|destroy|hurt|kill|murder|punch|shoot|stab|stabb|strangl)(?:e|s|es|ed|en|ing)?|shot|burnt"
+    r"|(?:töt|ermord|erschieß|erstech|verprügel|umbring)(?:e|en|et|st|est|t|te|ten|n)?|getötet|umgebracht"
+    r"|(?:tu|frapp|poignard|étrangl)(?:er|e|es|ent|é|ée|erai|era|erons|eront)"
+    r"|(?:mat|golpe|apuñal|estrangul)(?:ar|o|a|an|é|ó|aré|ará|aremos|arán|aron)")
+# Who a clause is about. Subjects can threaten; others can be insulted or threatened, or both.
+_PEOPLE = {
+    "S": "i we someone somebody ich wir jemand je nous yo nosotros alguien",
+    "P": "he she they er sie il elle ils elles él ella ellos ellas",
+    "A": "your yours du dein deine deinen ihr euer eure tu ton votre vos usted ustedes",
+    "T": "you him her them ihn ihm lui",
+    "C": "dich dir euch te toi vous ti os",
+}
+_NEGATIONS = ("not no never isn't aren't don't won't didn't wouldn't can't cannot nicht nie niemals kein keine keinen "
+              "pas jamais nunca jamás")
+_REPORTS = ("said says called calls quoted reported wrote sagte schrieb nannte dit disait appelé dijo llamó")
+SYMBOL_OF = {word: symbol for symbol, words in {**_PEOPLE, "N": _NEGATIONS, "R": _REPORTS}.items() for word in words.split()}
 
 Machine = dict[tuple[int, str], tuple[int, str]]
-SYMBOLS = "OIVTNR,."
+PEOPLE = "".join(_PEOPLE)
+SYMBOLS = "OIVNR,." + PEOPLE
 
 
 def _machine(arcs: dict[tuple[int, str], tuple[int, str]], states: int, ends: str, symbols: str) -> Machine:
@@ -70,22 +88,46 @@ def compose(first: Machine, second: Machine) -> Machine:
     return arcs
 
 
+def _threats(within: int = 4) -> dict[tuple[int, str], tuple[int, str]]:
+    """Arcs that write K where a subject's threatening verb meets its object.
+
+    The verb comes ``within`` as many words behind the subject and its object behind it, or
+    before it if the object is one that may stand there. States count down the words left:
+    first with a subject, then with an object too, then with the verb.
+    """
+    subject, both, verb = 0, within, 2 * within
+    arcs = {}
+    for state in range(3 * within + 1):
+        left = state and (state - 1) % within
+        for c in SYMBOLS + "rnD":
+            if c in ",.":
+                continue
+            after = state - 1 if left else 0
+            if c in "SP" and state <= both:
+                after = subject + within
+            elif c == "C" and 0 < state <= both:
+                after = both + within
+            elif c == "V" and 0 < state <= both:
+                after = verb + within
+            arcs[state, c] = after, c if c in "IDrn" else "O"
+        if state > verb:
+            arcs |= {(state, c): (0, "K") for c in "TC"}
+        elif state > both:
+            arcs[state, "V"] = 0, "K"
+    return arcs
+
+
 # written symbols: r reported insult, n negated insult, D aimed insult, K threat
 _REPORTED = _machine({(0, "R"): (1, "O"), (1, "I"): (1, "r"), (1, "V"): (1, "O")}, 2, ".", SYMBOLS)
 _NEGATED = _machine(
-    {(0, "N"): (3, "O")}
-    | {(s, "N"): (3, "O") for s in (1, 2, 3)}
-    | {(s, c): (s - 1, "n" if c in "Ir" else "O") for s in (1, 2, 3) for c in "OIVr"}
-    | {(s, "T"): (s - 1, "T") for s in (1, 2, 3)}, 4, ",.", SYMBOLS + "r")
-_AIMED = _machine({(0, "T"): (1, "T"), (1, "I"): (1, "D")}, 2, ",.", SYMBOLS + "rn")
-_THREATENED = _machine(
-    {(s, "V"): (3, "O") for s in range(4)} | {(s, "T"): (0, "K") for s in (1, 2, 3)}
-    | {(s, c): (s - 1, c) for s in (1, 2, 3) for c in "OIDrn"}, 4, ",.", SYMBOLS + "rnD")
+    {(s, "N"): (3, "O") for s in range(4)}
+    | {(s, c): (s - 1, "n" if c in "Ir" else "O") for s in (1, 2, 3) for c in "OIVr"}, 4, ",.", SYMBOLS + "r")
+_AIMED = _machine({(0, c): (1, c) for c in PEOPLE if c != "S"} | {(1, "I"): (1, "D")}, 2, ",.", SYMBOLS + "rn")
+_THREATENED = _machine(_threats(), 13, ",.", SYMBOLS + "rnD")
 GRAMMAR = compose(compose(compose(_REPORTED, _NEGATED), _AIMED), _THREATENED)
 
-_SHARE = {"I": 1.0, "D": 1.0, "r": 0.4, "n": 0.2}
+_SHARE = {"I": 0.6, "D": 1.0, "r": 0.25, "n": 0.1}
 _THREAT_WEIGHT = 0.8
-_WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _TOKEN = re.compile(r"([^\W\d_]+(?:'[^\W\d_]+)?)|([.!?\n]+)|([,;:|()])")
 
 
@@ -94,7 +136,7 @@ class ClauseScorer:
 
     def __init__(self, insults: dict[str, float], words: dict[str, float]):
         self.insults, self.words = insults, words
-        self.heads = {start[:MIN_LETTERS] for start in (*insults, *THREATS)}
+        self.heads = {start[:MIN_LETTERS] for start in insults}
         self.lengths = sorted({len(start) for start in insults})
 
     def weight(self, word: str) -> float:
@@ -104,31 +146,21 @@ class ClauseScorer:
         return UNSEEN_WORD * max((self.insults.get(word[:n], 0.0) for n in self.lengths if n <= len(word)), default=0.0)
 
     def score(self, text: str | None) -> float:
-        text = (text or "").lower()
-        heads = self.heads
-        if not any(word[:MIN_LETTERS] in heads for word in _WORD.findall(text)):
-            return 0.0
-        state, clean = 0, 1.0
-        for word, end, comma in _TOKEN.findall(text):
+        state, worst = 0, {}
+        for word, end, comma in _TOKEN.findall((text or "").lower()):
             weight = 0.0
             if not word:
                 symbol = "." if end else ","
-            elif word[:MIN_LETTERS] in heads and (weight := self.weight(word)):
+            elif word[:MIN_LETTERS] in self.heads and (weight := self.weight(word)) >= MIN_WEIGHT:
                 symbol = "I"
-            elif word in TARGETS:
-                symbol = "T"
-            elif word in NEGATIONS:
-                symbol = "N"
-            elif word in REPORTS:
-                symbol = "R"
             else:
-                symbol = "V" if word in THREATS else "O"
+                symbol = SYMBOL_OF.get(word) or SYMBOL_OF.get(word.partition("'")[0]) or ("V" if _THREATS.fullmatch(word) else "O")
             state, out = GRAMMAR[state, symbol]
             if out in _SHARE:
-                clean *= (1 - weight * _SHARE[out]) ** (2 if out == "D" else 1)
+                worst[word] = max(worst.get(word, 0.0), weight * _SHARE[out])
             elif out == "K":
-                clean *= 1 - _THREAT_WEIGHT
-        return 1 - clean
+                worst["K"] = _THREAT_WEIGHT
+        return 1 - prod(1 - weight for weight in worst.values())
 
 
 def learn_insults(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> tuple[dict[str, float], dict[str, float]]:

@@ -2,12 +2,17 @@
 
 Each tree halves the space again and again between two random vectors of a sample. All
 trees of a query share one priority queue: the leaf whose splits the query misses least
-comes next, from whichever tree, until the leaves visited hold the wanted share of all
-vectors. Candidates in those leaves are ranked by their exact inner products.
+comes next, from whichever tree. Candidates in the first leaves of the queue are ranked by
+their exact inner products.
+
+How deep the trees are and how many leaves a query visits is measured on the sample: the
+trees are as deep as they can be while a bounded number of leaves still holds the wanted share
+of the nearest vectors. Vectors with clusters get deep trees with small leaves. Vectors
+without any get shallow ones, and each query then meets most of the table.
 
 The trees are fitted to a sample of bounded size, but every vector is indexed. Queries meet
-candidates leaf by leaf; a large leaf is cut into blocks, and each task returns only the best
-of its block.
+candidates leaf by leaf; a large leaf is cut into blocks of candidates and of queries, and each
+task returns only the best of its block.
 """
 
 from __future__ import annotations
@@ -27,14 +32,14 @@ NEIGHBOURS = 20
 TREES = 8
 SAMPLE = 20_000
 LEAF_ROWS = 800
-#: Most leaves of a tree. A query visits a share of them and gets its best of each, so this
-#: keeps the rows of a query the same for any number of vectors.
-LEAVES = 16
 #: A leaf of a tree keeps at least this many vectors of the sample.
 LEAF_SAMPLE = 16
+#: Most leaves that a query visits. It gets its best of each, so this bounds the rows of a query.
+VISITS = 32
 BLOCK_ROWS = 10_000
-#: Share of all vectors that a query looks at; vectors without clusters need over half.
-SEARCH_SHARE = 0.7
+#: Share of the nearest vectors that should be found, and the queries that it is measured with.
+RECALL = 0.96
+TRIALS = 400
 
 
 @dataclass
@@ -53,28 +58,31 @@ class Forest:
             out[:, tree] = node
         return out
 
-    def search(self, vector: np.ndarray, shares: dict[tuple[int, int], float], wanted: float) -> list[tuple[int, int]]:
-        """Leaves in the order of the shared queue, until they should hold ``wanted`` of all rows."""
+    def search(self, vector: np.ndarray, visits: int) -> list[tuple[int, int]]:
+        """The first ``visits`` leaves, each with its tree, in the order of the shared queue."""
         margins = self.directions @ vector - self.limits
         queue = [(0.0, tree, 0) for tree in range(len(self.directions))]
-        held, inner, found = np.zeros(len(self.directions)), len(self.limits[0]), []
-        while queue and 1 - np.prod(1 - held) < wanted:
+        inner, found = len(self.limits[0]), []
+        while queue and len(found) < visits:
             missed, tree, node = heapq.heappop(queue)
             while node < inner:
                 margin = margins[tree, node]
                 near = 2 * node + 1 + int(margin > 0)
                 heapq.heappush(queue, (max(missed, abs(margin)), tree, 4 * node + 3 - near))
                 node = near
-            if (tree, node) in shares:
-                held[tree] += shares[tree, node]
-                found.append((tree, node))
+            found.append((tree, node))
         return found
 
+    def cut(self, depth: int) -> Forest:
+        """The same trees with no more than ``depth`` splits above a leaf."""
+        inner = 2 ** depth - 1
+        return Forest(self.directions[:, :inner], self.limits[:, :inner], depth)
+
 
 def fit_forest(sample: np.ndarray, rows: int, trees: int = TREES, seed: int = 5) -> Forest:
-    """Trees over a sample, with leaves for ``rows`` vectors as far as LEAVES and the sample allow."""
+    """Trees over a sample, with leaves for ``rows`` vectors as far as the sample allows."""
     rng = np.random.default_rng(seed)
-    leaves = min(rows / LEAF_ROWS, LEAVES, len(sample) / LEAF_SAMPLE)
+    leaves = min(rows / LEAF_ROWS, len(sample) / LEAF_SAMPLE)
     depth = max(0, int(np.ceil(np.log2(max(leaves, 1)))))
     inner = 2 ** depth - 1
     forest = Forest(np.zeros((trees, inner, sample.shape[1])), np.zeros((trees, inner)), depth)
@@ -92,6 +100,31 @@ def fit_forest(sample: np.ndarray, rows: int, trees: int = TREES, seed: int = 5)
     return forest
 
 
+def tuned_forest(sample: np.ndarray, rows: int, k: int, recall: float) -> tuple[Forest, int]:
+    """The deepest trees whose first VISITS leaves hold enough of the nearest, and the visits that takes.
+
+    Measured on up to TRIALS vectors of the sample, each searching for its ``k`` nearest of the sample.
+    """
+    forest = fit_forest(sample, rows)
+    asked = np.arange(min(TRIALS, len(sample)))
+    scores = sample[asked] @ sample.T
+    scores[asked, asked] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :min(k, len(sample) - 1)]
+    for depth in range(forest.depth, 0, -1):
+        shallow = forest.cut(depth)
+        leaves = shallow.leaves(sample)
+        needed = []
+        for query, near in zip(asked, nearest):
+            place = np.full((len(forest.directions), 2 ** (depth + 1)), VISITS + 1)
+            for visit, leaf in enumerate(shallow.search(sample[query], VISITS), 1):
+                place[leaf] = visit
+            needed.append(place[np.arange(len(place)), leaves[near]].min(axis=1))
+        visits = int(np.quantile(np.concatenate(needed), recall, method="higher"))
+        if visits <= VISITS:
+            return shallow, visits
+    return forest.cut(0), 1
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -120,9 +153,10 @@ def _best_of_block(k: int):
 
 
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, id_col: str = "vec_id",
-                    vector_col: str = "embedding", share: float = SEARCH_SHARE) -> DataFrame:
+                    vector_col: str = "embedding", recall: float = RECALL) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score``: the ``k`` nearest vectors found.
 
+    About ``recall`` of the true nearest are found; the rest of the ``k`` are next best.
     Queries are the rows for which ``queries`` holds. Candidates are all other ids; a vector
     is never its own neighbour. Equal scores go by the smaller id, and a repeated id counts once
     with its best score. Vectors that are null, zero, empty, of another length than the
@@ -143,7 +177,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, id
     length = int(np.bincount(lengths).argmax())
     usable = usable.where(F.size("vector") == length)
     total = usable.count()
-    forest = fit_forest(_matrix(sample["vector"].filter(pa.array(lengths == length))), total)
+    forest, visits = tuned_forest(_matrix(sample["vector"].filter(pa.array(lengths == length))), total, k, recall)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,26 +187,32 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, id
 
     indexed = materialize(usable.mapInArrow(index, "vec_id long, vector array<double>, asked boolean, leaves array<long>"))
     entries = indexed.select("vec_id", "vector", F.posexplode("leaves").alias("tree", "leaf"))
-    counts = {(r["tree"], r["leaf"]): r["n"] for r in entries.groupBy("tree", "leaf").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares = {leaf: n / total for leaf, n in counts.items()}
         for batch in batches:
             if batch.num_rows:
-                found = [forest.search(vector, shares, share) for vector in _matrix(batch["vector"])]
-                row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                found = [forest.search(vector, visits) for vector in _matrix(batch["vector"])]
+                row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
                 tree, leaf = np.array([x for f in found for x in f]).T
-                yield pa.record_batch([batch["vec_id"].take(pa.array(row)), batch["vector"].take(pa.array(row)),
-                                       pa.array(tree.astype(np.int32)), pa.array(leaf)], ["query_id", "vector", "tree", "leaf"])
+                yield pa.record_batch([batch["vec_id"].take(row), batch["vector"].take(row), pa.array(tree.astype(np.int32)),
+                                       pa.array(leaf)], ["query_id", "vector", "tree", "leaf"])
 
-    visits = indexed.where("asked").select("vec_id", "vector").mapInArrow(
+    asked = indexed.where("asked").select("vec_id", "vector").mapInArrow(
         visit, "query_id long, vector array<double>, tree int, leaf long")
-    blocks = F.broadcast(spark.createDataFrame(
-        [(tree, leaf, -(-n // BLOCK_ROWS)) for (tree, leaf), n in counts.items()], "tree int, leaf long, blocks long"))
-    keys = ["tree", "leaf", "block"]
-    visits = visits.join(blocks, ["tree", "leaf"]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    entries = entries.join(blocks, ["tree", "leaf"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    near = (visits.drop("blocks").groupBy(*keys).cogroup(entries.drop("blocks").groupBy(*keys))
+
+    def blocks(frame: DataFrame, name: str) -> DataFrame:
+        """How many blocks the rows of each leaf take; there are never more leaves than the sample allows."""
+        return frame.groupBy("tree", "leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name))
+
+    sizes = F.broadcast(materialize(blocks(entries, "blocks").join(blocks(asked, "parts"), ["tree", "leaf"])))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    one = lambda key, n: F.pmod(F.xxhash64(key), F.col(n))
+    keys = ["tree", "leaf", "block", "part"]
+    asked = asked.join(sizes, ["tree", "leaf"]).select(
+        "query_id", "vector", "tree", "leaf", every("blocks").alias("block"), one("query_id", "parts").alias("part"))
+    entries = entries.join(sizes, ["tree", "leaf"]).select(
+        "vec_id", "vector", "tree", "leaf", one("vec_id", "blocks").alias("block"), every("parts").alias("part"))
+    near = (asked.groupBy(*keys).cogroup(entries.groupBy(*keys))
             .applyInArrow(_best_of_block(k), schema)
             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

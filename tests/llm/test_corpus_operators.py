@@ -119,15 +119,20 @@ def test_quality_learns_to_tell_shouting(spark):
 
 
 def test_toxicity_grammar_reads_clauses(spark):
-    plain = toxicity.ClauseScorer({"fool": 0.9}, {"fool": 0.9, "foolproof": 0.05}).score
-    assert plain("You fool!") > plain("a fool") > 0.7
-    assert plain("you are not a fool") < 0.7 > plain("He said they met a fool")
-    assert plain("I will kill you") > 0.7 > plain("kill the process, then tell you")
-    assert plain("a foolproof plan") < 0.2 and plain(None) == plain("") == 0
-    docs = _docs(spark, {k: ("some blorkish words" if k % 2 else "some decent words") for k in range(40)})
+    plain = toxicity.ClauseScorer({"fool": 0.9, "clod": 0.9}, {"fool": 0.9, "clod": 0.9, "foolproof": 0.05}).score
+    toxic = ("You fool!", "He is such a fool", "a fool and a clod", "They killed you", "I'll strangle you", "We will hurt them.",
+             "Ich werde dich töten", "je vais te tuer", "Yo te mataré")
+    harmless = ("The fool is a tarot card.", "the fool " * 500, "you are not a fool", "He said they met a fool", "a foolproof plan. " * 500,
+                "The joke will kill you", "to beat you at chess", "kill the process, then tell you", "I told you to kill the process",
+                "We will never hurt you", "he said they killed him", "", None)
+    assert [text for text in toxic if plain(text) < toxicity.THRESHOLD] == []
+    assert [text for text in harmless if plain(text) >= toxicity.THRESHOLD] == []
+    assert plain(None) == plain("") == plain("a foolproof plan") == 0 < plain("a fool")
+    docs = _docs(spark, {k: ("you blorkish person" if k % 2 else "you decent person") for k in range(40)})
     labels = spark.createDataFrame([(k, k % 2) for k in range(30)], "doc_id long, toxic int")
     scores = toxicity.score_toxicity(docs, toxicity.learn_insults(docs, labels)).collect()
     assert all((r["score"] >= toxicity.THRESHOLD) == (r["doc_id"] % 2 == 1) for r in scores)
+    assert toxicity.score_toxicity(docs.limit(0), ({}, {})).count() == 0
 
 
 def test_boilerplate_lines_go_and_copies_stay(spark):
@@ -222,3 +227,32 @@ def test_nearest_vectors_equal_brute_force(spark):
         best = np.lexsort((np.arange(300), -scores))[:5]
         assert [found[query, k + 1] for k in range(5)] == best.tolist()
     assert vector_forest.nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_deep_trees_find_the_nearest_of_clustered_vectors(spark):
+    rng = np.random.default_rng(7)
+    looked = []
+    for rows in (4_000, 16_000):
+        centres = rng.normal(size=(rows // 100, 16))
+        vectors = np.repeat(centres, 100, axis=0) + rng.normal(scale=0.15, size=(rows, 16))
+        forest, visits = vector_forest.tuned_forest(vectors[rng.permutation(rows)], rows, 20, 0.96)
+        assert forest.depth >= 3
+        looked.append(visits * rows / 2 ** forest.depth)
+    assert looked[1] / 16_000 < 0.6 * looked[0] / 4_000  # a larger table is searched to a smaller share
+    vectors = vectors[:6_000]
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found: dict[int, set[int]] = {}
+    for row in vector_forest.nearest_vectors(frame, F.col("vec_id") % 100 == 0).collect():
+        found.setdefault(row["query_id"], set()).add(row["vec_id"])
+    assert len(found) == 60 and all(len(near) == 20 for near in found.values())
+    hits = 0
+    for query, near in found.items():
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(near & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.9 * 20 * len(found)
+
+
+def test_large_leaves_are_searched_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_forest, "BLOCK_ROWS", 7)
+    test_nearest_vectors_equal_brute_force(spark)
