@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tallyspark import schemas as T
 from tallyspark.functions.ids import assign_dense_ids, next_id
@@ -38,6 +38,14 @@ LOOKUP_KEYS = {"direction": "id_direction", "level_of_education": "id_level", "t
 
 # Academic load -------------------------------------------------------------------------
 
+def _student_rejects(sheet: DataFrame) -> DataFrame:
+    """Rows that the load does not take, with their workbook where the sheet comes from several."""
+    rows = L.rejected_rows(sheet)
+    if isinstance(sheet.schema["sheet_row"].dataType, StructType):
+        return rows.select("sheet_row.*", "id_student", "reason")
+    return rows.withColumn("source_file", F.lit(None))
+
+
 def load_academic_sheets(spark: SparkSession, sheets: dict[str, DataFrame], store_root: str) -> dict[str, int]:
     """Load the student sheet and lookup sheets into the store; stored rows win.
 
@@ -65,7 +73,7 @@ def load_academic_sheets(spark: SparkSession, sheets: dict[str, DataFrame], stor
         tagged = part if tagged is None else tagged.unionByName(part)
     added = {r["table"]: r["n"] for r in tagged.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
     if added:
-        store.finish({name: fresh[name] for name in added} | {"student_rejects": L.rejected_rows(sheet)})
+        store.finish({name: fresh[name] for name in added} | {"student_rejects": _student_rejects(sheet)})
     return added
 
 
@@ -102,8 +110,8 @@ def rejected_student_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the student sheet rows the load does not take to a quarantine table and return it."""
     root = job_dir(spark, "student_quarantine", base_dir)
     store = JobTables(spark, root, REJECTED_STUDENTS)
-    store.finish({"student_rejects": L.rejected_rows(read_table(spark, base_dir, "student"))})
-    return store.latest("student_rejects")
+    store.finish({"student_rejects": _student_rejects(read_table(spark, base_dir, "student"))})
+    return store.latest("student_rejects").drop("source_file")
 
 
 # Retail quarantine ----------------------------------------------------------------------

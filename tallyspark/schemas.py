@@ -28,7 +28,8 @@ STUDENT_SHEET = _schema(
     ("patronymic", StringType()), ("average_score", DoubleType()), ("sheet_row", LongType()),
 )
 STUDENT = StructType([f for f in STUDENT_SHEET.fields if f.name != "sheet_row"])
-REJECTED_STUDENTS = _schema(("sheet_row", LongType()), ("id_student", LongType()), ("reason", StringType()))
+REJECTED_STUDENTS = _schema(("sheet_row", LongType()), ("id_student", LongType()), ("reason", StringType()),
+                            ("source_file", StringType()))
 DIRECTION = _schema(("id_direction", LongType()), ("name_direction", StringType()))
 LEVEL_OF_EDUCATION = _schema(("id_level", LongType()), ("name_level", StringType()))
 TYPES_OF_TRAINING = _schema(("id_type", LongType()), ("name_type", StringType()))

@@ -9,6 +9,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tallyspark import schemas as T
 from tallyspark.operators.loading import loaded_students
+from tallyspark.plans.jobs import ACADEMIC_TABLES, REJECTED_STUDENTS, load_academic_workbooks
+from tallyspark.plans.tables import JobTables
 from tallyspark.sources.workbook import ROSTER_FALLBACKS, read_sheet_by_header, read_sheet_positional
 from xlsx_writer import write_workbook
 
@@ -41,6 +43,23 @@ def test_positional_sheet_round_trip_with_odd_cells(spark, scratch):
     assert sorted(r["id_student"] for r in loaded.collect()) == [1, 2, 4]
 
 
+def test_folder_of_workbooks_loads_once_and_names_what_it_rejects(spark, scratch):
+    header = ["id", "level", "direction", "type", "surname", "name", "patronymic", "score"]
+    lookups = {name: [["id", "name"], [1, name]] for name in ACADEMIC_TABLES if name != "student"}
+    books, store = os.path.join(scratch, "books"), os.path.join(scratch, "store")
+    os.mkdir(books)
+    write_workbook(os.path.join(books, "b.xlsx"), {"student": [
+        header, [1, 1, 1, 1, "Later", "Ann", None, 3.0], [2, 1, 1, 1, "Lee", "Bo", None, 4.0]]} | lookups)
+    write_workbook(os.path.join(books, "a.xlsx"), {"student": [
+        header, [3, 1, 1, 1, None, "Cy", None, 3.0], [1, 1, 1, 1, "First", "Ann", None, 5.0]]} | lookups)
+    for _ in range(2):
+        loaded = load_academic_workbooks(spark, books, store).collect()
+        assert sorted((r["id_student"], r["surname"]) for r in loaded) == [(1, "First"), (2, "Lee")]
+    rejects = JobTables(spark, store, REJECTED_STUDENTS).read("student_rejects").collect()
+    assert sorted((os.path.basename(r["source_file"]), r["sheet_row"], r["id_student"], r["reason"]) for r in rejects) == [
+        ("a.xlsx", 2, 3, "missing_required"), ("b.xlsx", 2, 1, "duplicate_key")]
+
+
 def test_roster_by_header_uses_position_when_name_column_is_missing(spark, scratch):
     schema = StructType([StructField("full_name", StringType()), StructField("position", StringType()),
                          StructField("department", StringType())])
