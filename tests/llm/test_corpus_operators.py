@@ -58,6 +58,19 @@ def test_repeated_passages_name_the_first_document(spark, texts):
     assert {r["doc_id"] for r in rows} == {2, 3, 10}
 
 
+def test_passages_are_found_although_an_earlier_document_quotes_part_of_them(spark):
+    docs = {}
+    for k in range(20):
+        passage = _words(60, 100 + k)
+        quote = passage[k:k + 40]
+        docs |= {k: " ".join(_words(30, 200 + k) + quote + _words(30, 300 + k)),
+                 100 + k: " ".join(_words(30, 400 + k) + passage + _words(30, 500 + k)),
+                 200 + k: " ".join(_words(30, 600 + k) + passage + _words(30, 700 + k))}
+    rows = repeated_passages.repeated_passages(_docs(spark, docs)).collect()
+    assert {(r["doc_id"], r["source_id"], r["start_word"], r["n_words"]) for r in rows} == {
+        (200 + k, 100 + k, 30, 60) for k in range(20)}
+
+
 def test_compact_windows_cover_every_passage():
     shingles = np.random.default_rng(1).integers(0, 1 << 60, 60).astype(np.uint64)
     factor = np.uint64(2654435769)
