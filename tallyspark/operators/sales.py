@@ -8,7 +8,7 @@ Plan shape: lines are joined to products first (broadcast when small, else sort-
 adaptive skew splitting for a hot product) and then to receipts on ``id_check``. Copies of one
 id share their receipt, so the de-duplication on ``(id_check, id_sale)`` and the figures per
 receipt reuse that join's partitioning: the fact table is shuffled once, or twice when
-products outgrow a broadcast.
+products outgrow a broadcast. Large tables are dealt into parts of bounded row counts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.joins import dealt, lookup, task_parts
+
 
 def _day_bounds(day: dt.date | str) -> tuple[Column, Column]:
     if isinstance(day, str):
@@ -36,11 +38,16 @@ def receipts_on(receipts: DataFrame, day: dt.date | str) -> DataFrame:
     return receipts.filter((F.col("created_at") >= lo) & (F.col("created_at") < hi))
 
 
-def sale_lines(sale_items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
-    """Valid sale lines with receipt time, cashier, product name, category and amount."""
+def sale_lines(sale_items: DataFrame, receipts: DataFrame, products: DataFrame, parts: int = 1) -> DataFrame:
+    """Valid sale lines with receipt time, cashier, product name, category and amount.
+
+    ``parts`` is the number of tasks that lines meet receipts in (1: left to Spark).
+    """
     items = sale_items.select("id_sale", "id_check", "id_product", "quantity")
-    priced = items.join(products.select("id_product", "name_product", "price", "id_category"), "id_product")
-    with_receipt = priced.join(receipts.select("id_check", "created_at", "id_cashier"), "id_check")
+    known = products.select("id_product", "name_product", "price", "id_category")
+    priced = items.join(lookup(known) if parts > 1 else known, "id_product")
+    with_receipt = dealt(priced, parts, "id_check").join(
+        dealt(receipts.select("id_check", "created_at", "id_cashier"), parts, "id_check"), "id_check")
     return _with_amounts(with_receipt.dropDuplicates(["id_check", "id_sale"]))
 
 
@@ -136,15 +143,17 @@ def basket_size_stats(lines: DataFrame) -> DataFrame:
 
 def duplicate_sale_lines(sale_items: DataFrame) -> DataFrame:
     """Sale line ids exported more than once, with the number of copies."""
-    return (sale_items.groupBy("id_sale").agg(F.count(F.lit(1)).alias("copies"))
+    ids = dealt(sale_items.select("id_sale"), task_parts(sale_items), "id_sale")
+    return (ids.groupBy("id_sale").agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2).orderBy("id_sale"))
 
 
 def orphan_sale_lines(sale_items: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
     """Lines (each id once) whose receipt or product is missing, with the reason."""
-    items = sale_items.select("id_sale", "id_check", "id_product")
-    r = receipts.select("id_check", F.lit(True).alias("_has_receipt"))
-    p = products.select("id_product", F.lit(True).alias("_has_product"))
+    parts = task_parts(sale_items)
+    items = dealt(sale_items.select("id_sale", "id_check", "id_product"), parts, "id_check")
+    r = dealt(receipts.select("id_check"), parts, "id_check").withColumn("_has_receipt", F.lit(True))
+    p = lookup(products.select("id_product", F.lit(True).alias("_has_product")))
     joined = items.join(r, "id_check", "left").dropDuplicates(["id_check", "id_sale"]).join(p, "id_product", "left")
     no_r = F.col("_has_receipt").isNull()
     no_p = F.col("_has_product").isNull()
@@ -188,8 +197,9 @@ def approx_distinct_products_per_day(sale_items: DataFrame, receipts: DataFrame,
 
     Re-sent copies do not change a distinct count, so no de-duplication is needed.
     """
-    lines = sale_items.select("id_check", "id_product").join(
-        receipts.select("id_check", F.to_date("created_at").alias("day")), "id_check")
+    parts = task_parts(sale_items)
+    days = receipts.select("id_check", F.to_date("created_at").alias("day"))
+    lines = dealt(sale_items.select("id_check", "id_product"), parts, "id_check").join(dealt(days, parts, "id_check"), "id_check")
     return (lines.groupBy("day").agg(F.approx_count_distinct("id_product", rsd).alias("products"))
             .orderBy("day"))
 
@@ -210,7 +220,7 @@ def top_products_by_lines(sale_items: DataFrame, k: int = 20) -> DataFrame:
     lines still reduces to one partial row per partition; exact counts meet any error
     allowance an estimate would.
     """
-    unique = sale_items.select("id_sale", "id_product").dropDuplicates(["id_sale"])
+    unique = dealt(sale_items.select("id_sale", "id_product"), task_parts(sale_items), "id_sale").dropDuplicates(["id_sale"])
     return (unique.groupBy("id_product").agg(F.count(F.lit(1)).alias("lines"))
             .orderBy(F.desc("lines"), F.asc("id_product")).limit(k))
 
