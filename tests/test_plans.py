@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from tallyspark.plans import academic, assessments, retail
+from tallyspark.plans import academic, assessments, jobs, retail
 
 
 def plan_text(df) -> str:
@@ -19,7 +19,7 @@ def plan_text(df) -> str:
 
 REPORTS = [
     academic.students_by_direction, academic.score_stats_by_direction, academic.best_students_per_form,
-    retail.daily_revenue_all_days, retail.cashier_daily_totals, retail.validate_cart_lines,
+    retail.daily_revenue_all_days, retail.cashier_daily_totals, jobs.validate_cart_lines,
     assessments.score_attempts, assessments.department_stress, assessments.score_histogram,
 ]
 

@@ -11,6 +11,7 @@ from tallyspark.plans import jobs, retail
 REPORTS = [
     retail.product_abc_classes,
     jobs.orphan_sale_lines,
+    retail.hourly_sales_profile,
 ]
 
 
