@@ -12,6 +12,7 @@ REPORTS = [
     retail.product_abc_classes,
     jobs.orphan_sale_lines,
     retail.hourly_sales_profile,
+    retail.revenue_by_category_month,
 ]
 
 
