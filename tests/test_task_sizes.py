@@ -13,6 +13,7 @@ REPORTS = [
     jobs.orphan_sale_lines,
     retail.hourly_sales_profile,
     retail.revenue_by_category_month,
+    retail.products_bought_together,
 ]
 
 
