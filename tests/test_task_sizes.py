@@ -14,6 +14,7 @@ REPORTS = [
     retail.hourly_sales_profile,
     retail.revenue_by_category_month,
     retail.products_bought_together,
+    retail.approx_receipt_total_quantiles,
 ]
 
 
