@@ -15,6 +15,7 @@ REPORTS = [
     retail.revenue_by_category_month,
     retail.products_bought_together,
     retail.approx_receipt_total_quantiles,
+    retail.basket_size_stats,
 ]
 
 
