@@ -16,6 +16,7 @@ REPORTS = [
     retail.products_bought_together,
     retail.approx_receipt_total_quantiles,
     retail.basket_size_stats,
+    retail.daily_revenue_all_days,
 ]
 
 
