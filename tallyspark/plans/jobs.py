@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tallyspark import schemas as T
 from tallyspark.functions.ids import assign_dense_ids, next_id
+from tallyspark.functions.joins import task_parts
 from tallyspark.functions.numbers import exact_plus, exact_total
 from tallyspark.operators import assessments as Q
 from tallyspark.operators import checkout as C
@@ -234,7 +235,7 @@ def till_close_run(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = [read_table(spark, base_dir, name) for name in ("cart_events", "products", "receipts", "sale_items")]
     checkout(spark, *tables, root, validate=C.validate_in_time_order)
     _, products, receipts, sale_items = tables
-    return S.daily_takings(S.sale_lines(sale_items, receipts, products), checked_out_lines(spark, root, products))
+    return S.daily_takings(S.sale_lines(sale_items, receipts, products, task_parts(sale_items)), checked_out_lines(spark, root, products))
 
 
 def checked_out_lines(spark: SparkSession, store_root: str, products: DataFrame, day: dt.date | str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ REPORTS = [
     retail.approx_receipt_total_quantiles,
     retail.basket_size_stats,
     retail.daily_revenue_all_days,
+    jobs.till_close_run,
 ]
 
 
