@@ -18,6 +18,7 @@ REPORTS = [
     retail.basket_size_stats,
     retail.daily_revenue_all_days,
     jobs.till_close_run,
+    retail.cashier_daily_totals,
 ]
 
 
