@@ -19,6 +19,7 @@ REPORTS = [
     retail.daily_revenue_all_days,
     jobs.till_close_run,
     retail.cashier_daily_totals,
+    retail.approx_top_products,
 ]
 
 
