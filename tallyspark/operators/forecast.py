@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.joins import dealt, task_parts
+
 # Weights of the last four weeks, most recent first; they sum to 1.
 WEEK_WEIGHTS = (0.4, 0.3, 0.2, 0.1)
 
@@ -30,7 +32,9 @@ def daily_quantities(sale_items: DataFrame, receipts: DataFrame) -> DataFrame:
     meet the catalogue, so a product on a tenth of all lines sends one row per task and day.
     """
     days = receipts.select("id_check", F.to_date("created_at").alias("day"))
-    lines = (sale_items.select("id_sale", "id_check", "id_product", "quantity").join(days, "id_check")
+    parts = task_parts(sale_items)
+    lines = (dealt(sale_items.select("id_sale", "id_check", "id_product", "quantity"), parts, "id_check")
+             .join(dealt(days, parts, "id_check"), "id_check")
              .dropDuplicates(["id_check", "id_sale"]))
     return lines.groupBy("id_product", "day").agg(F.sum("quantity").alias("qty"))
 
@@ -59,5 +63,6 @@ def forecast_next_week(daily: DataFrame, products: DataFrame, as_of: dt.date,
 
 def last_sale_day(sale_items: DataFrame, receipts: DataFrame) -> dt.date | None:
     """The latest day with sale lines (a single value)."""
-    sold = receipts.join(sale_items.select("id_check"), "id_check", "left_semi")
+    parts = task_parts(sale_items)
+    sold = dealt(receipts, parts, "id_check").join(dealt(sale_items.select("id_check"), parts, "id_check"), "id_check", "left_semi")
     return sold.agg(F.max(F.to_date("created_at")).alias("d")).first()["d"]

@@ -20,6 +20,7 @@ REPORTS = [
     jobs.till_close_run,
     retail.cashier_daily_totals,
     retail.approx_top_products,
+    retail.demand_forecast_by_product,
 ]
 
 
